@@ -13,14 +13,19 @@ def named(**expressions: str) -> list[Column]:
 
 def quoted(name: str) -> str:
     """A column name that is safe in SQL text, whatever characters it holds."""
-    return "`" + name.replace("`", "``") + "`"
+    return "`" + _unexpanded(name).replace("`", "``") + "`"
 
 
 def text_literal(value: str) -> str:
     """A STRING constant."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "'" + _unexpanded(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def double_literal(value: float | None) -> str:
     """A DOUBLE constant with every bit of ``value``; infinities and ``None`` are allowed."""
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+
+
+def _unexpanded(text: str) -> str:
+    """Keep Spark from replacing ``${name}`` by a setting, by parting it with an empty variable."""
+    return text.replace("${", "$${epitally.empty}{")

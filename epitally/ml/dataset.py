@@ -14,6 +14,7 @@ from epitally.functions.expressions import named, quoted
 from epitally.functions.vectors import to_matrix
 from epitally.ml.shards import Shards
 from epitally.operators.sampling import hash_sample
+from epitally.sources.storage import materialize
 
 IS_LABELLED = "label IN (0, 1)"
 
@@ -46,6 +47,7 @@ class TrainingSet:
 
     Rows are placed and ordered by hashes of their ids, in a number of partitions that follows
     from the table's size alone. That is what makes resampling and mini-batches repeatable.
+    The layout is checkpointed, so a lost executor costs a reread rather than a new shuffle.
     """
 
     def __init__(self, rows: DataFrame):
@@ -64,12 +66,8 @@ class TrainingSet:
             min(self.size // _SMALL_SHARD_ROWS + 1, _FEW_SHARDS),
             math.ceil(self.size * self.width / _SHARD_VALUES),
         )
-        self.rows = (
-            rows.select("id", "features", "label")
-            .repartition(partitions, "id")
-            .sortWithinPartitions(F.xxhash64("id"), "id")
-            .persist()
-        )
+        placed = rows.select("id", "features", "label").repartition(partitions, "id")
+        self.rows = materialize(placed.sortWithinPartitions(F.xxhash64("id"), "id")).persist()
         self.shards = Shards.pack(self.rows, partitions)
 
     def sample(self, size: int, seed: int = 42) -> np.ndarray:

@@ -11,12 +11,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructType
 
 from epitally.functions.vectors import to_matrix
 
 Statistic = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray | float]]
 
-_SCHEMA = "shard BIGINT, data BINARY"
+_SCHEMA = StructType().add("shard", LongType()).add("data", BinaryType())
 
 
 class Shards:

@@ -17,6 +17,9 @@ from epitally.functions.text import is_date, is_float, is_integer
 
 KIND_TYPES = {"date": DateType(), "integer": LongType(), "float": DoubleType(), "text": StringType()}
 
+_KIND_TESTS = {"date": is_date, "integer": is_integer, "float": is_float}
+_PREVIEW_ROWS = 100
+
 # RFC 4180: quotes inside a field are doubled, and spaces are part of the value.
 _DIALECT = {
     "header": True,
@@ -63,20 +66,14 @@ def read_csv_as_text(
 
 
 def infer_kinds(text: DataFrame) -> dict[str, str]:
-    """For each text column, the first kind that fits all its values; ``text`` without values."""
-    date, integer, real = 1, 2, 4
-    fitting = {
-        name: f"""bit_and(CASE
-            WHEN {quoted(name)} IS NULL THEN NULL
-            WHEN {is_integer(quoted(name))} THEN {integer | real}
-            WHEN {is_date(quoted(name))} THEN {date}
-            WHEN {is_float(quoted(name))} THEN {real}
-            ELSE 0 END)"""
-        for name in text.columns
-    }
-    first_kind = {date: "date", integer | real: "integer", real: "float"}
-    fits = text.agg(*named(**fitting)).first()
-    return {name: first_kind.get(bits, "text") for name, bits in zip(text.columns, fits)}
+    """For each text column, the first kind that fits all its values; ``text`` without values.
+
+    A look at a few rows rules out most kinds, so the pass over all rows tests only the rest.
+    """
+    fitting = dict.fromkeys(text.columns, tuple(_KIND_TESTS))
+    for rows in (text.limit(_PREVIEW_ROWS), text):
+        fitting, filled = _fitting_kinds(rows, fitting)
+    return {name: fitting[name][0] if name in filled else "text" for name in text.columns}
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
@@ -99,6 +96,24 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
+def _fitting_kinds(
+    text: DataFrame, candidates: dict[str, Sequence[str]]
+) -> tuple[dict[str, Sequence[str]], set[str]]:
+    """The candidate kinds that fit each column, if any do, and those columns that have values."""
+    verdicts = {}
+    for name, kinds in candidates.items():
+        value = quoted(name)
+        misfits = (f"count_if({value} IS NOT NULL AND NOT {_KIND_TESTS[k](value)})" for k in kinds)
+        verdicts[name] = f"array(count({value}), {', '.join(misfits)})"
+    fitting, filled = {}, set()
+    for name, (values, *misfits) in zip(verdicts, text.select(*named(**verdicts)).first() or ()):
+        if kinds := [kind for kind, count in zip(candidates[name], misfits) if count == 0]:
+            fitting[name] = kinds
+            if values:
+                filled.add(name)
+    return fitting, filled
+
+
 def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
     odd_quotes = """(length(value) - length(replace(value, '"'))) % 2 = 1"""
     return not spark.read.text(path).where(odd_quotes).isEmpty()

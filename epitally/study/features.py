@@ -20,7 +20,7 @@ from epitally.functions.expressions import named
 from epitally.functions.moments import Moments
 from epitally.operators.grouping import lookup_table
 from epitally.sources.tables import MASK_ANSWERS
-from epitally.study.pairing import STATE_DAY, masks_by_code
+from epitally.study.pairing import STATE_DAY, masks_by_code, state_days
 from epitally.study.trends import death_metric
 
 # For each measure, the names of the features that hold its mean and its standard deviation.
@@ -93,11 +93,8 @@ def county_moments(counties: DataFrame, masks: DataFrame, states: DataFrame) ->
 
     A county's answers count once per joined row, so counties weigh by how often they report.
     """
-    totals = lookup_table(
-        states, STATE_DAY, *named(state_rows="count(*)"), *_CASES.summary(), *_DEATHS.summary()
-    )
     per_county = (
-        counties.join(totals, STATE_DAY)
+        counties.join(state_days(states, *_CASES.summary(), *_DEATHS.summary()), STATE_DAY)
         .select(
             "state",
             "fips",

@@ -7,7 +7,7 @@ The county and college inputs may be streams. Adaptive execution splits hot join
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from epitally.functions.arithmetic import finite_or_null, guarded_ratio, ratio
 from epitally.functions.expressions import named
@@ -22,6 +22,16 @@ def masks_by_code(masks: DataFrame) -> DataFrame:
     return masks.select(*named(fips="countyfp"), *MASK_ANSWERS)
 
 
+def state_days(states: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per state and date, the number of ``state_rows`` and further aggregates, to join counties to.
+
+    This table grows in step with the county series, so neither side is one to broadcast, though
+    Spark would at times be tempted by a compressed file size.
+    """
+    counted = lookup_table(states, STATE_DAY, *named(state_rows="count(*)"), *aggregates)
+    return counted.hint("merge")
+
+
 def masks_of_known_counties(masks: DataFrame, counties: DataFrame) -> DataFrame:
     """The mask rows whose code occurs in the county series, repeats kept."""
     return masks_by_code(masks).join(lookup_table(counties, ["fips"]), "fips", "left_semi")
