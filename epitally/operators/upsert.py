@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.operators.grouping import lookup_table
+from epitally.operators.joins import lookup
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -27,6 +27,7 @@ def upsert(
     or in another order gives the same table. Untouched rows stay as they are, repeats included.
     """
     was_updated = F.col(version[0]).isNotNull()
-    untouched = stored.where(~was_updated).join(lookup_table(updates, keys), list(keys), "left_anti")
+    updated_keys = updates.select(*keys).distinct()
+    untouched = lookup(stored.where(~was_updated), updated_keys, keys, "left_anti")
     winners = latest_per_key(stored.where(was_updated).unionByName(updates), keys, version)
     return untouched.unionByName(winners).select(*stored.columns)

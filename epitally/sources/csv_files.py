@@ -37,13 +37,15 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT, maxRecordsPerFile=1_000_000).csv(path)
 
 
-def read_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read files or folders, append them by column position and infer the column types.
+def read_csv(spark: SparkSession, paths: str | Sequence[str], by_name: bool = False) -> DataFrame:
+    """Read files or folders, append them and infer the column types.
 
-    The first path names the columns. Repeated rows stay, and empty text becomes null.
+    The first path names the columns, and the others follow by position unless ``by_name``.
+    Repeated rows stay, and empty text becomes null.
     """
     paths = [paths] if isinstance(paths, str) else paths
-    text = reduce(DataFrame.union, (read_csv_as_text(spark, path) for path in paths))
+    append = DataFrame.unionByName if by_name else DataFrame.union
+    text = reduce(append, (read_csv_as_text(spark, path) for path in paths))
     casts = {
         name: f"CAST({quoted(name)} AS {KIND_TYPES[kind].simpleString()})"
         for name, kind in infer_kinds(text).items()
@@ -91,9 +93,8 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The ``path``, ``length`` and ``modificationTime`` of every file; no content is read."""
-    return spark.read.format("binaryFile").load(list(paths)).select(
-        "path", "length", "modificationTime"
-    )
+    files = spark.read.format("binaryFile").load(list(paths))
+    return files.select("path", "length", "modificationTime")
 
 
 def _fitting_kinds(

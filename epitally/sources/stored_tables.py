@@ -65,16 +65,20 @@ class VersionedTable:
         versions = [version for version in self._versions() if _tag_of(version) == tag]
         return self._load(self._newest_copies(versions))
 
-    def write(self, rows: DataFrame, tag: str) -> None:
-        """Replace the table, or the partitions that occur in ``rows``, unless ``tag`` is known."""
+    def write(self, rows: DataFrame, tag: str, rebalance: bool = True) -> None:
+        """Replace the table, or the partitions that occur in ``rows``, unless ``tag`` is known.
+
+        Rebalancing gives each partition a few full files and splits an oversized one among tasks.
+        Rows that already come roughly by partition can do without that shuffle.
+        """
         versions = self._versions()
         if tag in map(_tag_of, versions):
             return
         number = int(versions[-1].split("-")[0]) + 1 if versions else 1
         version = f"{number:010}-{_checked(tag)}"
         if self.partition:
-            # Rebalancing gives each partition a few full files and splits an oversized one.
-            rows = rows.select("*", *named(part=self.partition)).hint("rebalance", "part")
+            rows = rows.select("*", *named(part=self.partition))
+            rows = rows.hint("rebalance", "part") if rebalance else rows
         folder = write_once(rows, f"{self.path}/{version}", "part" if self.partition else None)
         if folder is None:
             raise OSError(f"another job wrote version {version} of {self.path}")

@@ -3,44 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
+from epitally.sources.stored_tables import AppendedTable
 from epitally.sources.tables import MASK_ANSWERS
-from epitally.streaming.job import MicroBatchJob, StreamJob
-from epitally.study.pairing import county_shares
+from epitally.streaming.job import StreamJob
+from epitally.study.pairing import SHARES, county_shares, states_during
 from epitally.study.stores import CountyFeatureStore
 
 
 class CountyShareStream(StreamJob):
-    """Appends each report's shares and mask answers to a Parquet table.
-
-    The job keeps no state. Spark's file sink logs the files of finished micro-batches, and
-    readers see only those.
-    """
-
-    _SCHEMA = "date DATE, state STRING, county STRING, " + ", ".join(
-        f"{name} DOUBLE" for name in ("percent_of_cases", "percent_of_death", *MASK_ANSWERS)
-    )
+    """Appends each report's shares and mask answers to a Parquet table, and keeps no state."""
 
     def __init__(self, folder: str, masks: DataFrame, states: DataFrame):
-        super().__init__(states.sparkSession, folder)
+        super().__init__(folder)
+        numbers = ", ".join(f"{name} DOUBLE" for name in (*SHARES, *MASK_ANSWERS))
+        schema = f"date DATE, state STRING, county STRING, {numbers}"
         self.masks, self.states = masks, states
+        self.shares = AppendedTable(states.sparkSession, f"{folder}/shares", schema)
 
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(f"{self.folder}/shares")
+    def apply(self, batch: DataFrame, tag: str) -> None:
+        self.shares.append(county_shares(batch, self.masks, states_during(batch, self.states)), tag)
 
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        shares = county_shares(arrivals, self.masks, self.states)
-        return shares.writeStream.format("parquet").option("path", f"{self.folder}/shares")
+    def result(self) -> DataFrame:
+        return self.shares.read()
 
 
-class CountyFeatureStream(MicroBatchJob):
+class CountyFeatureStream(StreamJob):
     """Keeps every state's 14 county and mask features current, storing one row per state."""
 
     def __init__(self, folder: str, masks: DataFrame, states: DataFrame):
-        super().__init__(states.sparkSession, folder)
+        super().__init__(folder)
         self.masks, self.states = masks, states
-        self.store = CountyFeatureStore(self.spark, f"{folder}/features")
+        self.store = CountyFeatureStore(states.sparkSession, f"{folder}/features")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         self.store.add(tag, batch, self.masks, self.states)

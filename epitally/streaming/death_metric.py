@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from epitally.functions.expressions import named
 from epitally.operators.series import merge_reports, with_increments
 from epitally.sources.stored_tables import VersionedTable, hash_buckets
-from epitally.streaming.job import MicroBatchJob
+from epitally.streaming.job import StreamJob
 from epitally.study.trends import STATE
 
 
-class DeathMetricStream(MicroBatchJob):
+class DeathMetricStream(StreamJob):
     """Keeps each state's mean change in deaths current.
 
     A late report lands between two others and alters both their changes, so the job stores one
@@ -20,7 +20,7 @@ class DeathMetricStream(MicroBatchJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
-        super().__init__(spark, folder)
+        super().__init__(folder)
         by_state = hash_buckets(STATE, buckets)
         self.reports = VersionedTable(
             spark, f"{folder}/reports", "state STRING, date DATE, deaths BIGINT", by_state
@@ -32,9 +32,11 @@ class DeathMetricStream(MicroBatchJob):
             by_state,
         )
 
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.select("state", "date", "deaths").dropna(subset=["state", "date"])
+
     def apply(self, batch: DataFrame, tag: str) -> None:
-        arrived = batch.select("state", "date", "deaths").dropna(subset=["state", "date"])
-        self.reports.merge(arrived, _merged, tag)
+        self.reports.merge(batch, _merged, tag)
         metric = (
             with_increments(self.reports.read_changed(tag), STATE, ["deaths"])
             .groupBy("state")

@@ -8,13 +8,13 @@ from epitally.functions.expressions import named
 from epitally.session import cached
 from epitally.sources.county_lines import PROBLEMS, CountyDeliveries, parse_lines
 from epitally.sources.stored_tables import AppendedTable
-from epitally.streaming.job import MicroBatchJob
+from epitally.streaming.job import StreamJob
 
 # Each tally and the lines that it counts.
 _TALLIES = {"good_rows": "problem IS NULL", **{name: f"problem = '{name}'" for name in PROBLEMS}}
 
 
-class DeliveryStream(MicroBatchJob):
+class DeliveryStream(StreamJob):
     """Stores good lines typed and bad lines in quarantine, and tallies both per file.
 
     A file's lines may arrive apart and in any order: each micro-batch appends its own partial
@@ -22,7 +22,7 @@ class DeliveryStream(MicroBatchJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        super().__init__(folder)
         counts = ", ".join(f"{name} BIGINT" for name in _TALLIES)
         schema = f"file_name STRING, {counts}, first_date DATE, last_date DATE"
         self.deliveries = CountyDeliveries(spark, folder)

@@ -1,51 +1,48 @@
-"""What all streaming jobs share: one folder for progress and output, and two ways to run."""
+"""What all streaming jobs share: one folder for progress and output, and exactly-once batches."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 
 class StreamJob(ABC):
-    """A stream that writes under ``folder``; a new job on the same folder resumes it."""
+    """Folds each micro-batch into tables under ``folder``; a new job on that folder resumes.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+    After a failure Spark replays the unfinished micro-batch with the same rows and number. The
+    number is the tag of every write, so the writes that had finished are skipped.
+    """
+
+    def __init__(self, folder: str):
+        self.folder = folder
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep looking for more, e.g. every '1 minute'."""
-        writer = self._writer(arrivals).option("checkpointLocation", f"{self.folder}/progress")
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return writer.trigger(**trigger).start()
+        return (
+            self.prepare(arrivals)
+            .writeStream.foreachBatch(lambda batch, number: self.apply(batch, str(number)))
+            .outputMode("update")
+            .option("checkpointLocation", f"{self.folder}/progress")
+            .trigger(**trigger)
+            .start()
+        )
 
     def run(self, arrivals: DataFrame, every: str | None = None) -> DataFrame:
         """Start the job, wait until it ends and return the stored result."""
         self.start(arrivals, every).awaitTermination()
         return self.result()
 
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """The stored result as of the last finished micro-batch."""
-
-    @abstractmethod
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        """The stream's transformations and sink."""
-
-
-class MicroBatchJob(StreamJob):
-    """A job that folds each micro-batch into stored tables.
-
-    After a failure Spark replays the unfinished micro-batch with the same rows and number. The
-    number is the tag of every write, so the writes that had finished are skipped.
-    """
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        """Any streaming transformations that come before ``apply``."""
+        return arrivals
 
     @abstractmethod
     def apply(self, batch: DataFrame, tag: str) -> None:
         """Fold one micro-batch into the stored tables."""
 
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(
-            lambda batch, number: self.apply(batch, str(number))
-        )
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The stored result as of the last finished micro-batch."""

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from epitally.functions.aggregates import is_constant
 from epitally.functions.expressions import named
 from epitally.sources.stored_tables import VersionedTable, hash_buckets
-from epitally.streaming.job import MicroBatchJob
+from epitally.streaming.job import StreamJob
 from epitally.study.trends import COUNTY
 
 _SCHEMA = (
@@ -18,7 +17,7 @@ _SCHEMA = (
 )
 
 
-class LatestCountStream(MicroBatchJob):
+class LatestCountStream(StreamJob):
     """Upserts one row per county: its winning update, and how many different updates it has had.
 
     The latest date wins, then the latest publication, then the greatest id, so a late revision of
@@ -26,10 +25,13 @@ class LatestCountStream(MicroBatchJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
-        super().__init__(spark, folder)
+        super().__init__(folder)
         by_county = hash_buckets(COUNTY, buckets)
         self.latest = VersionedTable(spark, f"{folder}/latest", _SCHEMA, by_county)
 
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return _first_copies(arrivals.dropna(subset=[*COUNTY, "date"]))
+
     def apply(self, batch: DataFrame, tag: str) -> None:
         if tag in self.latest.tags():
             # A replayed micro-batch has to be read to its end for Spark to save the state.
@@ -41,10 +43,6 @@ class LatestCountStream(MicroBatchJob):
     def result(self) -> DataFrame:
         return self.latest.read().drop("published_at")
 
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        updates = _first_copies(arrivals.dropna(subset=[*COUNTY, "date"]))
-        return super()._writer(updates).outputMode("update")
-
 
 def _first_copies(updates: DataFrame) -> DataFrame:
     """Each update once, in the micro-batch in which its first copy arrives.

@@ -18,9 +18,9 @@ from epitally.functions.aggregates import is_constant
 from epitally.functions.arithmetic import finite_or_null, guarded_ratio, ratio
 from epitally.functions.expressions import named
 from epitally.functions.moments import Moments
-from epitally.operators.grouping import lookup_table
-from epitally.sources.tables import MASK_ANSWERS
-from epitally.study.pairing import STATE_DAY, masks_by_code, state_days
+from epitally.operators.joins import lookup
+from epitally.sources.tables import COUNTS, MASK_ANSWERS
+from epitally.study.pairing import STATE_DAY, per_county_code, per_state_day
 from epitally.study.trends import death_metric
 
 # For each measure, the names of the features that hold its mean and its standard deviation.
@@ -85,7 +85,7 @@ def mask_moments(masks: DataFrame) -> DataFrame:
         for answer in MASK_ANSWERS
         for column in Moments.of(finite_or_null(answer)).to_columns(answer)
     )
-    return lookup_table(masks_by_code(masks), ["fips"], *named(mask_rows="count(*)"), *answers)
+    return per_county_code(masks, *answers)
 
 
 def county_moments(counties: DataFrame, masks: DataFrame, states: DataFrame) -> DataFrame:
@@ -93,8 +93,9 @@ def county_moments(counties: DataFrame, masks: DataFrame, states: DataFrame) ->
 
     A county's answers count once per joined row, so counties weigh by how often they report.
     """
+    reports = counties.select(*STATE_DAY, "fips", *COUNTS)
     per_county = (
-        counties.join(state_days(states, *_CASES.summary(), *_DEATHS.summary()), STATE_DAY)
+        lookup(reports, per_state_day(states, *_CASES.summary(), *_DEATHS.summary()), STATE_DAY)
         .select(
             "state",
             "fips",
@@ -136,8 +137,9 @@ def county_features(counties: DataFrame, masks: DataFrame, states: DataFrame) ->
 
 def college_features(colleges: DataFrame, states: DataFrame) -> DataFrame:
     """Two features per state, from its colleges' case shares."""
+    reports = colleges.select(*STATE_DAY, "cases")
     return (
-        colleges.join(lookup_table(states, STATE_DAY, *_CASES.summary()), STATE_DAY)
+        lookup(reports, per_state_day(states, *_CASES.summary()), STATE_DAY)
         .select("state", *_CASES.shares().to_columns("case_share"))
         .groupBy("state")
         .agg(*_pooled("case_share"))

@@ -2,19 +2,23 @@
 
 All joins are inner joins on exact keys: nulls never match, rows without a partner vanish, and
 repeated keys multiply. ``epitally.study.quality.join_losses`` shows what that does to the data.
-The county and college inputs may be streams. Adaptive execution splits hot join keys.
+A key that is hot on either side is spread over many tasks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from epitally.functions.arithmetic import finite_or_null, guarded_ratio, ratio
 from epitally.functions.expressions import named
-from epitally.operators.grouping import lookup_table
+from epitally.operators.joins import hot_keys, lookup, salted_join
 from epitally.sources.tables import COUNTS, MASK_ANSWERS, prefix_counts
 
 STATE_DAY = ["state", "date"]
+COUNTY_CODE = ["fips"]
+
+SHARES = ("percent_of_cases", "percent_of_death")
 
 
 def masks_by_code(masks: DataFrame) -> DataFrame:
@@ -22,36 +26,53 @@ def masks_by_code(masks: DataFrame) -> DataFrame:
     return masks.select(*named(fips="countyfp"), *MASK_ANSWERS)
 
 
-def state_days(states: DataFrame, *aggregates: Column) -> DataFrame:
-    """Per state and date, the number of ``state_rows`` and further aggregates, to join counties to.
+def per_county_code(masks: DataFrame, *aggregates: Column) -> DataFrame:
+    """For each county code, the number of ``mask_rows`` and any further aggregates."""
+    return masks_by_code(masks).groupBy("fips").agg(*named(mask_rows="count(*)"), *aggregates)
+
+
+def per_state_day(states: DataFrame, *aggregates: Column) -> DataFrame:
+    """For each state and date, the number of ``state_rows`` and any further aggregates.
 
-    This table grows in step with the county series, so neither side is one to broadcast, though
-    Spark would at times be tempted by a compressed file size.
+    This table grows in step with the reports that are joined to it, so it asks for a merge join.
+    Spark would otherwise broadcast a side whose compressed files merely look small.
     """
-    counted = lookup_table(states, STATE_DAY, *named(state_rows="count(*)"), *aggregates)
-    return counted.hint("merge")
+    days = states.groupBy(*STATE_DAY).agg(*named(state_rows="count(*)"), *aggregates)
+    return days.hint("merge")
+
+
+def states_during(reports: DataFrame, states: DataFrame) -> DataFrame:
+    """The state rows within the dates of a delivery, so that its joins can skip all others."""
+    first, last = reports.selectExpr("unix_date(min(date))", "unix_date(max(date))").first()
+    span = (F.date_from_unix_date(F.lit(day)) for day in (first, last))
+    return states.where(F.col("date").between(*span))
 
 
 def masks_of_known_counties(masks: DataFrame, counties: DataFrame) -> DataFrame:
     """The mask rows whose code occurs in the county series, repeats kept."""
-    return masks_by_code(masks).join(lookup_table(counties, ["fips"]), "fips", "left_semi")
+    known = counties.select("fips").distinct()
+    return lookup(masks_by_code(masks), known, COUNTY_CODE, "left_semi")
 
 
 def counties_with_masks(counties: DataFrame, masks: DataFrame) -> DataFrame:
     """Every county report beside its county's mask answers."""
     reports = prefix_counts(counties.select("fips", "date", "county", "state", *COUNTS), "county")
-    return reports.join(masks_by_code(masks), "fips")
+    answers = masks_by_code(masks)
+    hot = hot_keys(counties, COUNTY_CODE), hot_keys(answers, COUNTY_CODE)
+    return salted_join(reports, answers, COUNTY_CODE, *hot)
 
 
 def counties_with_state(counties: DataFrame, masks: DataFrame, states: DataFrame) -> DataFrame:
     """Every county report beside its state's totals on that date and its mask answers."""
-    return _state_totals(states).join(counties_with_masks(counties, masks), STATE_DAY)
+    hot = hot_keys(states, STATE_DAY), hot_keys(counties, STATE_DAY)
+    return salted_join(_state_totals(states), counties_with_masks(counties, masks), STATE_DAY, *hot)
 
 
 def colleges_with_state(colleges: DataFrame, states: DataFrame) -> DataFrame:
     """Every college report beside its state's totals on exactly that date."""
     reports = prefix_counts(colleges.select(*STATE_DAY, "college", "cases"), "college")
-    return _state_totals(states).join(reports, STATE_DAY)
+    hot = hot_keys(states, STATE_DAY), hot_keys(colleges, STATE_DAY)
+    return salted_join(_state_totals(states), reports, STATE_DAY, *hot)
 
 
 def county_shares(counties: DataFrame, masks: DataFrame, states: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from epitally.functions.expressions import named
-from epitally.operators.grouping import lookup_table
+from epitally.operators.joins import lookup
 from epitally.operators.series import merge_reports, with_increments
 from epitally.sources.tables import COUNTS, prefix_counts
-from epitally.study.pairing import STATE_DAY, masks_by_code
+from epitally.study.pairing import COUNTY_CODE, STATE_DAY, per_county_code, per_state_day
 
 
 def join_losses(
@@ -22,35 +22,18 @@ def join_losses(
     row for its code) or ``no_state_row`` (none for its date). A college row can only lack a state
     row. The joined rows of ``kept`` rows are counted by multiplication, not by joining.
     """
-    state_counts = lookup_table(states, STATE_DAY, *named(state_rows="count(*)"))
-    mask_counts = lookup_table(masks_by_code(masks), ["fips"], *named(mask_rows="count(*)"))
-    county_outcomes = (
-        counties.join(mask_counts, "fips", "left")
-        .join(state_counts, STATE_DAY, "left")
-        .select(
-            "state",
-            *named(
-                source="'counties'",
-                outcome="""CASE WHEN fips IS NULL THEN 'no_code'
-                                WHEN mask_rows IS NULL THEN 'no_survey'
-                                WHEN state_rows IS NULL THEN 'no_state_row'
-                                ELSE 'kept' END""",
-                copies="mask_rows * state_rows",
-            ),
-        )
-    )
-    college_outcomes = colleges.join(state_counts, STATE_DAY, "left").select(
-        "state",
-        *named(
-            source="'colleges'",
-            outcome="if(state_rows IS NULL, 'no_state_row', 'kept')",
-            copies="state_rows",
-        ),
-    )
+    coded = lookup(counties.select(*STATE_DAY, "fips"), per_county_code(masks), COUNTY_CODE, "left")
+    lost = "CASE WHEN fips IS NULL THEN 'no_code' WHEN mask_rows IS NULL THEN 'no_survey' END"
+    county_rows = coded.select(*STATE_DAY, *named(source="'counties'", lost=lost, copies="mask_rows"))
+    college_rows = colleges.select(*STATE_DAY, *named(source="'colleges'", lost="NULL", copies="1"))
+    outcome = "coalesce(lost, if(state_rows IS NULL, 'no_state_row', 'kept'))"
     return (
-        county_outcomes.unionByName(college_outcomes)
-        .groupBy("source", "state", "outcome")
-        .agg(*named(input_rows="count(*)", joined_rows="coalesce(sum(copies), 0)"))
+        county_rows.union(college_rows)
+        .groupBy(*STATE_DAY, "source", "lost")
+        .agg(*named(day_rows="count(*)", copies="sum(copies)"))
+        .join(per_state_day(states), STATE_DAY, "left")
+        .groupBy("source", "state", *named(outcome=outcome))
+        .agg(*named(input_rows="sum(day_rows)", joined_rows="coalesce(sum(copies * state_rows), 0)"))
     )
 
 

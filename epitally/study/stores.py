@@ -18,6 +18,7 @@ from epitally.study.features import (
     feature_columns,
     pool_county_moments,
 )
+from epitally.study.pairing import states_during
 
 
 class CountySeries:
@@ -41,7 +42,7 @@ class CountySeries:
         """Store the original reports, repeats and all, unless the series exists already."""
         if not self._table.tags():
             never_updated = named(update_id="bigint(NULL)", published_at="timestamp(NULL)")
-            self._table.write(counties.select("*", *never_updated), "original")
+            self._table.write(counties.select("*", *never_updated), "original", rebalance=False)
 
     def merge(self, updates: DataFrame) -> None:
         """Apply the latest update of each county and date; updates without a full key are ignored.
@@ -73,7 +74,9 @@ class CountyFeatureStore:
 
     def add(self, delivery: str, counties: DataFrame, masks: DataFrame, states: DataFrame) -> None:
         """Count a delivery's county rows in, unless one of that name has been added before."""
-        added = county_moments(counties, masks, states)
+        if delivery in self.moments.tags():
+            return
+        added = county_moments(counties, masks, states_during(counties, states))
         self.moments.write(pool_county_moments(self.moments.read().unionByName(added)), delivery)
 
     def features(self, through: str | None = None) -> DataFrame:

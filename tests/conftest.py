@@ -15,7 +15,6 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.buffer.pageSize": "1m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     # The second number lets a failed task be retried, as it would be on a cluster.
     session = build_session("local[*,2]", settings)

@@ -1,17 +1,32 @@
 """Properties that matter on a cluster: plan shapes, hot keys, and recovery from lost work."""
 
 import re
+from datetime import date
 
 import numpy as np
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from epitally.ml.dataset import TrainingSet
 from epitally.ml.neural_net import NeuralNet
-from epitally.plans import area_models, extracts, features, quality, statistics, trends
-from epitally.study import features as study_features
-from epitally.study import pairing, summaries
-from tests.support import examples, final_plan, settings
+from epitally.operators import joins
+from epitally.plans import (
+    area_models,
+    extracts,
+    features,
+    ingest,
+    quality,
+    statistics,
+    streams,
+    trends,
+)
+from epitally.sources.tables import MASK_ANSWERS
+from epitally.study import pairing
+from epitally.study.features import county_moments
+from tests import made_up_tables
+from tests.support import assert_same_rows, examples, final_plan, run_sql, settings
+from tests.test_jobs_against_sql import EXPECTED
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -63,35 +78,82 @@ def sources_with_hot_key(spark, county_copies, state_copies, mask_copies):
             "key AS countyfp",
             "id + 1 AS cases",
             "id % 7 AS deaths",
-            *(f"id % 10 / 10 AS {answer}" for answer in pairing.MASK_ANSWERS),
+            *(f"id % 10 / 10 AS {answer}" for answer in MASK_ANSWERS),
         )
 
     return (
         rows(county_copies).select("date", "county", "state", "fips", "cases", "deaths"),
-        rows(mask_copies).select("countyfp", *pairing.MASK_ANSWERS),
+        rows(mask_copies).select("countyfp", *MASK_ANSWERS),
         rows(state_copies).select("date", "state", "cases", "deaths"),
     )
 
 
+@pytest.fixture
+def small_slices(monkeypatch):
+    """Make a key with a few hundred rows count as hot."""
+    monkeypatch.setattr(joins, "SLICE_ROWS", 200)
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+
+
+@pytest.mark.parametrize("copies", [(30_000, 1, 1), (1, 30_000, 1)], ids=["counties", "states"])
+def test_a_hot_join_key_is_spread_over_the_tasks(spark, small_slices, copies):
+    with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        shares = pairing.county_shares(*sources_with_hot_key(spark, *copies))
+        per_task = dict(shares.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(per_task.values()) == 30_050
+    assert max(per_task.values()) < 30_050 / 4
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_row_of_a_join(spark, small_slices, how):
+    # Keys 0 and 1 and the null key are hot on the left, in identical rows; 0 and 5 on the right.
+    left = spark.range(1600, numPartitions=4).selectExpr("array(0, 1, NULL, id)[id % 4] AS key")
+    right = spark.range(900).selectExpr("array(0, 5, id)[id % 3] AS key", "id % 2 AS value")
+    left_hot, right_hot = joins.hot_keys(left, ["key"]), joins.hot_keys(right, ["key"])
+    assert (len(left_hot), len(right_hot)) == (3, 2)
+    salted = joins.salted_join(left, right, ["key"], left_hot, right_hot if how == "inner" else {}, how)
+    assert_same_rows(salted, left.join(right, "key", how))
+
+
+@pytest.fixture(scope="module")
+def skewed_dir(tmp_path_factory):
+    """The awkward tables, each with one complete row repeated many times."""
+    tables, day = made_up_tables.awkward(), date(2020, 12, 25)
+    tables["counties_2021"] += [(day, "Lake", "Avon", 4, 3, 1)] * 900
+    tables["colleges"] += [(day, "Avon", "Lake", 3)] * 500
+    tables["states"] += [(day, "Avon", 50, 2), *[(day, "Zed", 60, 0)] * 500]
+    tables["masks"] += [(14, 0.1, 0.1, 0.2, 0.2, 0.4)] * 500 + [(4, 0.1, 0.1, 0.2, 0.2, 0.4)]
+    return made_up_tables.write(tmp_path_factory.mktemp("skewed"), **tables)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        extracts.masks_for_known_counties,
+        extracts.county_shares,
+        extracts.college_shares,
+        features.state_feature_table,
+        statistics.county_summary,
+        quality.join_loss_audit,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_jobs_salt_their_hot_keys_and_still_equal_their_sql(spark, small_slices, skewed_dir, job):
+    result = job(spark, skewed_dir)
+    assert "_slice" in final_plan(result)
+    assert_same_rows(result, run_sql(EXPECTED[job], skewed_dir))
+
+
 @pytest.mark.parametrize(
-    "step",
-    [pairing.county_shares, study_features.county_features, summaries.county_summary],
-    ids=lambda step: step.__name__,
+    "job", [ingest.county_updates_upsert, streams.stream_county_shares], ids=["upsert", "stream"]
 )
-def test_a_hot_join_key_is_split_among_tasks(spark, step):
-    tiny_thresholds = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    }
-    with settings(spark, NO_BROADCASTS | tiny_thresholds):
-        plan = final_plan(step(*sources_with_hot_key(spark, 30_000, 1, 1)))
-    assert re.search(r"SortMergeJoin\(skew=true\) \[state#", plan)
+def test_stored_results_are_right_with_hot_keys(spark, small_slices, skewed_dir, job):
+    assert_same_rows(job(spark, skewed_dir), run_sql(EXPECTED[job], skewed_dir))
 
 
 def test_features_never_build_the_pairs_of_a_key_repeated_in_all_tables(spark):
     copies = 100_000
-    moments = study_features.county_moments(*sources_with_hot_key(spark, copies, copies, copies))
+    moments = county_moments(*sources_with_hot_key(spark, copies, copies, copies))
     hot = moments.where("state = '50'").first()
     cases = np.arange(51, 51 + copies)
     assert hot.pairs == copies**3
