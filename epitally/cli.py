@@ -50,23 +50,29 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that the arguments name, and show its result or write it to a new folder."""
-    options = vars(_parser().parse_args(arguments))
-    job, master, output, as_csv, shown = map(options.pop, ("job", "master", "output", "csv", "show"))
+    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("epitally").setLevel(logging.INFO)
-    result = jobs()[job](spark or build_session(master), **options)
-    if output and as_csv:
-        write_csv(result, output)
-    elif output:
-        result.write.parquet(output)
+    job = jobs()[options.job]
+    values = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(job)}
+    result = job(spark or build_session(options.master), **values)
+    if not options.output:
+        result.show(options.show, truncate=40)
+    elif options.csv:
+        write_csv(result, options.output)
     else:
-        result.show(shown, truncate=40)
+        result.write.parquet(options.output)
+
+
+def _parameters(job: Callable) -> list[inspect.Parameter]:
+    """A job's parameters after the session; they become its command's arguments."""
+    return list(inspect.signature(job).parameters.values())[1:]
 
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master; by default that of spark-submit")
-    common.add_argument("--output", help="write the result to this new folder instead of showing it")
+    common.add_argument("--output", help="a new folder for the result, instead of showing it")
     common.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")
     common.add_argument("--show", type=int, default=40, help="rows to show (default: 40)")
 
@@ -77,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(
             name, parents=[common], help=purpose.splitlines()[0], description=purpose
         )
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+        for parameter in _parameters(job):
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name)
             else:

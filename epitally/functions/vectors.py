@@ -1,4 +1,4 @@
-"""Arrays of doubles as NumPy matrices, for the dense algebra that Spark SQL has no functions for."""
+"""Arrays of doubles as NumPy matrices, for the dense algebra that Spark SQL lacks."""
 
 from __future__ import annotations
 

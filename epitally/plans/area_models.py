@@ -55,7 +55,7 @@ def knn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_nearest_neighbors(spark: SparkSession, data_dir: str, recall: float = 0.95) -> DataFrame:
-    """Find three near training areas per held-out area, searching only as far as ``recall`` needs."""
+    """Find three near training areas per held-out area, searching no further than needed."""
     train, test = train_and_test(_split(spark, data_dir))
     index = NeighborIndex(train, k=3)
     return _by_area(index.search(test, index.reach_for(test, recall)))

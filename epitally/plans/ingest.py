@@ -23,7 +23,10 @@ from epitally.study.stores import CountyFeatureStore, CountySeries
 def county_csv_ingest(
     spark: SparkSession, data_dir: str, store: str | None = None, delivery: str = "first"
 ) -> DataFrame:
-    """Type the raw county lines, quarantine those that don't fit, and list every outcome."""
+    """Type the raw county lines, quarantine those that don't fit, and list every outcome.
+
+    A store takes each ``delivery`` name once; give new lines a new name to add them.
+    """
     deliveries = CountyDeliveries(spark, store or scratch_folder(spark, "county-deliveries"))
     with cached(parse_lines(read_table(spark, data_dir, "county_csv_lines"))) as parsed:
         deliveries.store(parsed, delivery)

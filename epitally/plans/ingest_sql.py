@@ -25,7 +25,8 @@ WITH split AS (
                      OR starts_with(fields[1], '0000')
                      OR (fields[1] IS NOT NULL AND TRY_CAST(fields[1] AS DATE) IS NULL)
                 THEN 'bad_date'
-                WHEN NOT list_bool_and([regexp_full_match(x, '-?[0-9]{{1,18}}') FOR x IN fields[4:]])
+                WHEN NOT list_bool_and([regexp_full_match(number, '-?[0-9]{{1,18}}')
+                                        FOR number IN fields[4:]])
                 THEN 'bad_number' END AS problem,
            CASE WHEN problem IS NULL THEN fields END AS good
     FROM split

@@ -6,16 +6,17 @@ file. Here a column gets the first of four kinds that fits every one of its valu
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from epitally.functions.expressions import named, quoted
 from epitally.functions.text import is_date, is_float, is_integer
 
-KIND_TYPES = {"date": DateType(), "integer": LongType(), "float": DoubleType(), "text": StringType()}
+KIND_TYPES = {"date": "date", "integer": "bigint", "float": "double", "text": "string"}
 
 _KIND_TESTS = {"date": is_date, "integer": is_integer, "float": is_float}
 _PREVIEW_ROWS = 100
@@ -47,7 +48,7 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], by_name: bool = Fa
     append = DataFrame.unionByName if by_name else DataFrame.union
     text = reduce(append, (read_csv_as_text(spark, path) for path in paths))
     casts = {
-        name: f"CAST({quoted(name)} AS {KIND_TYPES[kind].simpleString()})"
+        name: f"CAST({quoted(name)} AS {KIND_TYPES[kind]})"
         for name, kind in infer_kinds(text).items()
     }
     return text.select(*named(**casts))
@@ -72,10 +73,13 @@ def infer_kinds(text: DataFrame) -> dict[str, str]:
 
     A look at a few rows rules out most kinds, so the pass over all rows tests only the rest.
     """
-    fitting = dict.fromkeys(text.columns, tuple(_KIND_TESTS))
-    for rows in (text.limit(_PREVIEW_ROWS), text):
-        fitting, filled = _fitting_kinds(rows, fitting)
-    return {name: fitting[name][0] if name in filled else "text" for name in text.columns}
+    claims = list(itertools.product(text.columns, _KIND_TESTS))
+    plausible = _unrefuted(text.limit(_PREVIEW_ROWS), claims)
+    values = _unrefuted(text, list(plausible))
+    return {
+        name: next((kind for kind in _KIND_TESTS if values.get((name, kind))), "text")
+        for name in text.columns
+    }
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
@@ -97,22 +101,17 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return files.select("path", "length", "modificationTime")
 
 
-def _fitting_kinds(
-    text: DataFrame, candidates: dict[str, Sequence[str]]
-) -> tuple[dict[str, Sequence[str]], set[str]]:
-    """The candidate kinds that fit each column, if any do, and those columns that have values."""
-    verdicts = {}
-    for name, kinds in candidates.items():
+def _unrefuted(text: DataFrame, claims: list[tuple[str, str]]) -> dict[tuple[str, str], int]:
+    """The (column, kind) claims that no value contradicts, each with its number of values."""
+    if not claims:
+        return {}
+    verdicts = []
+    for name, kind in claims:
         value = quoted(name)
-        misfits = (f"count_if({value} IS NOT NULL AND NOT {_KIND_TESTS[k](value)})" for k in kinds)
-        verdicts[name] = f"array(count({value}), {', '.join(misfits)})"
-    fitting, filled = {}, set()
-    for name, (values, *misfits) in zip(verdicts, text.select(*named(**verdicts)).first() or ()):
-        if kinds := [kind for kind, count in zip(candidates[name], misfits) if count == 0]:
-            fitting[name] = kinds
-            if values:
-                filled.add(name)
-    return fitting, filled
+        all_fit = f"count_if({_KIND_TESTS[kind](value)}) = count({value})"
+        verdicts.append(f"if({all_fit}, count({value}), NULL)")
+    counts = text.selectExpr(*verdicts).first()
+    return {claim: count for claim, count in zip(claims, counts) if count is not None}
 
 
 def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:

@@ -24,7 +24,9 @@ def join_losses(
     """
     coded = lookup(counties.select(*STATE_DAY, "fips"), per_county_code(masks), COUNTY_CODE, "left")
     lost = "CASE WHEN fips IS NULL THEN 'no_code' WHEN mask_rows IS NULL THEN 'no_survey' END"
-    county_rows = coded.select(*STATE_DAY, *named(source="'counties'", lost=lost, copies="mask_rows"))
+    county_rows = coded.select(
+        *STATE_DAY, *named(source="'counties'", lost=lost, copies="mask_rows")
+    )
     college_rows = colleges.select(*STATE_DAY, *named(source="'colleges'", lost="NULL", copies="1"))
     outcome = "coalesce(lost, if(state_rows IS NULL, 'no_state_row', 'kept'))"
     return (
@@ -33,7 +35,7 @@ def join_losses(
         .agg(*named(day_rows="count(*)", copies="sum(copies)"))
         .join(per_state_day(states), STATE_DAY, "left")
         .groupBy("source", "state", *named(outcome=outcome))
-        .agg(*named(input_rows="sum(day_rows)", joined_rows="coalesce(sum(copies * state_rows), 0)"))
+        .agg(*named(input_rows="sum(day_rows)", joined_rows="sum(ifnull(copies * state_rows, 0))"))
     )
 
 

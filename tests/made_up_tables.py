@@ -93,6 +93,9 @@ def awkward(seed: int = 1) -> dict[str, list[tuple]]:
         rows = [row() for _ in range(count)]
         return rows + draw.choices(rows, k=count // 5)
 
+    def area_features():
+        return 0.5, pick([0.0, 0.25, 0.25, 0.25, -1e6, math.nan]), *draw.choices([0.0, 1.0], k=14)
+
     def instant():
         return datetime(2022, 1, 1, draw.randrange(3), tzinfo=UTC)
 
@@ -116,6 +119,10 @@ def awkward(seed: int = 1) -> dict[str, list[tuple]]:
             (None, 0, None, None),
         ],
         "county_updates": updates + draw.choices(updates, k=300),
+        "area_samples": [
+            (number, *features, pick([0, 0, 1, 1, 2]))
+            for number, features in enumerate(some(100, area_features) * 2, -50)
+        ],
         "county_csv_lines": [
             (name, number, line)
             for name, lines in files.items()

@@ -38,7 +38,7 @@ def rings(size, seed=0):
     return np.c_[radius * np.cos(angle), radius * np.sin(angle)], y
 
 
-@pytest.mark.parametrize(("scale", "shift"), [(1, 0), (0.01, 0), (30, 0), (1, 1e5)])
+@pytest.mark.parametrize(("scale", "shift"), [(1, 0), (0.01, 0), (30, 0), (1, 1e5), (1, 1e9)])
 def test_linear_svm_reaches_the_minimum(spark, scale, shift):
     x, y = blobs(120)
     x = np.c_[x, x[:, 0]] * scale
@@ -53,7 +53,8 @@ def test_linear_svm_reaches_the_minimum(spark, scale, shift):
 def test_kernel_features_reproduce_the_kernel_between_repeated_landmarks():
     landmarks = np.tile(blobs(30)[0], (2, 1)) + 1e4
     mapped = KernelFeatures.around(landmarks, gamma=2)(landmarks)
-    np.testing.assert_allclose(mapped @ mapped.T, by_hand.kernel(landmarks, landmarks, 2), atol=1e-8)
+    exact = by_hand.kernel(landmarks, landmarks, 2)
+    np.testing.assert_allclose(mapped @ mapped.T, exact, atol=1e-8)
 
 
 def test_rbf_svm_agrees_with_the_exact_kernel_machine(spark):
@@ -144,7 +145,8 @@ def test_tree_nodes_leaves_and_depth_report_agree_with_the_rows(spark):
     by_hand.check_tree(model.node_table(spark, "abcd").collect(), "abcd", x.round(1), y, 4)
 
     scored = model.transform(rows).toPandas()
-    np.testing.assert_allclose(scored["probability"], scored.groupby("leaf_id").label.transform("mean"))
+    leaf_shares = scored.groupby("leaf_id")["label"].transform("mean")
+    np.testing.assert_allclose(scored["probability"], leaf_shares)
 
     report = model.accuracy_by_depth(held_out, 4).toPandas()
     assert report["train_accuracy"].is_monotonic_increasing
@@ -220,8 +222,8 @@ def test_classifiers_and_mllib_work_inside_each_other(spark):
 def test_scores_are_those_of_class_one_and_zero_when_undefined(spark):
     mixed = [(1, 1)] * 2 + [(1, 0)] + [(0, 1)] * 2 + [(0, 0)] * 3 + [(None, 1), (1, None)]
     rows = [("mixed", *pair) for pair in mixed] + [("never", 0, 1), ("never", 0, 0)]
-    scores = binary_metrics(small_table(spark, rows, "clf STRING, prediction INT, label INT"), "clf")
-    assert tuples(scores) == [
+    predictions = small_table(spark, rows, "clf STRING, prediction INT, label INT")
+    assert tuples(binary_metrics(predictions, "clf")) == [
         ("mixed", 2, 1, 2, 3, 5 / 8, 2 / 3, 1 / 2, 4 / 7),
         ("never", 0, 0, 1, 1, 1 / 2, 0, 0, 0),
     ]

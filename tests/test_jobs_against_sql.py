@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from epitally.plans import (
+    area_models,
+    area_models_sql,
     extracts,
     extracts_sql,
     features,
@@ -67,6 +69,11 @@ EXPECTED = {
     streams.stream_county_features: features_sql.COUNTY_FEATURES,
     streams.stream_death_metric: streams_sql.DEATH_METRIC_WITH_COVERAGE,
     streams.stream_latest_county_counts: streams_sql.LATEST_COUNTY_COUNTS,
+    area_models.assemble_features: area_models_sql.LABELLED_AREAS,
+    area_models.train_test_split: area_models_sql.AREA_HALVES,
+    area_models.knn_classifier: area_models_sql.NEIGHBOR_VOTES,
+    area_models.gaussian_nb: area_models_sql.HELD_OUT_LOG_ODDS,
+    area_models.score_unlabelled_areas: area_models_sql.UNLABELLED_LOG_ODDS,
 }
 
 

@@ -54,8 +54,9 @@ def test_relational_plans_need_no_python_broadcast_or_single_task(spark, small_d
 
 def test_filters_and_columns_reach_the_scan(spark, small_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        assert "EqualTo(state,Great Ossivar)" in final_plan(extracts.state_extract(spark, small_dir))
+        extract = final_plan(extracts.state_extract(spark, small_dir))
         ranking = final_plan(trends.worst_states(spark, small_dir))
+    assert "EqualTo(state,Great Ossivar)" in extract
     assert "ReadSchema: struct<date:date,state:string,deaths:bigint>" in ranking
     assert "TakeOrderedAndProject" in ranking
 
@@ -111,7 +112,8 @@ def test_salting_changes_no_row_of_a_join(spark, small_slices, how):
     right = spark.range(900).selectExpr("array(0, 5, id)[id % 3] AS key", "id % 2 AS value")
     left_hot, right_hot = joins.hot_keys(left, ["key"]), joins.hot_keys(right, ["key"])
     assert (len(left_hot), len(right_hot)) == (3, 2)
-    salted = joins.salted_join(left, right, ["key"], left_hot, right_hot if how == "inner" else {}, how)
+    right_hot = right_hot if how == "inner" else {}
+    salted = joins.salted_join(left, right, ["key"], left_hot, right_hot, how)
     assert_same_rows(salted, left.join(right, "key", how))
 
 

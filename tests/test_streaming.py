@@ -90,7 +90,7 @@ def test_shares_are_not_doubled_when_a_stored_batch_is_replayed(spark, awkward_d
     assert_same_rows(result, run_sql(extracts_sql.COUNTY_SHARES, awkward_dir))
 
 
-def test_a_running_stream_works_off_a_backlog_in_batches_and_tidies_up(spark, awkward_dir, tmp_path):
+def test_a_running_stream_takes_a_backlog_in_batches_and_tidies_up(spark, awkward_dir, tmp_path):
     feed = Feed(tmp_path / "data", "states", 4)
     job = DeathMetricStream(spark, str(tmp_path / "store"), buckets=2)
     for number in range(4):

@@ -170,7 +170,8 @@ def test_source_profile_equals_the_tables_behind_the_files(spark, csv_dir, mediu
         rows = " UNION ALL ".join(f"FROM {table}" for table in stored_names(source))
         for name in run_sql(f"{rows} LIMIT 0", medium_dir).column_names:
             counts = f"count(*), count(*) - count({name}), count(DISTINCT {name})"
-            (found,) = run_sql(f"SELECT min(typeof({name})), {counts} FROM ({rows})", medium_dir).to_pylist()
+            sql = f"SELECT min(typeof({name})), {counts} FROM ({rows})"
+            (found,) = run_sql(sql, medium_dir).to_pylist()
             sql_type, *numbers = found.values()
             renamed = prefixes[source] + name if name in ("cases", "deaths") else name
             expected.append((source, renamed, kinds[sql_type], *numbers))
