@@ -50,13 +50,13 @@ class Moments(NamedTuple):
 
         The spread between the summaries' means is the weighted sum of ``n * (x - mean)^2``.
         Raw sums of squares would lose it to cancellation when the means are close, so it is
-        written as ``count * (cov(n * x, x) - mean * cov(n, x))``, an identity that Spark's
-        numerically stable covariance evaluates in a single pass.
+        written as ``S(n * x, x) - mean * S(n, x)``, where ``S`` sums products of deviations.
+        Spark accumulates ``S`` in a numerically stable way, and in a single pass.
         """
         n, x = self.n, self.mean
         constant = aggregates.is_constant(x)
         mean = f"if({constant}, min({x}), try_divide(sum({n} * {x}), sum({n})))"
-        between = f"count({x}) * (covar_pop({n} * {x}, {x}) - {mean} * covar_pop({n}, {x}))"
+        between = f"regr_sxy({n} * {x}, {x}) - {mean} * regr_sxy({n}, {x})"
         spread = f"sum({n} * {self.variance}) + if({constant}, 0D, greatest({between}, 0D))"
         return Moments(f"sum({n})", mean, f"try_divide({spread}, sum({n}))")
 

@@ -6,6 +6,7 @@ from abc import abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar
 
+import numpy as np
 from pyspark import ml
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -58,6 +59,8 @@ class Classifier(ml.Estimator):
             return self.learn(train)
         except CannotFit as problem:
             return Abstention(str(problem), self.outputs)
+        except np.linalg.LinAlgError as problem:
+            return Abstention(f"the features are too extreme to solve for: {problem}", self.outputs)
 
     def _fit(self, rows: DataFrame) -> Model:
         with TrainingSet(rows) as train:

@@ -6,40 +6,12 @@ of one row reach late, and never when a side of the join is an aggregate on the
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from epitally.functions.expressions import named, quoted
-
-# For each hot key's hash, the number of slices into which its rows are to be cut.
-HotKeys = Mapping[int, int]
-
-SLICE_ROWS = 200_000
-
-# Below this size on disk a table is joined quickly even by one task, and is not sampled.
-SMALL_TABLE_BYTES = 8 * 2**20
-
-_MAX_HOT_KEYS = 128
-_MAX_SLICES = 4096
-_SAMPLED_PER_SLICE = 100
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The most frequent keys with more rows than fit one slice, judged from a thin sample.
-
-    The answer steers only how a join is spread, so a key that is missed still joins correctly.
-    """
-    if rows.isStreaming or _estimated_bytes(rows) < SMALL_TABLE_BYTES:
-        return {}
-    sample = rows.select(*named(key=_hash(keys))).sample(_SAMPLED_PER_SLICE / SLICE_ROWS, seed=0)
-    frequent = sample.groupBy("key").count().where(f"count > {_SAMPLED_PER_SLICE}")
-    return {
-        key: min(math.ceil(count / _SAMPLED_PER_SLICE), _MAX_SLICES)
-        for key, count in frequent.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()
-    }
+from epitally.functions.expressions import named
+from epitally.operators.skew import HotKeys, hot_keys, key_hash
 
 
 def salted_join(
@@ -53,7 +25,8 @@ def salted_join(
     """``left.join(right, keys, how)``, with each side's hot keys cut into slices.
 
     Every slice meets its own copy of the key's rows from the other side. Without hot keys this is
-    the plain join. The right side can be sliced only in an inner join.
+    the plain join. The right side can be sliced only in an inner join, and a sliced side must give
+    the same rows whenever it is recomputed.
     """
     if how not in (["inner"] if right_hot else ["inner", "left", "left_semi", "left_anti"]):
         raise ValueError(f"copying rows would change the result of this {how} join")
@@ -79,17 +52,9 @@ def _slice_and_copy(
         raise TypeError(f"keys {keys} must have the same types on both sides to hash alike")
     hashes = ", ".join(f"{key}L" for key in hot)
     counts = ", ".join(f"{key}L, {count}" for key, count in hot.items())
-    slices = f"if({_hash(keys)} IN ({hashes}), map({counts})[{_hash(keys)}], 1)"
+    slices = f"if({key_hash(keys)} IN ({hashes}), map({counts})[{key_hash(keys)}], 1)"
     # The input partition parts even identical rows and, unlike a random number or a row's
     # position, is the same when a lost task is run again.
     own = f"pmod(xxhash64(spark_partition_id(), *), {slices})"
     every = f"explode(sequence(0L, {slices} - 1))"
     return sliced.select("*", *named(**{salt: own})), copied.select("*", *named(**{salt: every}))
-
-
-def _hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(map(quoted, keys))})"
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -1,8 +1,7 @@
 """Cumulative counts per entity and date, and their changes from one report to the next.
 
-Rows are first merged to one per entity and date by an ordinary aggregation, which combines on
-the map side. The window that follows therefore holds at most one row per calendar day for an
-entity, however many input rows that entity has.
+Rows are first merged to one per entity and date, so the window that follows holds at most one row
+per calendar day for an entity, however many input rows that entity has.
 """
 
 from __future__ import annotations
@@ -12,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from epitally.operators.skew import cluster_unless_hot
+
 
 def merge_reports(
     rows: DataFrame, entity: Sequence[str], counts: Sequence[str], date: str = "date"
@@ -37,6 +38,7 @@ def increments(
     rows: DataFrame, entity: Sequence[str], counts: Sequence[str], date: str = "date"
 ) -> DataFrame:
     """Merge raw rows into reports and add their increments."""
+    rows = cluster_unless_hot(rows.dropna(subset=[*entity, date]), entity)
     return with_increments(merge_reports(rows, entity, counts, date), entity, counts, date)
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from epitally.functions.arithmetic import finite_or_null, guarded_ratio, ratio
 from epitally.functions.expressions import named
-from epitally.operators.joins import hot_keys, lookup, salted_join
+from epitally.operators.joins import lookup, salted_join
+from epitally.operators.skew import hot_keys
 from epitally.sources.tables import COUNTS, MASK_ANSWERS, prefix_counts
 
 STATE_DAY = ["state", "date"]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from epitally.functions.expressions import named
 from epitally.operators.joins import lookup
 from epitally.operators.series import merge_reports, with_increments
+from epitally.operators.skew import cluster_unless_hot
 from epitally.sources.tables import COUNTS, prefix_counts
 from epitally.study.pairing import COUNTY_CODE, STATE_DAY, per_county_code, per_state_day
 
@@ -46,7 +47,7 @@ def reconcile(states: DataFrame, counties: DataFrame) -> DataFrame:
     """
     state_counts = prefix_counts(merge_reports(states, ["state"], COUNTS), "state")
     county_sums = (
-        counties.dropna(subset=STATE_DAY)
+        cluster_unless_hot(counties.dropna(subset=STATE_DAY), STATE_DAY)
         .groupBy(*STATE_DAY, "county")
         .agg(*named(cases="max(cases)", deaths="max(deaths)"))
         .groupBy(*STATE_DAY)
@@ -67,7 +68,7 @@ def series_checks(reports: DataFrame, entity: Sequence[str]) -> DataFrame:
     """Per entity: its rows and dates, missing counts, dates that disagree, and falling counts."""
     keys = [*entity, "date"]
     days = (
-        reports.dropna(subset=keys)
+        cluster_unless_hot(reports.dropna(subset=keys), entity)
         .groupBy(*keys)
         .agg(
             *named(

@@ -27,7 +27,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert [c.null_count for c in actual.columns] == [c.null_count for c in expected.columns]
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.schema.names if name not in inexact]
-    order = [(name, "ascending") for name in exact + inexact]
+    sortable = (name for name in exact + inexact if not pa.types.is_list(actual[name].type))
+    order = [(name, "ascending") for name in sortable]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     assert actual.select(exact).to_pydict() == expected.select(exact).to_pydict()
     pd.testing.assert_frame_equal(

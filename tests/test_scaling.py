@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from epitally.ml.dataset import TrainingSet
 from epitally.ml.neural_net import NeuralNet
-from epitally.operators import joins
+from epitally.operators import joins, skew
 from epitally.plans import (
     area_models,
     extracts,
@@ -92,8 +92,8 @@ def sources_with_hot_key(spark, county_copies, state_copies, mask_copies):
 @pytest.fixture
 def small_slices(monkeypatch):
     """Make a key with a few hundred rows count as hot."""
-    monkeypatch.setattr(joins, "SLICE_ROWS", 200)
-    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(skew, "SLICE_ROWS", 200)
+    monkeypatch.setattr(skew, "SMALL_TABLE_BYTES", 0)
 
 
 @pytest.mark.parametrize("copies", [(30_000, 1, 1), (1, 30_000, 1)], ids=["counties", "states"])
@@ -110,7 +110,7 @@ def test_salting_changes_no_row_of_a_join(spark, small_slices, how):
     # Keys 0 and 1 and the null key are hot on the left, in identical rows; 0 and 5 on the right.
     left = spark.range(1600, numPartitions=4).selectExpr("array(0, 1, NULL, id)[id % 4] AS key")
     right = spark.range(900).selectExpr("array(0, 5, id)[id % 3] AS key", "id % 2 AS value")
-    left_hot, right_hot = joins.hot_keys(left, ["key"]), joins.hot_keys(right, ["key"])
+    left_hot, right_hot = skew.hot_keys(left, ["key"]), skew.hot_keys(right, ["key"])
     assert (len(left_hot), len(right_hot)) == (3, 2)
     right_hot = right_hot if how == "inner" else {}
     salted = joins.salted_join(left, right, ["key"], left_hot, right_hot, how)
@@ -153,6 +153,19 @@ def test_stored_results_are_right_with_hot_keys(spark, small_slices, skewed_dir,
     assert_same_rows(job(spark, skewed_dir), run_sql(EXPECTED[job], skewed_dir))
 
 
+@pytest.mark.parametrize(("tables", "shuffles"), [("awkward_dir", 1), ("skewed_dir", 2)])
+@pytest.mark.parametrize(
+    "job", [trends.county_daily_increments, quality.county_series_checks], ids=["changes", "checks"]
+)
+def test_series_take_one_shuffle_unless_a_county_is_hot(
+    spark, request, small_slices, job, tables, shuffles
+):
+    data_dir = request.getfixturevalue(tables)
+    result = job(spark, data_dir)
+    assert final_plan(result).count("Exchange hashpartitioning") == shuffles
+    assert_same_rows(result, run_sql(EXPECTED[job], data_dir))
+
+
 def test_features_never_build_the_pairs_of_a_key_repeated_in_all_tables(spark):
     copies = 100_000
     moments = county_moments(*sources_with_hot_key(spark, copies, copies, copies))
