@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epitally.sources.storage import exists
+
 COUNTS = ("cases", "deaths")
 MASK_ANSWERS = ("never", "rarely", "sometimes", "frequently", "always")
 AREA_FEATURES = tuple(f"feature_{number:02}" for number in range(1, 17))
@@ -57,6 +59,8 @@ def stream_table(
     A backlog is worked off in micro-batches of about ``batch_bytes``, so a stop loses at most
     that much work.
     """
+    if not exists(spark, data_dir):
+        raise FileNotFoundError(data_dir)
     names = ",".join(stored_names(table))
     return (
         spark.readStream.schema(SCHEMAS[table])

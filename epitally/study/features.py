@@ -78,18 +78,8 @@ _CASES = _StateTotal("cases", zero_gives_zero=False)
 _DEATHS = _StateTotal("deaths", zero_gives_zero=True)
 
 
-def mask_moments(masks: DataFrame) -> DataFrame:
-    """Per county code: its number of ``mask_rows`` and the moments of each finite answer."""
-    answers = (
-        column
-        for answer in MASK_ANSWERS
-        for column in Moments.of(finite_or_null(answer)).to_columns(answer)
-    )
-    return per_county_code(masks, *answers)
-
-
 def county_moments(counties: DataFrame, masks: DataFrame, states: DataFrame) -> DataFrame:
-    """Per state: the number of joined rows (``pairs``) and the moments of the seven measures.
+    """Per county: its state, its number of joined rows (``pairs``) and seven measures' moments.
 
     A county's answers count once per joined row, so counties weigh by how often they report.
     """
@@ -110,13 +100,11 @@ def county_moments(counties: DataFrame, masks: DataFrame, states: DataFrame) ->
     for measure in COUNTY_MEASURES:
         times = "reports" if measure in MASK_ANSWERS else "mask_rows"
         weighted += Moments.from_columns(measure).repeated(times).to_columns(measure)
-    return pool_county_moments(
-        per_county.join(mask_moments(masks), "fips").select("state", *weighted)
-    )
+    return per_county.join(_mask_moments(masks), "fips").select("state", *weighted)
 
 
-def pool_county_moments(moments: DataFrame) -> DataFrame:
-    """Combine ``county_moments`` of separate sets of county rows into one row per state."""
+def pool_by_state(moments: DataFrame) -> DataFrame:
+    """One row per state from any mix of ``county_moments`` and earlier results of this function."""
     return moments.groupBy("state").agg(*named(pairs="sum(pairs)"), *_pooled(*COUNTY_MEASURES))
 
 
@@ -131,7 +119,7 @@ def feature_columns(measures: Mapping[str, tuple[str, str]]) -> list[Column]:
 
 def county_features(counties: DataFrame, masks: DataFrame, states: DataFrame) -> DataFrame:
     """14 features per state, from its counties' case shares, death shares and mask answers."""
-    moments = county_moments(counties, masks, states)
+    moments = pool_by_state(county_moments(counties, masks, states))
     return moments.select("state", *feature_columns(COUNTY_MEASURES))
 
 
@@ -164,6 +152,16 @@ def feature_table(
     )
 
 
+def _mask_moments(masks: DataFrame) -> DataFrame:
+    """Per county code: its number of ``mask_rows`` and the moments of each finite answer."""
+    answers = (
+        column
+        for answer in MASK_ANSWERS
+        for column in Moments.of(finite_or_null(answer)).to_columns(answer)
+    )
+    return per_county_code(masks, *answers)
+
+
 def _pooled(*measures: str) -> list[Column]:
     return [
         column

@@ -12,12 +12,7 @@ from epitally.functions.moments import Moments
 from epitally.operators.upsert import upsert
 from epitally.sources.stored_tables import VersionedTable
 from epitally.sources.tables import COUNTY_SCHEMA
-from epitally.study.features import (
-    COUNTY_MEASURES,
-    county_moments,
-    feature_columns,
-    pool_county_moments,
-)
+from epitally.study.features import COUNTY_MEASURES, county_moments, feature_columns, pool_by_state
 from epitally.study.pairing import states_during
 
 
@@ -77,7 +72,7 @@ class CountyFeatureStore:
         if delivery in self.moments.tags():
             return
         added = county_moments(counties, masks, states_during(counties, states))
-        self.moments.write(pool_county_moments(self.moments.read().unionByName(added)), delivery)
+        self.moments.write(pool_by_state(self.moments.read().unionByName(added)), delivery)
 
     def features(self, through: str | None = None) -> DataFrame:
         """``state``, ``pairs`` and the features: now, or just after the named delivery."""
