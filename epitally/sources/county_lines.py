@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epitally.functions.expressions import named
 from epitally.functions.text import is_date, matches
+from epitally.sources.csv_records import QUOTED_FIELD
 from epitally.sources.stored_tables import AppendedTable
 from epitally.sources.tables import COUNTY_SCHEMA
 
@@ -13,9 +14,8 @@ PROBLEMS = ("bad_shape", "bad_date", "bad_number")
 
 _FIELD_TYPES = dict(field.split() for field in COUNTY_SCHEMA.split(", "))
 
-# Wholly quoted with inner quotes doubled, or free of commas and quotes. The possessive
-# quantifiers keep matching linear and off the stack however long a line is.
-_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+# Wholly quoted, or free of commas and quotes.
+_FIELD = f'(?:{QUOTED_FIELD}|[^,"]*+)'
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -11,10 +11,12 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epitally.functions.expressions import named, quoted
 from epitally.functions.text import is_date, is_float, is_integer
+from epitally.sources.csv_records import has_quoted_line_break, read_records
 
 KIND_TYPES = {"date": "date", "integer": "bigint", "float": "double", "text": "string"}
 
@@ -32,6 +34,9 @@ _DIALECT = {
 # A file up to this size is read by a single task in any case.
 SMALL_FILE_BYTES = 128 * 2**20
 
+# Joining lines into records costs shuffles, which pay off only for a file several times as large.
+_REJOIN_FACTOR = 4
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write ``rows`` to a new folder of headered CSV files that ``read_csv`` restores."""
@@ -57,14 +62,17 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], by_name: bool = Fa
 def read_csv_as_text(
     spark: SparkSession, path: str, small_file_bytes: int = SMALL_FILE_BYTES
 ) -> DataFrame:
-    """Read every field as text, in parallel within a file wherever that is safe.
+    """Read every field as text, sharing each large file among many tasks.
 
-    A line break inside a quoted field keeps Spark from splitting a file among tasks. Large files
-    are therefore first checked for such breaks, and are split when there are none.
+    Only an irregular file, say with a stray quote, has to be read from start to end by one task.
     """
-    has_large_file = not list_files(spark, [path]).where(f"length > {small_file_bytes}").isEmpty()
-    splittable = has_large_file and not _has_quoted_line_break(spark, path)
-    rows = spark.read.options(**_DIALECT, multiLine=not splittable).csv(path)
+    rows = spark.read.options(**_DIALECT, multiLine=True).csv(path)
+    (largest,) = list_files(spark, [path]).selectExpr("coalesce(max(length), 0)").first()
+    if largest > small_file_bytes and not has_quoted_line_break(spark, path):
+        rows = spark.read.options(**_DIALECT).csv(path, rows.schema)
+    elif largest > _REJOIN_FACTOR * small_file_bytes and (records := read_records(spark, path)):
+        fields = F.from_csv("text", rows.schema.toDDL(), _DIALECT)
+        rows = records.select(fields.alias("fields")).select("fields.*")
     return rows.select(*named(**{name: f"nullif({quoted(name)}, '')" for name in rows.columns}))
 
 
@@ -112,8 +120,3 @@ def _unrefuted(text: DataFrame, claims: list[tuple[str, str]]) -> dict[tuple[str
         verdicts.append(f"if({all_fit}, count({value}), NULL)")
     counts = text.selectExpr(*verdicts).first()
     return {claim: count for claim, count in zip(claims, counts) if count is not None}
-
-
-def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
-    odd_quotes = """(length(value) - length(replace(value, '"'))) % 2 = 1"""
-    return not spark.read.text(path).where(odd_quotes).isEmpty()

@@ -1,6 +1,8 @@
 """CSV files and raw delivery lines. All text here is made up, and some is corrupted on purpose."""
 
+import csv
 import math
+import random
 from datetime import date
 
 import pytest
@@ -70,14 +72,42 @@ def test_files_are_appended_by_position_and_typed_together(spark, tmp_path):
     assert tuples(loaded) == [(1, None), (1, None), (2, 2.5)]
 
 
-@pytest.mark.parametrize(("note", "is_split"), [('"a, ""b"""', True), ('"a\nb"', False)])
-def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, note, is_split):
-    (tmp_path / "big.csv").write_text("id,note\n" + "".join(f"{n},{note}\n" for n in range(2000)))
+def test_a_large_file_is_split_among_tasks(spark, tmp_path):
+    lines = "".join(f'{number},"a, ""b"""\n' for number in range(2000))
+    (tmp_path / "big.csv").write_text("id,note\n" + lines)
     with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         loaded = read_csv_as_text(spark, str(tmp_path / "big.csv"), small_file_bytes=4096)
-        tasks = loaded.selectExpr("spark_partition_id()").distinct().count()
-        assert (tasks > 1) == is_split
-        assert tuples(loaded.groupBy("note").count()) == [(note[1:-1].replace('""', '"'), 2000)]
+        assert loaded.selectExpr("spark_partition_id()").distinct().count() > 1
+        assert tuples(loaded.groupBy("note").count()) == [('a, "b"', 2000)]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_records_that_span_lines_and_blocks_are_put_together(spark, tmp_path, line_end):
+    draw = random.Random(0)
+    pieces = ["a", " ", ",", '"', "\n", "\r\n", "\n\n", "é"]
+    records = [
+        tuple("".join(draw.choices(pieces, k=draw.randrange(6))) or None for _ in range(3))
+        for _ in range(400)
+    ]
+    records.insert(150, ("longer than a block", "a,b\n" * 700, None))
+    for number, part in enumerate([records[:300], records[300:]]):
+        with open(tmp_path / f"{number}.csv", "w", newline="", encoding="utf-8") as file:
+            csv.writer(file, lineterminator=line_end).writerows([["a.b", "c d", "e"], *part, []])
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "900"}):
+        loaded = read_csv_as_text(spark, str(tmp_path), small_file_bytes=900)
+        assert "FileScan csv" not in support.final_plan(loaded)
+    assert_same_rows(loaded, small_table(spark, records, "`a.b` STRING, `c d` STRING, e STRING"))
+
+
+@pytest.mark.parametrize(
+    "text",
+    ['a,b\n1,5" tall\n2,x\n', 'a,b\n1,"never closed\n2,x\n', 'a,b,c\r1,"x\ry",2\r3,4,5\r'],
+    ids=["stray quote", "unclosed quote", "carriage returns only"],
+)
+def test_an_irregular_file_is_read_alike_whether_large_or_small(spark, tmp_path, text):
+    (tmp_path / "odd.csv").write_text(text, newline="")
+    large, small = (read_csv_as_text(spark, str(tmp_path), limit) for limit in (1, 10**6))
+    assert_same_rows(large, small)
 
 
 def test_conforming_ignores_case_and_extra_columns_but_not_missing_ones(spark):
