@@ -9,9 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from epitally.functions.expressions import named
-from epitally.operators.skew import HotKeys, hot_keys, key_hash
+from epitally.operators.skew import HotKeys, hot_keys
+from epitally.session import small_table
 
 
 def salted_join(
@@ -48,13 +50,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 def _slice_and_copy(
     sliced: DataFrame, copied: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    if any(sliced.schema[key].dataType != copied.schema[key].dataType for key in keys):
-        raise TypeError(f"keys {keys} must have the same types on both sides to hash alike")
-    hashes = ", ".join(f"{key}L" for key in hot)
-    counts = ", ".join(f"{key}L, {count}" for key, count in hot.items())
-    slices = f"if({key_hash(keys)} IN ({hashes}), map({counts})[{key_hash(keys)}], 1)"
+    """Number each row of ``sliced`` with one slice of its key, and repeat ``copied`` for all."""
+    # ``hot_keys`` names a limited number of keys, whatever the size of the table.
+    slices = F.broadcast(small_table(sliced.sparkSession, hot.items(), "hot_key LONG, slices LONG"))
+    # Equal keys hash alike only if they have the same type.
+    same_key = F.xxhash64(*(F.col(key).try_cast(sliced.schema[key].dataType) for key in keys))
+
+    def salted(rows: DataFrame, number: str) -> DataFrame:
+        with_slices = rows.join(slices, same_key == F.col("hot_key"), "left")
+        return with_slices.select("*", *named(**{salt: number})).drop("hot_key", "slices")
+
     # The input partition parts even identical rows and, unlike a random number or a row's
     # position, is the same when a lost task is run again.
-    own = f"pmod(xxhash64(spark_partition_id(), *), {slices})"
-    every = f"explode(sequence(0L, {slices} - 1))"
-    return sliced.select("*", *named(**{salt: own})), copied.select("*", *named(**{salt: every}))
+    one = "pmod(xxhash64(spark_partition_id(), *), coalesce(slices, 1))"
+    every = "explode(sequence(0L, coalesce(slices, 1) - 1))"
+    return salted(sliced, one), salted(copied, every)

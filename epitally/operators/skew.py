@@ -11,9 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.functions.expressions import named, quoted
-
-# For each hot key's hash, the number of slices into which its rows are to be cut.
+# For each hot key's ``xxhash64``, the number of slices into which its rows are to be cut.
 HotKeys = Mapping[int, int]
 
 # A key is hot when it has more rows than this.
@@ -22,22 +20,18 @@ SLICE_ROWS = 200_000
 # Below this size on disk a table is not worth sampling: no key in it can hold up a job.
 SMALL_TABLE_BYTES = 8 * 2**20
 
-_MAX_HOT_KEYS = 128
+# Keys beyond this many each hold under 0.01% of the rows, and are left to adaptive execution.
+_MAX_HOT_KEYS = 10_000
 _MAX_SLICES = 4096
 _SAMPLED_PER_SLICE = 100
 
 
-def key_hash(keys: Sequence[str]) -> str:
-    """SQL for the hash by which ``hot_keys`` names a key."""
-    return f"xxhash64({', '.join(map(quoted, keys))})"
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The most frequent of the keys that have more rows than fit into one slice."""
     if not _worth_sampling(rows):
         return {}
-    sample = rows.select(*named(key=key_hash(keys))).sample(_SAMPLED_PER_SLICE / SLICE_ROWS, seed=0)
-    frequent = sample.groupBy("key").count().where(f"count > {_SAMPLED_PER_SLICE}")
+    sample = rows.select(*keys).sample(_SAMPLED_PER_SLICE / SLICE_ROWS, seed=0)
+    frequent = sample.groupBy(F.xxhash64(*keys)).count().where(f"count > {_SAMPLED_PER_SLICE}")
     return {
         key: min(math.ceil(count / _SAMPLED_PER_SLICE), _MAX_SLICES)
         for key, count in frequent.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()

@@ -52,8 +52,12 @@ def stream_death_metric(
 
 
 def stream_latest_county_counts(
-    spark: SparkSession, data_dir: str, store: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    every: str | None = None,
+    buckets: int = 16,
 ) -> DataFrame:
     """Follow the update feed and keep each county's newest counts in a stored table."""
-    job = LatestCountStream(spark, store or scratch_folder(spark, "latest-count-stream"))
+    job = LatestCountStream(spark, store or scratch_folder(spark, "latest-count-stream"), buckets)
     return job.run(stream_table(spark, data_dir, "county_updates"), every)

@@ -7,6 +7,7 @@ number or a delivery. Repeating a tag is a no-op, and a step that was cut short
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,13 +41,15 @@ class AppendedTable:
 class VersionedTable:
     """A table whose rows are replaced by writing a new version beside the old one.
 
-    With ``partition``, a SQL expression over the row with a limited number of values (a month, a
+    With ``partition``, an integer SQL expression with a limited number of values (a month, a
     hash bucket), a version holds only the partitions that changed and the table is the newest
-    copy of each. The expression must never be null and must stay the same for the table's life.
+    copy of each. The expression must never be null. Folders are named after a checksum of it, so
+    opening the table with another expression is an error rather than a wrong result.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: str | None = None):
         self.spark, self.path, self.schema, self.partition = spark, path, schema, partition
+        self._part = f"part_{zlib.crc32(partition.encode()):08x}" if partition else None
         self._written: dict[str, WrittenFolder] = {}
 
     def tags(self) -> list[str]:
@@ -77,9 +80,9 @@ class VersionedTable:
         number = int(versions[-1].split("-")[0]) + 1 if versions else 1
         version = f"{number:010}-{_checked(tag)}"
         if self.partition:
-            rows = rows.select("*", *named(part=self.partition))
-            rows = rows.hint("rebalance", "part") if rebalance else rows
-        folder = write_once(rows, f"{self.path}/{version}", "part" if self.partition else None)
+            rows = rows.select("*", *named(**{self._part: self.partition}))
+            rows = rows.hint("rebalance", self._part) if rebalance else rows
+        folder = write_once(rows, f"{self.path}/{version}", self._part)
         if folder is None:
             raise OSError(f"another job wrote version {version} of {self.path}")
         self._written[version] = folder
@@ -91,8 +94,8 @@ class VersionedTable:
         with cached(changes):
             copies = self._newest_copies(self._versions())
             if self.partition and copies:
-                folders = changes.select(*named(folder=f"'part=' || {self.partition}")).distinct()
-                touched = {row.folder for row in folders.collect()}
+                values = changes.selectExpr(f"string({self.partition})").distinct()
+                touched = {f"{self._part}={value}" for (value,) in values.collect()}
                 copies = {folder: copies[folder] for folder in copies.keys() & touched}
             self.write(combine(self._load(copies), changes), tag)
 
@@ -119,11 +122,14 @@ class VersionedTable:
         """For each partition folder, the last of ``versions`` that holds it."""
         if not self.partition:
             return {"": versions[-1]} if versions else {}
-        return {
+        copies = {
             folder: version
             for version in versions
             for folder in list_folder(self.spark, f"{self.path}/{version}")
         }
+        if not all(folder.startswith(f"{self._part}=") for folder in copies):
+            raise ValueError(f"{self.path} is not partitioned by {self.partition}")
+        return copies
 
 
 def _tag_of(version: str) -> str:

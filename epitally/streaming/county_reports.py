@@ -38,7 +38,7 @@ class CountyFeatureStream(StreamJob):
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         self.store.add(tag, batch, self.masks, self.states)
-        self.store.moments.remove_superseded()
+        self.store.table.remove_superseded()
 
     def result(self) -> DataFrame:
         return self.store.features().drop("pairs")

@@ -4,58 +4,79 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epitally.functions.arithmetic import ratio
 from epitally.functions.expressions import named
 from epitally.operators.series import merge_reports, with_increments
-from epitally.sources.stored_tables import VersionedTable, hash_buckets
+from epitally.sources.stored_tables import VersionedTable
 from epitally.streaming.job import StreamJob
 from epitally.study.trends import STATE
 
+_COVERAGE = "state STRING, date_count BIGINT, last_date DATE, changes BIGINT"
+
 
 class DeathMetricStream(StreamJob):
     """Keeps each state's mean change in deaths current.
 
-    A late report lands between two others and alters both their changes, so the job stores one
-    merged row per state and date. Both that table and the metric are bucketed by state, and a
-    micro-batch recomputes only the buckets it touches. ``buckets`` is fixed for a folder's life.
+    A late report lands between two others and alters both their changes, so one merged row per
+    state and date has to be kept. Those ``reports`` are stored by calendar quarter, beside one
+    summary per state and quarter. A micro-batch redoes only the quarters that it touches, and the
+    ``metric`` is put together from the summaries without reading older reports again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        by_state = hash_buckets(STATE, buckets)
-        self.reports = VersionedTable(
-            spark, f"{folder}/reports", "state STRING, date DATE, deaths BIGINT", by_state
-        )
-        self.metric = VersionedTable(
-            spark,
-            f"{folder}/metric",
-            "state STRING, date_count BIGINT, last_date DATE, changes BIGINT, deaths DOUBLE",
-            by_state,
-        )
+        reports = "state STRING, date DATE, deaths BIGINT"
+        quarters = f"{_COVERAGE}, change BIGINT, first_deaths BIGINT, last_deaths BIGINT"
+        self.reports = VersionedTable(spark, f"{folder}/reports", reports, _quarter("date"))
+        self.quarters = VersionedTable(spark, f"{folder}/quarters", quarters, _quarter("last_date"))
+        self.metric = VersionedTable(spark, f"{folder}/metric", f"{_COVERAGE}, deaths DOUBLE")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.select("state", "date", "deaths").dropna(subset=["state", "date"])
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         self.reports.merge(batch, _merged, tag)
-        metric = (
-            with_increments(self.reports.read_changed(tag), STATE, ["deaths"])
-            .groupBy("state")
-            .agg(
-                *named(
-                    date_count="count(*)",
-                    last_date="max(date)",
-                    changes="count(new_deaths)",
-                    deaths="avg(new_deaths)",
-                )
-            )
-        )
-        self.metric.write(metric, tag)
-        self.reports.remove_superseded()
-        self.metric.remove_superseded()
+        self.quarters.write(_summarise_quarters(self.reports.read_changed(tag)), tag)
+        self.metric.write(_chain_quarters(self.quarters.read()), tag)
+        for table in (self.reports, self.quarters, self.metric):
+            table.remove_superseded()
 
     def result(self) -> DataFrame:
         return self.metric.read()
 
 
+def _quarter(date: str) -> str:
+    return f"(year({date}) * 10 + quarter({date}))"
+
+
 def _merged(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return merge_reports(stored.unionByName(arrived), STATE, ["deaths"])
+
+
+def _summarise_quarters(reports: DataFrame) -> DataFrame:
+    """Per state and quarter: the changes within it, and the counts at both its ends."""
+    state_quarter = ["state", "quarter"]
+    reports = reports.select("*", *named(quarter=_quarter("date")))
+    summary = named(
+        date_count="count(*)",
+        last_date="max(date)",
+        changes="count(new_deaths)",
+        change="coalesce(sum(new_deaths), 0)",
+        first_deaths="min_by(deaths, date)",
+        last_deaths="max_by(deaths, date)",
+    )
+    changes = with_increments(reports, state_quarter, ["deaths"])
+    return changes.groupBy(*state_quarter).agg(*summary).drop("quarter")
+
+
+def _chain_quarters(quarters: DataFrame) -> DataFrame:
+    """Add up each state's quarters, and the changes from the end of one to the next one's start."""
+    across = "first_deaths - lag(last_deaths) OVER (PARTITION BY state ORDER BY last_date)"
+    totals = named(
+        date_count="sum(date_count)",
+        last_date="max(last_date)",
+        changes="sum(changes) + count(across)",
+        change="sum(change + coalesce(across, 0))",
+    )
+    per_state = quarters.select("*", *named(across=across)).groupBy("state").agg(*totals)
+    return per_state.select("*", *named(deaths=ratio("change", "changes"))).drop("change")

@@ -1,9 +1,9 @@
 """Features per state: the mean and spread of county shares, college shares and mask answers.
 
 They are defined over the joined rows of ``epitally.study.pairing``, where repeated keys multiply.
-Those rows are never built here. Each side of a join is first reduced to moments per key, so the
-work stays linear in the input even when one key is repeated on both sides, and the mask answers
-are joined once per county instead of once per report.
+Those rows are never built here. States and masks are first reduced to moments per key, so the work
+stays linear in the input even when one key is repeated in every table, and the mask answers are
+joined once per county instead of once per report.
 """
 
 from __future__ import annotations
@@ -35,9 +35,8 @@ COUNTY_MEASURES = {
 }
 COLLEGE_MEASURES = {"case_share": ("avg_cases_college", "stddev_cases_college")}
 
-STATE_FEATURES = tuple(
-    name for names in (*COLLEGE_MEASURES.values(), *COUNTY_MEASURES.values()) for name in names
-)
+COUNTY_FEATURES = tuple(name for names in COUNTY_MEASURES.values() for name in names)
+STATE_FEATURES = (*COLLEGE_MEASURES["case_share"], *COUNTY_FEATURES)
 
 
 class _StateTotal(NamedTuple):

@@ -12,7 +12,13 @@ from epitally.functions.moments import Moments
 from epitally.operators.upsert import upsert
 from epitally.sources.stored_tables import VersionedTable
 from epitally.sources.tables import COUNTY_SCHEMA
-from epitally.study.features import COUNTY_MEASURES, county_moments, feature_columns, pool_by_state
+from epitally.study.features import (
+    COUNTY_FEATURES,
+    COUNTY_MEASURES,
+    county_moments,
+    feature_columns,
+    pool_by_state,
+)
 from epitally.study.pairing import states_during
 
 
@@ -58,23 +64,25 @@ class CountySeries:
 class CountyFeatureStore:
     """The 14 county features per state, extended one delivery of county rows at a time.
 
-    Only moments per state are stored. Adding a delivery reads that delivery and those moments,
-    never the earlier county rows.
+    Beside its features, each state's row stores the moments behind them. Adding a delivery reads
+    that delivery and those moments, never the earlier county rows.
     """
 
-    _SCHEMA = "state STRING, pairs BIGINT, " + ", ".join(map(Moments.schema, COUNTY_MEASURES))
+    _MOMENTS = ", ".join(map(Moments.schema, COUNTY_MEASURES))
+    _FEATURES = ", ".join(f"{name} DOUBLE" for name in COUNTY_FEATURES)
+    _SCHEMA = f"state STRING, pairs BIGINT, {_MOMENTS}, {_FEATURES}"
 
     def __init__(self, spark: SparkSession, path: str):
-        self.moments = VersionedTable(spark, path, self._SCHEMA)
+        self.table = VersionedTable(spark, path, self._SCHEMA)
 
     def add(self, delivery: str, counties: DataFrame, masks: DataFrame, states: DataFrame) -> None:
         """Count a delivery's county rows in, unless one of that name has been added before."""
-        if delivery in self.moments.tags():
+        if delivery in self.table.tags():
             return
         added = county_moments(counties, masks, states_during(counties, states))
-        self.moments.write(pool_by_state(self.moments.read().unionByName(added)), delivery)
+        moments = pool_by_state(self.table.read().drop(*COUNTY_FEATURES).unionByName(added))
+        self.table.write(moments.select("*", *feature_columns(COUNTY_MEASURES)), delivery)
 
     def features(self, through: str | None = None) -> DataFrame:
         """``state``, ``pairs`` and the features: now, or just after the named delivery."""
-        moments = self.moments.read(as_of=through)
-        return moments.select("state", "pairs", *feature_columns(COUNTY_MEASURES))
+        return self.table.read(as_of=through).select("state", "pairs", *COUNTY_FEATURES)

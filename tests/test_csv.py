@@ -72,6 +72,13 @@ def test_files_are_appended_by_position_and_typed_together(spark, tmp_path):
     assert tuples(loaded) == [(1, None), (1, None), (2, 2.5)]
 
 
+def test_files_can_be_appended_by_column_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,x\n1,a\n")
+    (tmp_path / "b.csv").write_text("x,id\nb,2\n")
+    loaded = read_csv(spark, [f"{tmp_path}/a.csv", f"{tmp_path}/b.csv"], by_name=True)
+    assert tuples(loaded) == [(1, "a"), (2, "b")]
+
+
 def test_a_large_file_is_split_among_tasks(spark, tmp_path):
     lines = "".join(f'{number},"a, ""b"""\n' for number in range(2000))
     (tmp_path / "big.csv").write_text("id,note\n" + lines)

@@ -109,7 +109,7 @@ def test_a_hot_join_key_is_spread_over_the_tasks(spark, small_slices, copies):
 def test_salting_changes_no_row_of_a_join(spark, small_slices, how):
     # Keys 0 and 1 and the null key are hot on the left, in identical rows; 0 and 5 on the right.
     left = spark.range(1600, numPartitions=4).selectExpr("array(0, 1, NULL, id)[id % 4] AS key")
-    right = spark.range(900).selectExpr("array(0, 5, id)[id % 3] AS key", "id % 2 AS value")
+    right = spark.range(900).selectExpr("int(array(0, 5, id)[id % 3]) AS key", "id % 2 AS value")
     left_hot, right_hot = skew.hot_keys(left, ["key"]), skew.hot_keys(right, ["key"])
     assert (len(left_hot), len(right_hot)) == (3, 2)
     right_hot = right_hot if how == "inner" else {}

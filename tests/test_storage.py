@@ -73,6 +73,8 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert ids(table.read_changed("second")) == [10, 11, 12, 15]
     assert ids(table.read()) == [0, 5, 10, 11, 12, 15, 20, 25]
     assert ids(table.read(as_of="first")) == [0, 5, 10, 15, 20, 25]
+    with pytest.raises(ValueError, match="not partitioned by"):
+        VersionedTable(spark, str(tmp_path), "id BIGINT", partition="id div 5").read()
 
 
 def test_cleaning_up_spares_earlier_runs_and_anything_still_read(spark, tmp_path):

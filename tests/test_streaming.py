@@ -1,20 +1,26 @@
 """Streams give the batch answer although rows arrive shuffled and the job is stopped mid-batch."""
 
-import itertools
 import random
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from epitally.plans import extracts_sql, features_sql, ingest_sql, streams, streams_sql
+from epitally.plans import extracts_sql, features_sql, ingest_sql, streams
+from epitally.plans.streams_sql import (
+    DEATH_METRIC_WITH_COVERAGE,
+    FILE_TALLIES,
+    LATEST_COUNTY_COUNTS,
+)
+from epitally.session import small_table
 from epitally.sources import stored_tables
 from epitally.sources.county_lines import CountyDeliveries
 from epitally.sources.tables import stored_names, stream_table
 from epitally.streaming.death_metric import DeathMetricStream
 from tests import made_up_tables
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, tuples
 
 
 class Feed:
@@ -38,38 +44,37 @@ class Feed:
         return str(self.folder)
 
 
-def stop_after(writes: int, monkeypatch):
-    """Make the job fail right after it has stored that many folders."""
-    write_once, count = stored_tables.write_once, itertools.count(1)
+def stop_at_next_write(monkeypatch, after_it: bool):
+    """Make the job fail just before, or just after, it stores the next new folder."""
+    write_once = stored_tables.write_once
 
-    def write_then_stop(*arguments):
-        folder = write_once(*arguments) if writes else None
-        if next(count) >= writes:
-            raise RuntimeError("stopped for the test")
-        return folder
+    def write_and_stop(*arguments):
+        if after_it and write_once(*arguments) is None:
+            return None
+        raise RuntimeError("stopped for the test")
 
-    monkeypatch.setattr(stored_tables, "write_once", write_then_stop)
+    monkeypatch.setattr(stored_tables, "write_once", write_and_stop)
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "sql"),
+    ("job", "table", "outputs", "sql"),
     [
-        (streams.stream_county_csv_ingest, "county_csv_lines", streams_sql.FILE_TALLIES),
-        (streams.stream_county_features, "counties", features_sql.COUNTY_FEATURES),
-        (streams.stream_death_metric, "states", streams_sql.DEATH_METRIC_WITH_COVERAGE),
-        (streams.stream_latest_county_counts, "county_updates", streams_sql.LATEST_COUNTY_COUNTS),
+        (streams.stream_county_csv_ingest, "county_csv_lines", 3, FILE_TALLIES),
+        (streams.stream_county_features, "counties", 1, features_sql.COUNTY_FEATURES),
+        (streams.stream_death_metric, "states", 3, DEATH_METRIC_WITH_COVERAGE),
+        (streams.stream_latest_county_counts, "county_updates", 1, LATEST_COUNTY_COUNTS),
     ],
     ids=["deliveries", "features", "death metric", "latest counts"],
 )
-def test_stops_before_and_after_a_write_lose_and_double_nothing(
-    spark, awkward_dir, tmp_path, job, table, sql
+def test_stops_before_and_after_each_write_lose_and_double_nothing(
+    spark, awkward_dir, tmp_path, job, table, outputs, sql
 ):
     feed, store = Feed(tmp_path / "data", table, 3), str(tmp_path / "store")
     job(spark, feed.deliver(0), store)
     data_dir = feed.deliver(1)
-    for writes in (0, 1):
+    for after_it in [False, *[True] * outputs]:
         with pytest.MonkeyPatch.context() as patch:
-            stop_after(writes, patch)
+            stop_at_next_write(patch, after_it)
             with pytest.raises(StreamingQueryException, match="stopped for the test"):
                 job(spark, data_dir, store)
     assert_same_rows(job(spark, feed.deliver(2), store), run_sql(sql, awkward_dir))
@@ -92,7 +97,7 @@ def test_shares_are_not_doubled_when_a_stored_batch_is_replayed(spark, awkward_d
 
 def test_a_running_stream_takes_a_backlog_in_batches_and_tidies_up(spark, awkward_dir, tmp_path):
     feed = Feed(tmp_path / "data", "states", 4)
-    job = DeathMetricStream(spark, str(tmp_path / "store"), buckets=2)
+    job = DeathMetricStream(spark, str(tmp_path / "store"))
     for number in range(4):
         feed.deliver(number)
     query = job.start(stream_table(spark, str(feed.folder), "states", batch_bytes=1), "0 seconds")
@@ -101,4 +106,22 @@ def test_a_running_stream_takes_a_backlog_in_batches_and_tidies_up(spark, awkwar
     finally:
         query.stop()
     assert job.reports.tags() == job.metric.tags() == ["2", "3"]
-    assert_same_rows(job.result(), run_sql(streams_sql.DEATH_METRIC_WITH_COVERAGE, awkward_dir))
+    assert_same_rows(job.result(), run_sql(DEATH_METRIC_WITH_COVERAGE, awkward_dir))
+
+
+def test_a_late_report_rewrites_only_its_quarter(spark, tmp_path):
+    def reports(*months_and_deaths):
+        rows = [("A", date(2021, month, 1), deaths) for month, deaths in months_and_deaths]
+        return small_table(spark, rows, "state STRING, date DATE, deaths BIGINT")
+
+    job = DeathMetricStream(spark, str(tmp_path))
+    job.apply(reports((1, 0), (2, 10), (5, 16), (12, 30)), "on-time")
+    assert tuples(job.result()) == [("A", 4, date(2021, 12, 1), 3, 10)]
+    job.apply(reports((4, None)), "late")
+    assert [row[1].month for row in tuples(job.reports.read_changed("late"))] == [4, 5]
+    assert tuples(job.result()) == [("A", 5, date(2021, 12, 1), 2, 12)]
+
+
+def test_a_missing_data_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        streams.stream_death_metric(spark, str(tmp_path / "missing"))
