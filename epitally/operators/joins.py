@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.expressions import named
-from epitally.operators.skew import HotKeys, hot_keys
+from epitally.operators.skew import HotKeys, fits_broadcast, hot_keys
 from epitally.session import small_table
 
 
@@ -26,12 +26,16 @@ def salted_join(
 ) -> DataFrame:
     """``left.join(right, keys, how)``, with each side's hot keys cut into slices.
 
-    Every slice meets its own copy of the key's rows from the other side. Without hot keys this is
-    the plain join. The right side can be sliced only in an inner join, and a sliced side must give
-    the same rows whenever it is recomputed.
+    Every slice meets its own copy of the key's rows from the other side, unless that side is small
+    enough to broadcast instead. Without hot keys this is the plain join. The right side can be
+    sliced only in an inner join, and a sliced side must give the same rows when it is recomputed.
     """
     if how not in (["inner"] if right_hot else ["inner", "left", "left_semi", "left_anti"]):
         raise ValueError(f"copying rows would change the result of this {how} join")
+    if left_hot and fits_broadcast(right):
+        return left.join(F.broadcast(right), list(keys), how)
+    if right_hot and fits_broadcast(left):
+        return F.broadcast(left).join(right, list(keys), how)
     salts = []
     if left_hot:
         salts.append("left_slice")

@@ -1,4 +1,4 @@
-"""Finding out from a thin sample whether a table has hot keys, to choose how to shuffle it.
+"""Finding out whether a table is small or has hot keys, to choose how to shuffle it.
 
 The answer steers only the plan. Every row is processed either way, with the same result.
 """
@@ -47,7 +47,15 @@ def cluster_unless_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(*keys) if _worth_sampling(rows) and not hot_keys(rows, keys) else rows
 
 
+def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
+    """Whether ``growth`` times the table's estimated size fits the session's broadcast limit."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return not rows.isStreaming and growth * _estimated_bytes(rows) <= limit
+
+
 def _worth_sampling(rows: DataFrame) -> bool:
-    if rows.isStreaming:
-        return False
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() >= SMALL_TABLE_BYTES
+    return not rows.isStreaming and _estimated_bytes(rows) >= SMALL_TABLE_BYTES
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

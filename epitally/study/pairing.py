@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from epitally.functions.arithmetic import finite_or_null, guarded_ratio, ratio
 from epitally.functions.expressions import named
 from epitally.operators.joins import lookup, salted_join
-from epitally.operators.skew import hot_keys
+from epitally.operators.skew import fits_broadcast, hot_keys
 from epitally.sources.tables import COUNTS, MASK_ANSWERS, prefix_counts
 
 STATE_DAY = ["state", "date"]
@@ -35,11 +35,11 @@ def per_county_code(masks: DataFrame, *aggregates: Column) -> DataFrame:
 def per_state_day(states: DataFrame, *aggregates: Column) -> DataFrame:
     """For each state and date, the number of ``state_rows`` and any further aggregates.
 
-    This table grows in step with the reports that are joined to it, so it asks for a merge join.
-    Spark would otherwise broadcast a side whose compressed files merely look small.
+    Unless it is tiny, this table asks for a merge join. It is some ten times larger in memory than
+    the compressed files from which Spark estimates it, and so are the reports joined to it.
     """
     days = states.groupBy(*STATE_DAY).agg(*named(state_rows="count(*)"), *aggregates)
-    return days.hint("merge")
+    return days if fits_broadcast(states, growth=10) else days.hint("merge")
 
 
 def states_during(reports: DataFrame, states: DataFrame) -> DataFrame:

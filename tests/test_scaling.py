@@ -90,15 +90,17 @@ def sources_with_hot_key(spark, county_copies, state_copies, mask_copies):
 
 
 @pytest.fixture
-def small_slices(monkeypatch):
-    """Make a key with a few hundred rows count as hot."""
+def small_slices(spark, monkeypatch):
+    """Make every table count as large, and a key with a few hundred rows as hot."""
     monkeypatch.setattr(skew, "SLICE_ROWS", 200)
     monkeypatch.setattr(skew, "SMALL_TABLE_BYTES", 0)
+    with settings(spark, NO_BROADCASTS):
+        yield
 
 
 @pytest.mark.parametrize("copies", [(30_000, 1, 1), (1, 30_000, 1)], ids=["counties", "states"])
 def test_a_hot_join_key_is_spread_over_the_tasks(spark, small_slices, copies):
-    with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         shares = pairing.county_shares(*sources_with_hot_key(spark, *copies))
         per_task = dict(shares.groupBy(F.spark_partition_id()).count().collect())
     assert sum(per_task.values()) == 30_050
@@ -146,6 +148,13 @@ def test_jobs_salt_their_hot_keys_and_still_equal_their_sql(spark, small_slices,
     assert_same_rows(result, run_sql(EXPECTED[job], skewed_dir))
 
 
+def test_a_small_side_is_broadcast_instead_of_salted(spark, small_slices, skewed_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        result = extracts.county_shares(spark, skewed_dir)
+        assert "Exchange hashpartitioning" not in final_plan(result)
+    assert_same_rows(result, run_sql(EXPECTED[extracts.county_shares], skewed_dir))
+
+
 @pytest.mark.parametrize(
     "job", [ingest.county_updates_upsert, streams.stream_county_shares], ids=["upsert", "stream"]
 )
