@@ -1,7 +1,8 @@
 """Equi-joins that spread a hot key over many tasks, whatever the session's settings.
 
 Adaptive execution splits a skewed partition only above a size in compressed bytes, which copies
-of one row reach late, and never when a side of the join is an aggregate on the same keys.
+of one row reach late, and never when a side of the join is an aggregate on the same keys. Tables
+are sampled for hot keys only when no side is small enough for Spark to broadcast.
 """
 
 from __future__ import annotations
@@ -15,6 +16,39 @@ from epitally.functions.expressions import named
 from epitally.operators.skew import HotKeys, fits_broadcast, hot_keys
 from epitally.session import small_table
 
+# Rows in a hash table take about this many times the space of their compressed files.
+IN_MEMORY_GROWTH = 10
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    keyed_like: DataFrame | None = None,
+) -> DataFrame:
+    """Join rows, whose keys may be hot, to a table that has one row per key.
+
+    If ``rows`` are costly to compute, ``keyed_like`` names a cheaper table to sample for hot keys.
+    """
+    if fits_broadcast(table, IN_MEMORY_GROWTH):
+        return rows.join(table, list(keys), how)
+    hot = hot_keys(rows if keyed_like is None else keyed_like, keys)
+    return salted_join(rows, table, keys, hot, how=how)
+
+
+def join_many(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], right_like: DataFrame | None = None
+) -> DataFrame:
+    """An inner join in which a key may repeat, and be hot, on either side.
+
+    If ``right`` is costly to compute, ``right_like`` names a cheaper table to sample for hot keys.
+    """
+    if fits_broadcast(left) or fits_broadcast(right):
+        return left.join(right, list(keys))
+    right_hot = hot_keys(right if right_like is None else right_like, keys)
+    return salted_join(left, right, keys, hot_keys(left, keys), right_hot)
+
 
 def salted_join(
     left: DataFrame,
@@ -26,16 +60,12 @@ def salted_join(
 ) -> DataFrame:
     """``left.join(right, keys, how)``, with each side's hot keys cut into slices.
 
-    Every slice meets its own copy of the key's rows from the other side, unless that side is small
-    enough to broadcast instead. Without hot keys this is the plain join. The right side can be
-    sliced only in an inner join, and a sliced side must give the same rows when it is recomputed.
+    Every slice meets its own copy of the key's rows from the other side. Without hot keys this is
+    the plain join. The right side can be sliced only in an inner join, and a sliced side must give
+    the same rows whenever it is recomputed.
     """
     if how not in (["inner"] if right_hot else ["inner", "left", "left_semi", "left_anti"]):
         raise ValueError(f"copying rows would change the result of this {how} join")
-    if left_hot and fits_broadcast(right):
-        return left.join(F.broadcast(right), list(keys), how)
-    if right_hot and fits_broadcast(left):
-        return F.broadcast(left).join(right, list(keys), how)
     salts = []
     if left_hot:
         salts.append("left_slice")
@@ -46,11 +76,6 @@ def salted_join(
     return left.join(right, [*keys, *salts], how).drop(*salts)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows, whose keys may be hot, to a table that has one row per key."""
-    return salted_join(rows, table, keys, hot_keys(rows, keys), how=how)
-
-
 def _slice_and_copy(
     sliced: DataFrame, copied: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str
 ) -> tuple[DataFrame, DataFrame]:

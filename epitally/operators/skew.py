@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 HotKeys = Mapping[int, int]
 
 # A key is hot when it has more rows than this.
-SLICE_ROWS = 200_000
+SLICE_ROWS = 50_000
 
 # Below this size on disk a table is not worth sampling: no key in it can hold up a job.
-SMALL_TABLE_BYTES = 8 * 2**20
+SMALL_TABLE_BYTES = 2 * 2**20
 
 # Keys beyond this many each hold under 0.01% of the rows, and are left to adaptive execution.
 _MAX_HOT_KEYS = 10_000
 _MAX_SLICES = 4096
-_SAMPLED_PER_SLICE = 100
+_SAMPLED_PER_SLICE = 50
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from epitally.functions.arithmetic import finite_or_null, guarded_ratio, ratio
 from epitally.functions.expressions import named
-from epitally.operators.joins import lookup, salted_join
-from epitally.operators.skew import fits_broadcast, hot_keys
+from epitally.operators.joins import IN_MEMORY_GROWTH, join_many, lookup
+from epitally.operators.skew import fits_broadcast
 from epitally.sources.tables import COUNTS, MASK_ANSWERS, prefix_counts
 
 STATE_DAY = ["state", "date"]
@@ -39,7 +39,7 @@ def per_state_day(states: DataFrame, *aggregates: Column) -> DataFrame:
     the compressed files from which Spark estimates it, and so are the reports joined to it.
     """
     days = states.groupBy(*STATE_DAY).agg(*named(state_rows="count(*)"), *aggregates)
-    return days if fits_broadcast(states, growth=10) else days.hint("merge")
+    return days if fits_broadcast(states, IN_MEMORY_GROWTH) else days.hint("merge")
 
 
 def states_during(reports: DataFrame, states: DataFrame) -> DataFrame:
@@ -58,22 +58,19 @@ def masks_of_known_counties(masks: DataFrame, counties: DataFrame) -> DataFrame:
 def counties_with_masks(counties: DataFrame, masks: DataFrame) -> DataFrame:
     """Every county report beside its county's mask answers."""
     reports = prefix_counts(counties.select("fips", "date", "county", "state", *COUNTS), "county")
-    answers = masks_by_code(masks)
-    hot = hot_keys(counties, COUNTY_CODE), hot_keys(answers, COUNTY_CODE)
-    return salted_join(reports, answers, COUNTY_CODE, *hot)
+    return join_many(reports, masks_by_code(masks), COUNTY_CODE)
 
 
 def counties_with_state(counties: DataFrame, masks: DataFrame, states: DataFrame) -> DataFrame:
     """Every county report beside its state's totals on that date and its mask answers."""
-    hot = hot_keys(states, STATE_DAY), hot_keys(counties, STATE_DAY)
-    return salted_join(_state_totals(states), counties_with_masks(counties, masks), STATE_DAY, *hot)
+    reports = counties_with_masks(counties, masks)
+    return join_many(_state_totals(states), reports, STATE_DAY, right_like=counties)
 
 
 def colleges_with_state(colleges: DataFrame, states: DataFrame) -> DataFrame:
     """Every college report beside its state's totals on exactly that date."""
     reports = prefix_counts(colleges.select(*STATE_DAY, "college", "cases"), "college")
-    hot = hot_keys(states, STATE_DAY), hot_keys(colleges, STATE_DAY)
-    return salted_join(_state_totals(states), reports, STATE_DAY, *hot)
+    return join_many(_state_totals(states), reports, STATE_DAY)
 
 
 def county_shares(counties: DataFrame, masks: DataFrame, states: DataFrame) -> DataFrame:
