@@ -70,6 +70,10 @@ class Shards:
             sums, remaining = groups.applyInArrow(combine, _SCHEMA), math.ceil(remaining / fan_in)
         return _add(pickle.loads(row.data) for row in sorted(sums.collect()))
 
+    def load(self) -> None:
+        """Fill the cache now, so that jobs which start together don't each build the shards."""
+        self._packed.count()
+
     def release(self) -> None:
         """Free the executors' copies."""
         self._packed.unpersist()

@@ -108,7 +108,7 @@ def qda(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all ten classifiers on the same held-out areas."""
-    return compare(*train_and_test(_split(spark, data_dir)))
+    return compare(*train_and_test(_split(spark, data_dir))).scores
 
 
 def adaboost_rounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,6 +88,13 @@ def test_network_gradient_matches_finite_differences():
         assert slope == pytest.approx((above - below) / 2e-6, abs=1e-6)
 
 
+def test_network_scores_equal_rows_alike_in_any_batch(spark):
+    x, y = blobs(7)
+    model = NeuralNet(max_passes=2).fit(examples(spark, x, y))
+    copies = examples(spark, np.tile(x, (9, 1)), np.tile(y, 9)).repartition(20)
+    assert model.transform(copies).select("probability").distinct().count() == 7
+
+
 def test_naive_bayes_log_odds_with_a_constant_feature_far_from_zero(spark):
     x, y = blobs(200)
     x = np.c_[x, np.full(200, 4096.0)]
@@ -180,7 +187,7 @@ def test_shard_sums_combine_through_several_levels(spark):
 
 
 def test_only_the_linear_model_fails_on_rings(spark):
-    board = compare(examples(spark, *rings(600)), examples(spark, *rings(400, seed=1)))
+    board = compare(examples(spark, *rings(600)), examples(spark, *rings(400, seed=1))).scores
     accuracy = dict(board.select("clf", "accuracy").collect())
     assert accuracy.pop("Linear SVM") < 0.75
     assert len(accuracy) == 9
@@ -201,7 +208,8 @@ NEEDS_VARIATION = {"AdaBoost", "Naive Bayes"}
     ids=["one class", "one row each", "all features constant"],
 )
 def test_comparison_explains_unfit_models_and_carries_on(spark, x, y, unfit):
-    board = compare(examples(spark, x, y), examples(spark, [[0, 1], [3, 3]], [0, 1])).collect()
+    held_out = examples(spark, [[0, 1], [3, 3]], [0, 1])
+    board = compare(examples(spark, x, y), held_out).scores.collect()
     assert {row.clf for row in board if row.reason} == unfit
     for row in board:
         outcomes = [row.tp, row.fp, row.fn, row.tn]
@@ -213,7 +221,8 @@ def test_comparison_explains_unfit_models_and_carries_on(spark, x, y, unfit):
 
 def test_classifiers_and_mllib_work_inside_each_other(spark):
     rows = examples(spark, *blobs(300))
-    (row,) = compare(rows, rows, {"Logistic": FromMLlib(LogisticRegression(maxIter=5))}).collect()
+    lineup = {"Logistic": FromMLlib(LogisticRegression(maxIter=5))}
+    (row,) = compare(rows, rows, lineup).scores.collect()
     assert row.accuracy > 0.8
     chained = Pipeline(stages=[GaussianNaiveBayes()]).fit(rows).transform(rows)
     assert binary_metrics(chained).first().accuracy > 0.8
