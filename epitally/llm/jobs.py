@@ -31,8 +31,13 @@ def repeated_lines(spark: SparkSession, data_dir: str, threshold: float = 0.8) -
     """Each document without the lines that nearly repeat an earlier line, and which those were."""
     docs = read_corpus_table(spark, data_dir, "documents")
     cleaned = LineDeduplicator(threshold).deduplicate(docs)
-    n_removed = F.size("removed_lines").cast("long").alias("n_removed")
-    return cleaned.select("doc_id", "n_lines", n_removed, "removed_lines", "text")
+    return cleaned.select(
+        "doc_id",
+        "n_lines",
+        F.size("removed_lines").cast("long").alias("n_removed"),
+        F.array_join("removed_lines", ",").alias("removed_lines"),
+        "text",
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
