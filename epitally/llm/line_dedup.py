@@ -65,7 +65,8 @@ class LineDeduplicator:
         table gives no rows. Other columns are ignored.
         """
         key = list(DOCUMENT_KEY)
-        texts = docs.select(corpus.doc_id(), *corpus.document_key(), corpus.text().alias("text"))
+        text = corpus.text_bytes().cast("string").alias("text")
+        texts = docs.select(corpus.doc_id(), *corpus.document_key(), text)
         sets = self._different_sets(texts)
         surviving = (
             sets.join(self._matched(texts, sets), "line", "left_anti")
@@ -74,8 +75,8 @@ class LineDeduplicator:
             .agg(F.collect_list("line_no").alias("surviving"))
         )
         numbers = F.sequence(F.lit(0), F.size("lines") - 1)
-        worded = F.transform("lines", lambda line, number: F.when(line.rlike(corpus.WORD), number))
-        removed = F.array_except(F.array_compact(worded), F.coalesce("surviving", F.array()))
+        others = F.array_except(numbers, F.coalesce("surviving", F.array()))
+        removed = F.filter(others, lambda n: F.get("lines", n).rlike(corpus.WORD))
         kept = F.transform(F.array_except(numbers, "removed_lines"), lambda n: F.get("lines", n))
         return (
             texts.join(surviving, key, "left")
@@ -124,14 +125,12 @@ class LineDeduplicator:
         # Each word flips one of 128 bits, so two lines differ in no more bits than words.
         parities = [
             F.expr(
-                f"aggregate(tokens, 0L, (bits, token) -> bits ^ "
-                f"shiftleft((shiftright(token, 6) & 1) ^ {half}, int(token & 63)))"
+                f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({half}, hash(token)))"
             ).alias(name)
-            for half, name in enumerate(_PARITY_COLUMNS)
+            for half, name in zip(("token & 1L", "~token & 1L"), _PARITY_COLUMNS)
         ]
         return checkpoint(
             _lines(texts)
-            .where(F.col("content").rlike(corpus.WORD))
             .select("place", F.sort_array(F.transform(hashes, token)).alias("tokens"))
             .select(
                 "place",
@@ -235,8 +234,11 @@ class LineDeduplicator:
 
 def _split_words(text: str) -> Column:
     """A text's words in lower case, with an empty string wherever white space repeats."""
-    # Splitting at one plain character avoids the regular-expression engine.
-    return F.split(F.regexp_replace(F.lower(text), r"[\x09-\x0D]", " "), " ")
+    # Plain replacements and a split at one character avoid the regular-expression engine.
+    spaced = F.lower(text)
+    for space in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    return F.split(spaced, " ")
 
 
 def _lines(texts: DataFrame) -> DataFrame:
