@@ -71,14 +71,14 @@ class CentroidGraph:
 
     @classmethod
     def over(cls, centroids: np.ndarray) -> CentroidGraph:
-        """Link each centroid to its nearest, and to those 1, 2, 4, ... places further on.
+        """Link each centroid to its nearest, and to those 1, 2, 4, ... places before and after.
 
         Centroids come in the order of their clusters' splits, so the second kind of link crosses
         to other regions at every scale, and keeps the graph connected.
         """
         count = len(centroids)
         own = np.arange(count)[:, None]
-        far = (own + 2 ** np.arange(count.bit_length())) % count
+        far = (own + np.outer([1, -1], 2 ** np.arange(count.bit_length())).ravel()) % count
         links = np.sort(np.hstack([_closest(centroids, centroids, _NEAR_LINKS + 1), far]))
         return cls(centroids, np.where(np.diff(links, prepend=-1) == 0, own, links))
 
