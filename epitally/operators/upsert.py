@@ -17,17 +17,14 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return rows.groupBy(*keys).agg(winner).select(*keys, "winner.*")
 
 
-def upsert(
-    stored: DataFrame, updates: DataFrame, keys: Sequence[str], version: Sequence[str]
-) -> DataFrame:
-    """Replace all stored rows of each updated key by its latest version, or insert that.
-
-    Both tables have the same columns; ``version`` is null in rows that were never updated, and
-    update keys are not null. Stored updates compete with the new ones, so applying updates again
-    or in another order gives the same table. Untouched rows stay as they are, repeats included.
+def resolve_updates(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Replace all original rows of each updated key by its latest version, or insert that.
+
+    ``version`` is null in original rows, and the keys of updates are not null. Resolving again
+    with more updates, in any order and with any repeats, gives the same table as resolving all at
+    once. Untouched rows stay as they are, repeats included.
     """
-    was_updated = F.col(version[0]).isNotNull()
-    updated_keys = updates.select(*keys).distinct()
-    untouched = lookup(stored.where(~was_updated), updated_keys, keys, "left_anti")
-    winners = latest_per_key(stored.where(was_updated).unionByName(updates), keys, version)
-    return untouched.unionByName(winners).select(*stored.columns)
+    is_update = F.col(version[0]).isNotNull()
+    updates = rows.where(is_update)
+    untouched = lookup(rows.where(~is_update), updates.select(*keys).distinct(), keys, "left_anti")
+    return untouched.unionByName(latest_per_key(updates, keys, version)).select(*rows.columns)

@@ -6,11 +6,16 @@ comes from renaming a folder, and each output has one writer at a time.
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
+_MANIFEST = "_manifest.json"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -45,13 +50,37 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_folder(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder, without hidden ones; empty if there is no such folder."""
+def list_folder(spark: SparkSession, path: str, pattern: str = "[!_.]*") -> list[str]:
+    """The sorted names of the subfolders that match a glob pattern, if there is such a folder."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    entries = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of every file; no content is read."""
+    files = spark.read.format("binaryFile").load(list(paths))
+    return files.select("path", "length", "modificationTime")
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A short text that changes when a file at the paths is added, removed or rewritten."""
+    return list_files(spark, paths).selectExpr("hex(coalesce(bit_xor(xxhash64(*)), 0))").first()[0]
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def read_manifest(spark: SparkSession, path: str) -> dict:
+    """What ``write_once`` noted beside the rows in a folder."""
+    file_system, location = _locate(spark, f"{path}/{_MANIFEST}")
+    with closing(file_system.open(location)) as stream:
+        return json.loads(bytes(stream.readAllBytes()))
 
 
 class WrittenFolder:
@@ -66,11 +95,17 @@ class WrittenFolder:
         self._file_system.delete(self._location, True)
 
 
-def write_once(rows: DataFrame, path: str, partition_by: str | None = None) -> WrittenFolder | None:
+def write_once(
+    rows: DataFrame,
+    path: str,
+    partition_by: str | None = None,
+    manifest: Callable[[str], dict] | None = None,
+) -> WrittenFolder | None:
     """Store ``rows`` as Parquet at ``path``, or return ``None`` if that was already done.
 
     The rows go to a hidden sibling folder that is renamed when it is complete. So ``path``
     either is missing or holds the whole result, and repeating a step never doubles its output.
+    What ``manifest`` says of the written folder is published with it.
     """
     spark = rows.sparkSession
     file_system, target = _locate(spark, path)
@@ -80,6 +115,10 @@ def write_once(rows: DataFrame, path: str, partition_by: str | None = None) -> W
     _, staging = _locate(spark, staging_path)
     try:
         rows.write.parquet(staging_path, partitionBy=partition_by)
+        if manifest:
+            content = json.dumps(manifest(staging_path)).encode()
+            with closing(file_system.create(staging.suffix(f"/{_MANIFEST}"))) as stream:
+                stream.write(content)
         if file_system.exists(target) or not file_system.rename(staging, target):
             raise OSError(f"could not publish {path}; is another job writing there?")
     except Exception:

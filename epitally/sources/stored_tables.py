@@ -1,25 +1,35 @@
 """Parquet tables that grow or change step by step, each step taking effect exactly once.
 
 A step is one folder, published by ``write_once`` and named after a tag such as a micro-batch
-number or a delivery. Repeating a tag is a no-op, and a step that was cut short is invisible.
+number or a delivery. Repeating a tag is a no-op, and a step that was cut short is invisible. A
+step may record a fingerprint of its ``source``; other input under the same tag is then refused.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from epitally.functions.expressions import named
 from epitally.session import cached
-from epitally.sources.storage import WrittenFolder, list_folder, write_once
+from epitally.sources.storage import (
+    WrittenFolder,
+    list_folder,
+    read_manifest,
+    total_bytes,
+    write_once,
+)
 
+_VERSION_NAMES = "[0-9]" * 10 + "-*"
 
-def hash_buckets(keys: Sequence[str], buckets: int) -> str:
-    """A partition expression that spreads keys evenly over a fixed number of folders."""
-    return f"pmod(xxhash64({', '.join(keys)}), {buckets})"
+# Appended layers are compacted when they outweigh the first, but within these numbers of layers.
+_FEWEST_LAYERS, _MOST_LAYERS = 8, 512
+
+# For each partition folder ("" without partitions), the versions that hold its rows.
+_Layers = dict[str, list[str]]
 
 
 class AppendedTable:
@@ -28,9 +38,11 @@ class AppendedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, schema
 
-    def append(self, rows: DataFrame, tag: str) -> None:
+    def append(self, rows: DataFrame, tag: str, source: str | None = None) -> None:
         """Add ``rows``, unless a batch with this tag was added before."""
-        write_once(rows, f"{self.path}/batch={_checked(tag)}")
+        folder = f"{self.path}/batch={_checked(tag)}"
+        if write_once(rows, folder, None, lambda _: {"source": source}) is None:
+            _require_source(self.spark, folder, source)
 
     def read(self) -> DataFrame:
         """All rows appended so far."""
@@ -41,48 +53,58 @@ class AppendedTable:
 class VersionedTable:
     """A table whose rows are replaced by writing a new version beside the old one.
 
-    With ``partition``, an integer SQL expression with a limited number of values (a month, a
-    hash bucket), a version holds only the partitions that changed and the table is the newest
-    copy of each. The expression must never be null. Folders are named after a checksum of it, so
-    opening the table with another expression is an error rather than a wrong result.
+    With ``partition``, an integer SQL expression that is never null and has a limited number of
+    values (a month, say), a version holds only the partitions that changed. Each version's
+    manifest names all the folders that make up the table, so a reader needs only the last.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: str | None = None):
         self.spark, self.path, self.schema, self.partition = spark, path, schema, partition
-        self._part = f"part_{zlib.crc32(partition.encode()):08x}" if partition else None
         self._written: dict[str, WrittenFolder] = {}
 
     def tags(self) -> list[str]:
         """The tags of the stored versions, oldest first."""
-        return [_tag_of(version) for version in self._versions()]
+        return list(self._versions())
+
+    def has(self, tag: str, source: str | None = None) -> bool:
+        """Whether a version has this tag; one that was made from another source is an error."""
+        if version := self._versions().get(tag):
+            _require_source(self.spark, f"{self.path}/{version}", source)
+        return bool(version)
+
+    def folders(self, as_of: str | None = None) -> list[str]:
+        """The Parquet folders that hold the table now, or just after the version tagged ``as_of``."""
+        versions = self._versions()
+        return self._paths(self._layers([versions[as_of]] if as_of else versions.values()))
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """The table now, or just after the version tagged ``as_of``; empty before any version."""
-        versions = self._versions()
-        if as_of is not None:
-            versions = versions[: [_tag_of(version) for version in versions].index(as_of) + 1]
-        return self._load(self._newest_copies(versions))
+        return self._load(self.folders(as_of))
 
     def read_changed(self, tag: str) -> DataFrame:
-        """Only the partitions that the version with this tag wrote."""
-        versions = [version for version in self._versions() if _tag_of(version) == tag]
-        return self._load(self._newest_copies(versions))
+        """Only the rows that the version with this tag wrote."""
+        own = f"{self.path}/{self._versions()[tag]}/"
+        return self._load(folder for folder in self.folders(tag) if folder.startswith(own))
 
-    def write(self, rows: DataFrame, tag: str, rebalance: bool = True) -> None:
-        """Replace the table, or the partitions that occur in ``rows``, unless ``tag`` is known.
-
-        Rebalancing gives each partition a few full files and splits an oversized one among tasks.
-        Rows that already come roughly by partition can do without that shuffle.
-        """
-        versions = self._versions()
-        if tag in map(_tag_of, versions):
+    def write(
+        self, rows: DataFrame, tag: str, source: str | None = None, append: bool = False
+    ) -> None:
+        """Replace or extend the table, or the partitions in ``rows``, unless ``tag`` is known."""
+        if self.has(tag, source):
             return
+        versions = list(self._versions().values())
         number = int(versions[-1].split("-")[0]) + 1 if versions else 1
-        version = f"{number:010}-{_checked(tag)}"
+        version, layers = f"{number:010}-{_checked(tag)}", self._layers(versions)
+
+        def manifest(written: str) -> dict:
+            for folder in list_folder(self.spark, written) if self.partition else [""]:
+                layers[folder] = [*layers.get(folder, []), version] if append else [version]
+            return {"source": source, "partition": self.partition, "layers": layers}
+
         if self.partition:
-            rows = rows.select("*", *named(**{self._part: self.partition}))
-            rows = rows.hint("rebalance", self._part) if rebalance else rows
-        folder = write_once(rows, f"{self.path}/{version}", self._part)
+            # Each partition gets a few full files, and an oversized one is split among tasks.
+            rows = rows.select("*", *named(part=self.partition)).hint("rebalance", "part")
+        folder = write_once(rows, f"{self.path}/{version}", self.partition and "part", manifest)
         if folder is None:
             raise OSError(f"another job wrote version {version} of {self.path}")
         self._written[version] = folder
@@ -92,12 +114,25 @@ class VersionedTable:
     ) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored rows, changes)``."""
         with cached(changes):
-            copies = self._newest_copies(self._versions())
-            if self.partition and copies:
+            layers = self._layers(self._versions().values())
+            if self.partition and layers:
                 values = changes.selectExpr(f"string({self.partition})").distinct()
-                touched = {f"{self._part}={value}" for (value,) in values.collect()}
-                copies = {folder: copies[folder] for folder in copies.keys() & touched}
-            self.write(combine(self._load(copies), changes), tag)
+                touched = {f"part={value}" for (value,) in values.collect()}
+                layers = {folder: layers[folder] for folder in layers.keys() & touched}
+            self.write(combine(self._load(self._paths(layers)), changes), tag)
+
+    def log(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame], tag: str) -> None:
+        """Append changes to a table whose readers apply ``resolve`` to all its rows.
+
+        Once the changes outweigh the rest, the resolved table is stored in their place. So on
+        average a batch costs a small multiple of its own size, however large the table is.
+        """
+        folders = self.folders()
+        due = len(folders) >= _MOST_LAYERS
+        if _FEWEST_LAYERS <= len(folders) < _MOST_LAYERS:
+            first, *appended = (total_bytes(self.spark, folder) for folder in folders)
+            due = sum(appended) >= first
+        self.write(resolve(self.read().unionByName(changes) if due else changes), tag, append=not due)
 
     def remove_superseded(self) -> None:
         """Remove the versions that this object wrote and that have been wholly replaced.
@@ -105,35 +140,36 @@ class VersionedTable:
         What the previous version needs is kept, for readers that are still at work on it.
         Versions from earlier runs are never touched. A removed version's tag is forgotten.
         """
-        versions = self._versions()
-        in_use = {*self._newest_copies(versions[:-1]).values(), *versions[-1:]}
+        in_use = set()
+        for version in list(self._versions().values())[-2:]:
+            in_use |= {version, *chain(*self._layers([version]).values())}
         for version in self._written.keys() - in_use:
             self._written.pop(version).remove()
 
-    def _versions(self) -> list[str]:
-        names = list_folder(self.spark, self.path)
-        return [name for name in names if re.match(r"[0-9]{10}-", name)]
+    def _versions(self) -> dict[str, str]:
+        """The folder names by tag, oldest first."""
+        names = list_folder(self.spark, self.path, _VERSION_NAMES)
+        return {name.split("-", 1)[1]: name for name in names}
+
+    def _layers(self, versions: Iterable[str]) -> _Layers:
+        """As of the last of these versions."""
+        if not (last := max(versions, default=None)):
+            return {}
+        manifest = read_manifest(self.spark, f"{self.path}/{last}")
+        if manifest["partition"] != self.partition:
+            raise ValueError(f"{self.path} is not partitioned by {self.partition}")
+        return manifest["layers"]
 
-    def _load(self, copies: dict[str, str]) -> DataFrame:
-        paths = [f"{self.path}/{version}/{folder}" for folder, version in sorted(copies.items())]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def _paths(self, layers: _Layers) -> list[str]:
+        return [f"{self.path}/{each}/{folder}" for folder in layers for each in layers[folder]]
 
-    def _newest_copies(self, versions: list[str]) -> dict[str, str]:
-        """For each partition folder, the last of ``versions`` that holds it."""
-        if not self.partition:
-            return {"": versions[-1]} if versions else {}
-        copies = {
-            folder: version
-            for version in versions
-            for folder in list_folder(self.spark, f"{self.path}/{version}")
-        }
-        if not all(folder.startswith(f"{self._part}=") for folder in copies):
-            raise ValueError(f"{self.path} is not partitioned by {self.partition}")
-        return copies
+    def _load(self, paths: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
 
-def _tag_of(version: str) -> str:
-    return version.split("-", 1)[1]
+def _require_source(spark: SparkSession, folder: str, source: str | None) -> None:
+    if source and read_manifest(spark, folder)["source"] not in (None, source):
+        raise ValueError(f"{folder} was made from other input; use a new name or a new store")
 
 
 def _checked(tag: str) -> str:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from epitally.functions.aggregates import is_constant
 from epitally.functions.expressions import named
-from epitally.sources.stored_tables import VersionedTable, hash_buckets
+from epitally.sources.stored_tables import VersionedTable
 from epitally.streaming.job import StreamJob
 from epitally.study.trends import COUNTY
 
@@ -21,51 +23,41 @@ class LatestCountStream(StreamJob):
     """Upserts one row per county: its winning update, and how many different updates it has had.
 
     The latest date wins, then the latest publication, then the greatest id, so a late revision of
-    an old date never hides a newer one. ``buckets`` is fixed for a folder's life.
+    an old date never hides a newer one. A micro-batch stores only its own winners, which meet the
+    earlier ones when the table is read or compacted. Spark's state holds just the ids seen so far.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        by_county = hash_buckets(COUNTY, buckets)
-        self.latest = VersionedTable(spark, f"{folder}/latest", _SCHEMA, by_county)
+        self.latest = VersionedTable(spark, f"{folder}/latest", _SCHEMA)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return _first_copies(arrivals.dropna(subset=[*COUNTY, "date"]))
+        complete = arrivals.dropna(subset=[*COUNTY, "date"])
+        return complete.mapInArrow(_merge_copies, complete.schema).dropDuplicates(["update_id"])
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        if tag in self.latest.tags():
+        if self.latest.has(tag):
             # A replayed micro-batch has to be read to its end for Spark to save the state.
             batch.write.format("noop").mode("append").save()
             return
-        self.latest.merge(batch.select("*", *named(updates="1L")), _winners, tag)
+        self.latest.log(batch.select("*", *named(updates="1L")), _winners, tag)
         self.latest.remove_superseded()
 
     def result(self) -> DataFrame:
-        return self.latest.read().drop("published_at")
-
+        return _winners(self.latest.read()).drop("published_at")
 
-def _first_copies(updates: DataFrame) -> DataFrame:
-    """Each update once, in the micro-batch in which its first copy arrives.
 
-    ``dropDuplicates`` would send every copy of an update to one task. An aggregation keeps the
-    same state but collapses copies before the shuffle. Within a stream the current time is that
-    of the micro-batch, so an update is new when all its copies so far carry one time.
-    """
-    return (
-        updates.withColumn("arrived_at", F.current_timestamp())
-        .groupBy(*updates.columns)
-        .agg(*named(is_new=is_constant("arrived_at")))
-        .where("is_new")
-        .drop("is_new")
-    )
+def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin copies out before the shuffle, which sends all those of an update to one task."""
+    for batch in batches:
+        yield batch.take(np.unique(batch["update_id"].to_numpy(), return_index=True)[1])
 
 
-def _winners(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def _winners(updates: DataFrame) -> DataFrame:
     winner = """max_by(struct(update_id, date, fips, cases, deaths, published_at),
                        struct(date, published_at, update_id))"""
     return (
-        stored.unionByName(arrived)
-        .groupBy(*COUNTY)
+        updates.groupBy(*COUNTY)
         .agg(*named(winner=winner, updates="sum(updates)"))
         .select(*COUNTY, "winner.*", "updates")
     )

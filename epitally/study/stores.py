@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from epitally.functions.expressions import named
 from epitally.functions.moments import Moments
-from epitally.operators.upsert import upsert
+from epitally.operators.upsert import resolve_updates
 from epitally.sources.stored_tables import VersionedTable
 from epitally.sources.tables import COUNTY_SCHEMA
 from epitally.study.features import (
@@ -23,42 +22,42 @@ from epitally.study.pairing import states_during
 
 
 class CountySeries:
-    """The county reports with their revisions merged in, stored by month.
+    """The county reports with their revisions merged in.
 
-    A merge rewrites only the months that its updates touch, and all of them change at once.
+    A merge stores only the winning updates of its batch, and reading applies them. Now and then
+    the series is rewritten with all updates applied.
     """
 
     KEY = ("date", "state", "county")
     VERSION = ("published_at", "update_id")
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(
-            spark,
-            path,
-            f"{COUNTY_SCHEMA}, update_id BIGINT, published_at TIMESTAMP",
-            partition="coalesce(year(date) * 100 + month(date), 0)",
-        )
-
-    def start_from(self, counties: DataFrame) -> None:
-        """Store the original reports, repeats and all, unless the series exists already."""
-        if not self._table.tags():
+        schema = f"{COUNTY_SCHEMA}, update_id BIGINT, published_at TIMESTAMP"
+        self.table = VersionedTable(spark, path, schema)
+
+    def start_from(self, counties: DataFrame, source: str | None = None) -> None:
+        """Store the original reports, repeats and all, unless the series exists already.
+
+        It is an error if it was started from another ``source``.
+        """
+        if not self.table.has("original", source) and not self.table.tags():
             never_updated = named(update_id="bigint(NULL)", published_at="timestamp(NULL)")
-            self._table.write(counties.select("*", *never_updated), "original", rebalance=False)
+            self.table.write(counties.select("*", *never_updated), "original", source)
 
     def merge(self, updates: DataFrame) -> None:
         """Apply the latest update of each county and date; updates without a full key are ignored.
 
         Updates may come again or out of order: an older one never displaces a newer one.
         """
-        self._table.merge(
-            updates.dropna(subset=list(self.KEY)),
-            partial(upsert, keys=self.KEY, version=self.VERSION),
-            f"updates-{uuid.uuid4().hex}",
-        )
+        complete = updates.dropna(subset=list(self.KEY))
+        self.table.log(complete, self._resolved, f"updates-{uuid.uuid4().hex}")
 
     def read(self) -> DataFrame:
         """The series as it stands; ``update_id`` is null in rows that were never revised."""
-        return self._table.read().drop("published_at")
+        return self._resolved(self.table.read()).drop("published_at")
+
+    def _resolved(self, rows: DataFrame) -> DataFrame:
+        return resolve_updates(rows, self.KEY, self.VERSION)
 
 
 class CountyFeatureStore:
@@ -75,13 +74,23 @@ class CountyFeatureStore:
     def __init__(self, spark: SparkSession, path: str):
         self.table = VersionedTable(spark, path, self._SCHEMA)
 
-    def add(self, delivery: str, counties: DataFrame, masks: DataFrame, states: DataFrame) -> None:
-        """Count a delivery's county rows in, unless one of that name has been added before."""
-        if delivery in self.table.tags():
+    def add(
+        self,
+        delivery: str,
+        counties: DataFrame,
+        masks: DataFrame,
+        states: DataFrame,
+        source: str | None = None,
+    ) -> None:
+        """Count a delivery's county rows in, unless one of that name has been added before.
+
+        It is an error if that one came from another ``source``.
+        """
+        if self.table.has(delivery, source):
             return
         added = county_moments(counties, masks, states_during(counties, states))
         moments = pool_by_state(self.table.read().drop(*COUNTY_FEATURES).unionByName(added))
-        self.table.write(moments.select("*", *feature_columns(COUNTY_MEASURES)), delivery)
+        self.table.write(moments.select("*", *feature_columns(COUNTY_MEASURES)), delivery, source)
 
     def features(self, through: str | None = None) -> DataFrame:
         """``state``, ``pairs`` and the features: now, or just after the named delivery."""
