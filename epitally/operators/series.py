@@ -49,5 +49,33 @@ def mean_increments(
 
     The aggregation reuses the window's partitioning and adds no shuffle.
     """
-    changes = increments(rows, entity, counts, date)
+    return mean_of_increments(increments(rows, entity, counts, date), entity, counts)
+
+
+def mean_of_increments(changes: DataFrame, entity: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """The same for reports that already have their increments."""
     return changes.groupBy(*entity).agg(*(F.avg(f"new_{c}").alias(c) for c in counts))
+
+
+def per_calendar_day(
+    rows: DataFrame, entity: Sequence[str], counts: Sequence[str], date: str = "date"
+) -> DataFrame:
+    """One row per entity and day from its first report through its last, with ``new_<count>``.
+
+    The change between two successive non-null values is spread evenly over the days after the
+    earlier, through the later. Days that no such pair covers are null.
+    """
+    reports = merge_reports(rows, entity, counts, date)
+    forwards = Window.partitionBy(*entity).orderBy(date)
+    before = forwards.rowsBetween(Window.unboundedPreceding, -1)
+    from_here = Window.partitionBy(*entity).orderBy(F.desc(date))
+    rates = []
+    for count in counts:
+        point = F.struct(F.col(count).cast("decimal(20)").alias("value"), F.col(date).alias("day"))
+        known = F.last(F.when(F.col(count).isNotNull(), point), ignorenulls=True)
+        earlier, later = known.over(before), known.over(from_here)
+        change = (later["value"] - earlier["value"]).cast("double")
+        rates.append((change / F.datediff(later["day"], earlier["day"])).alias(f"new_{count}"))
+    first_day = F.coalesce(F.date_add(F.lag(date).over(forwards), 1), date).alias("first_day")
+    spans = reports.select(*entity, date, first_day, *rates)
+    return spans.withColumn(date, F.explode(F.sequence("first_day", date))).drop("first_day")

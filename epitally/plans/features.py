@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from epitally.operators.labels import class_balance, metric_cuts
-from epitally.sources.storage import materialize
 from epitally.sources.tables import read_table, read_tables
 from epitally.study import facilities, features, labelling
 
@@ -40,7 +39,7 @@ def feature_table_with_facilities(spark: SparkSession, data_dir: str) -> DataFra
 
 def labelled_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the classifiers' input: each state's features and whether its deaths are high."""
-    return labelling.labelled_states(materialize(state_feature_table(spark, data_dir)))
+    return labelling.labelled_states(state_feature_table(spark, data_dir))
 
 
 def labelled_counties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,5 +49,5 @@ def labelled_counties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_thresholds(spark: SparkSession, data_dir: str, deviations: float = 0.5) -> DataFrame:
     """Show the low, mean and high cuts of the death metric and how each divides the states."""
-    metric = materialize(state_feature_table(spark, data_dir).select("deaths"))
+    metric = state_feature_table(spark, data_dir).select("deaths")
     return class_balance(metric, "deaths", metric_cuts(metric, "deaths", deviations))

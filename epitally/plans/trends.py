@@ -24,6 +24,11 @@ def mean_daily_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.mean_changes(read_table(spark, data_dir, "states"))
 
 
+def epidemic_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread irregular reports into daily new cases and deaths, with seven-day averages."""
+    return trends.epidemic_curves(read_table(spark, data_dir, "states"))
+
+
 def best_states(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Name the states with the fewest new deaths per report."""
     return trends.best_states(trends.death_metric(read_table(spark, data_dir, "states")), count)

@@ -54,3 +54,29 @@ SELECT state,
 FROM (SELECT state, county, avg(new_deaths) AS deaths FROM ({COUNTY_INCREMENTS}) GROUP BY ALL)
 QUALIFY "rank" <= 10
 """
+
+DAILY_CURVES = """
+WITH reports AS (
+    SELECT state, date, max(cases) AS cases, max(deaths) AS deaths
+    FROM states WHERE state IS NOT NULL AND date IS NOT NULL GROUP BY state, date
+), steps AS (
+    SELECT state, measure, lag(date) OVER in_order AS since, date AS until,
+           (total - lag(total) OVER in_order) / (date - lag(date) OVER in_order) AS rate
+    FROM (UNPIVOT reports ON cases, deaths INTO NAME measure VALUE total)
+    WINDOW in_order AS (PARTITION BY state, measure ORDER BY date)
+), days AS (
+    SELECT state, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+    FROM reports GROUP BY state
+), per_state AS (
+    SELECT 'state' AS scope, days.state, date,
+           max(rate) FILTER (measure = 'cases') AS new_cases,
+           max(rate) FILTER (measure = 'deaths') AS new_deaths
+    FROM days LEFT JOIN steps ON days.state = steps.state AND date > since AND date <= until
+    GROUP BY days.state, date
+)
+SELECT *, avg(new_cases) OVER week AS avg7_cases, avg(new_deaths) OVER week AS avg7_deaths
+FROM (FROM per_state
+      UNION ALL
+      SELECT 'all', NULL, date, sum(new_cases), sum(new_deaths) FROM per_state GROUP BY date)
+WINDOW week AS (PARTITION BY scope, state ORDER BY date RANGE INTERVAL 6 DAYS PRECEDING)
+"""

@@ -19,9 +19,12 @@ from epitally.functions.arithmetic import finite_or_null, guarded_ratio, ratio
 from epitally.functions.expressions import named
 from epitally.functions.moments import Moments
 from epitally.operators.joins import lookup
+from epitally.operators.series import mean_of_increments, with_increments
+from epitally.session import cached
+from epitally.sources.storage import materialize
 from epitally.sources.tables import COUNTS, MASK_ANSWERS
 from epitally.study.pairing import STATE_DAY, per_county_code, per_state_day
-from epitally.study.trends import death_metric
+from epitally.study.trends import STATE
 
 # For each measure, the names of the features that hold its mean and its standard deviation.
 COUNTY_MEASURES = {
@@ -82,9 +85,18 @@ def county_moments(counties: DataFrame, masks: DataFrame, states: DataFrame) ->
 
     A county's answers count once per joined row, so counties weigh by how often they report.
     """
+    return _county_moments(counties, masks, _state_days(states))
+
+
+def _state_days(states: DataFrame) -> DataFrame:
+    """All that the features and the death metric need to know of each state and date."""
+    return per_state_day(states, *_CASES.summary(), *_DEATHS.summary(), *named(peak="max(deaths)"))
+
+
+def _county_moments(counties: DataFrame, masks: DataFrame, days: DataFrame) -> DataFrame:
     reports = counties.select(*STATE_DAY, "fips", *COUNTS)
     per_county = (
-        lookup(reports, per_state_day(states, *_CASES.summary(), *_DEATHS.summary()), STATE_DAY)
+        lookup(reports, days, STATE_DAY)
         .select(
             "state",
             "fips",
@@ -118,15 +130,23 @@ def feature_columns(measures: Mapping[str, tuple[str, str]]) -> list[Column]:
 
 def county_features(counties: DataFrame, masks: DataFrame, states: DataFrame) -> DataFrame:
     """14 features per state, from its counties' case shares, death shares and mask answers."""
-    moments = pool_by_state(county_moments(counties, masks, states))
+    return _county_features(counties, masks, _state_days(states))
+
+
+def _county_features(counties: DataFrame, masks: DataFrame, days: DataFrame) -> DataFrame:
+    moments = pool_by_state(_county_moments(counties, masks, days))
     return moments.select("state", *feature_columns(COUNTY_MEASURES))
 
 
 def college_features(colleges: DataFrame, states: DataFrame) -> DataFrame:
     """Two features per state, from its colleges' case shares."""
+    return _college_features(colleges, _state_days(states))
+
+
+def _college_features(colleges: DataFrame, days: DataFrame) -> DataFrame:
     reports = colleges.select(*STATE_DAY, "cases")
     return (
-        lookup(reports, per_state_day(states, *_CASES.summary()), STATE_DAY)
+        lookup(reports, days, STATE_DAY)
         .select("state", *_CASES.shares().to_columns("case_share"))
         .groupBy("state")
         .agg(*_pooled("case_share"))
@@ -142,13 +162,20 @@ def side_by_side(*tables: DataFrame) -> DataFrame:
 def feature_table(
     states: DataFrame, counties: DataFrame, masks: DataFrame, colleges: DataFrame, *more: DataFrame
 ) -> DataFrame:
-    """Per state: the 16 features, those of any ``more`` tables, and the death metric."""
-    return side_by_side(
-        college_features(colleges, states),
-        county_features(counties, masks, states),
-        *more,
-        death_metric(states),
-    )
+    """Per state: the 16 features, those of any ``more`` tables, and the death metric.
+
+    The states are summarised once, and keep their partitioning for both joins. The result is
+    computed into shared storage at once, so it is cheap to read again.
+    """
+    with cached(_state_days(states.dropna(subset=STATE_DAY))) as days:
+        reports = days.select(*STATE_DAY, *named(deaths="peak"))
+        table = side_by_side(
+            _college_features(colleges, days),
+            _county_features(counties, masks, days),
+            *more,
+            mean_of_increments(with_increments(reports, STATE, ["deaths"]), STATE, ["deaths"]),
+        )
+        return materialize(table)
 
 
 def _mask_moments(masks: DataFrame) -> DataFrame:

@@ -19,7 +19,10 @@ from epitally.sources.tables import COUNTS, MASK_ANSWERS, prefix_counts
 STATE_DAY = ["state", "date"]
 COUNTY_CODE = ["fips"]
 
-SHARES = ("percent_of_cases", "percent_of_death")
+SHARES = {
+    "percent_of_cases": ratio("county_cases", "state_cases"),
+    "percent_of_death": guarded_ratio("county_deaths", "state_deaths"),
+}
 
 
 def masks_by_code(masks: DataFrame) -> DataFrame:
@@ -83,11 +86,7 @@ def county_shares(counties: DataFrame, masks: DataFrame, states: DataFrame) -> D
         "date",
         "state",
         "county",
-        *named(
-            percent_of_cases=ratio("county_cases", "state_cases"),
-            percent_of_death=guarded_ratio("county_deaths", "state_deaths"),
-            **{answer: finite_or_null(answer) for answer in MASK_ANSWERS},
-        ),
+        *named(**SHARES, **{answer: finite_or_null(answer) for answer in MASK_ANSWERS}),
     )
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from epitally.functions.arithmetic import ratio
 from epitally.functions.expressions import named
 from epitally.operators.ranking import first_rows, first_rows_per_group
-from epitally.operators.series import mean_increments
+from epitally.operators.series import mean_increments, per_calendar_day
+from epitally.sources.tables import COUNTS
 
 STATE = ("state",)
 
@@ -29,6 +30,22 @@ def mean_changes(states: DataFrame) -> DataFrame:
     return means.select("*", *named(increment_ratio=ratio("deaths", "cases")))
 
 
+def epidemic_curves(states: DataFrame) -> DataFrame:
+    """New cases and deaths per calendar day, and their means over that day and the six before.
+
+    There is a curve for every state (``scope`` 'state') and one of their sums ('all').
+    """
+    daily = per_calendar_day(states, STATE, COUNTS)
+    sums = {f"new_{count}": f"sum(new_{count})" for count in COUNTS}
+    country = daily.groupBy("date").agg(*named(scope="'all'", **sums))
+    week = "OVER (PARTITION BY scope, state ORDER BY unix_date(date) RANGE 6 PRECEDING)"
+    return (
+        daily.select(*named(scope="'state'"), "*")
+        .unionByName(country, allowMissingColumns=True)
+        .select("*", *named(**{f"avg7_{count}": f"avg(new_{count}) {week}" for count in COUNTS}))
+    )
+
+
 def best_states(metric: DataFrame, count: int = 10) -> DataFrame:
     """The states with the lowest death metric; unknown metrics come last, ties go by name."""
     return first_rows(metric, [F.asc_nulls_last("deaths"), "state"], count)

@@ -95,6 +95,30 @@ def test_college_summary_is_exact_but_for_a_close_estimate(spark, data_dir):
     np.testing.assert_allclose(actual["colleges"], exact["colleges"], rtol=0.05)
 
 
+def test_daily_curves_equal_their_sql_up_to_cancellation(spark, data_dir):
+    order = [(name, "ascending") for name in ("scope", "state", "date")]
+    actual = trends.epidemic_curves(spark, data_dir).toArrow().sort_by(order)
+    expected = run_sql(trends_sql.DAILY_CURVES, data_dir).sort_by(order)
+    assert_same_rows(actual.select([0, 1, 2]), expected.select([0, 1, 2]))
+    assert actual.schema.names == expected.schema.names
+    for found, wanted in zip(actual.columns[3:], expected.columns[3:]):
+        largest = np.nanmax(np.abs(expected["new_cases"].to_numpy()), initial=1)
+        np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-14 * largest)
+
+
+@pytest.mark.parametrize("state", ["Great Ossivar", "great ossivar"])
+def test_a_state_report_is_that_state_s_part_of_both_summaries(spark, awkward_dir, state):
+    report = statistics.state_report(spark, awkward_dir, state).cache()
+    colleges, counties = (
+        run_sql(f"SELECT * EXCLUDE (state) FROM ({sql}) WHERE state = '{state}'", awkward_dir)
+        for sql in (statistics_sql.EXACT_COLLEGE_SUMMARY, statistics_sql.COUNTY_SUMMARY)
+    )
+    assert_same_rows(report.where("section = 'counties'").select(counties.column_names), counties)
+    totals = [tuple(row.values())[1:] for row in colleges.to_pylist()] or [(None, None, 0, None, None)]
+    assert report.where("section = 'colleges'").collect() == [("colleges", None, *totals[0], *[None] * 7)]
+    report.unpersist()
+
+
 def test_distinct_estimates_are_close(spark, data_dir):
     counties = f"({extracts_sql.COUNTY_ROWS})"
     sources = {"college": "colleges", "county": counties, "fips": counties, "state": "states"}
