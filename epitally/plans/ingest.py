@@ -1,6 +1,7 @@
 """Batch jobs that load or update stored tables and return what is then stored.
 
-Each is safe to run again on the same ``store``. Without one, a job works in a new folder under
+Each is safe to run again on the same ``store``, and refuses input that it would otherwise skip as
+known although its files have changed. Without a ``store``, a job works in a new folder under
 ``spark.checkpoint.dir``.
 """
 
@@ -16,7 +17,13 @@ from epitally.session import cached
 from epitally.sources.county_lines import CountyDeliveries, parse_lines
 from epitally.sources.storage import scratch_folder
 from epitally.sources.stored_tables import VersionedTable
-from epitally.sources.tables import COUNTY_SCHEMA, YEARLY_COUNTY_TABLES, read_table, read_tables
+from epitally.sources.tables import (
+    COUNTY_SCHEMA,
+    YEARLY_COUNTY_TABLES,
+    read_table,
+    read_tables,
+    table_fingerprint,
+)
 from epitally.study.stores import CountyFeatureStore, CountySeries
 
 
@@ -25,11 +32,11 @@ def county_csv_ingest(
 ) -> DataFrame:
     """Type the raw county lines, quarantine those that don't fit, and list every outcome.
 
-    A store takes each ``delivery`` name once; give new lines a new name to add them.
+    A store takes each ``delivery`` name once; new lines need a new name.
     """
     deliveries = CountyDeliveries(spark, store or scratch_folder(spark, "county-deliveries"))
     with cached(parse_lines(read_table(spark, data_dir, "county_csv_lines"))) as parsed:
-        deliveries.store(parsed, delivery)
+        deliveries.store(parsed, delivery, table_fingerprint(spark, data_dir, "county_csv_lines"))
     return deliveries.outcomes()
 
 
@@ -46,7 +53,7 @@ def county_updates_upsert(
     """Bring the stored county series up to date with the feed of revised and late rows."""
     counties, updates = read_tables(spark, data_dir, "counties", "county_updates")
     series = CountySeries(spark, store or scratch_folder(spark, "county-series"))
-    series.start_from(counties)
+    series.start_from(counties, table_fingerprint(spark, data_dir, "counties"))
     series.merge(updates)
     return series.read()
 
@@ -59,6 +66,7 @@ def incremental_county_features(
     stored = CountyFeatureStore(spark, store or scratch_folder(spark, "county-features"))
     history = []
     for year, table in YEARLY_COUNTY_TABLES.items():
-        stored.add(table, read_table(spark, data_dir, table), masks, states)
+        source = table_fingerprint(spark, data_dir, table)
+        stored.add(table, read_table(spark, data_dir, table), masks, states, source)
         history.append(stored.features(through=table).select(*named(through_year=str(year)), "*"))
     return reduce(DataFrame.union, history)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epitally.functions.expressions import named
 from epitally.functions.text import is_date, matches
-from epitally.sources.csv_records import QUOTED_FIELD
+from epitally.sources.csv_records import QUOTED_FIELD, unquoted
 from epitally.sources.stored_tables import AppendedTable
 from epitally.sources.tables import COUNTY_SCHEMA
 
@@ -31,7 +31,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         WHEN NOT contains(line_text, '"') THEN split(line_text, ',', {width + 1})
         WHEN {well_formed} THEN regexp_extract_all(line_text || ',', '({_FIELD}),', 1)
         ELSE array() END"""
-    texts = {name: _unquoted(f"get(fields, {index})") for index, name in enumerate(_FIELD_TYPES)}
+    texts = {name: unquoted(f"get(fields, {index})") for index, name in enumerate(_FIELD_TYPES)}
     bad_number = " OR ".join(
         f"NOT {matches(name, '-?[0-9]{1,18}')}"
         for name, sql_type in _FIELD_TYPES.items()
@@ -53,11 +53,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _unquoted(field: str) -> str:
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""nullif(if(startswith({field}, '"'), {inner}, {field}), '')"""
-
-
 class CountyDeliveries:
     """Ingested lines under one folder: typed ``rows``, and a ``quarantine`` with the raw text."""
 
@@ -68,12 +63,13 @@ class CountyDeliveries:
             spark, f"{folder}/quarantine", f"{origin}, line_text STRING, problem STRING"
         )
 
-    def store(self, parsed: DataFrame, tag: str) -> None:
+    def store(self, parsed: DataFrame, tag: str, source: str | None = None) -> None:
         """Append the output of ``parse_lines``, without each file's header line, once per tag."""
         body = parsed.where("line_no != 1")
-        good, bad = body.where("problem IS NULL"), body.where("problem IS NOT NULL")
-        self.rows.append(good.select("file_name", "line_no", *_FIELD_TYPES), tag)
-        self.quarantine.append(bad.select("file_name", "line_no", "line_text", "problem"), tag)
+        good = body.where("problem IS NULL")
+        bad = body.where("problem IS NOT NULL").select("file_name", "line_no", "line_text", "problem")
+        self.rows.append(good.select("file_name", "line_no", *_FIELD_TYPES), tag, source)
+        self.quarantine.append(bad, tag, source)
 
     def outcomes(self) -> DataFrame:
         """One row per stored line, with its values or its problem."""

@@ -8,21 +8,26 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epitally.functions.expressions import named, quoted
+from epitally.functions.expressions import named, quoted, text_literal
 from epitally.functions.text import is_date, is_float, is_integer
-from epitally.sources.csv_records import has_quoted_line_break, read_records
+from epitally.sources.csv_records import CsvFile, read_records
+from epitally.session import map_concurrently, small_table
 
 KIND_TYPES = {"date": "date", "integer": "bigint", "float": "double", "text": "string"}
 
 _KIND_TESTS = {"date": is_date, "integer": is_integer, "float": is_float}
+_TYPE_TESTS = {KIND_TYPES[kind]: test for kind, test in _KIND_TESTS.items()}
 _PREVIEW_ROWS = 100
 
+# What ``read_checked`` tells of a record besides its values.
+REJECTION_SCHEMA = "file_name STRING, record STRING, reason STRING"
+
 # RFC 4180: quotes inside a field are doubled, and spaces are part of the value.
 _DIALECT = {
     "header": True,
@@ -31,12 +36,6 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file up to this size is read by a single task in any case.
-SMALL_FILE_BYTES = 128 * 2**20
-
-# Joining lines into records costs shuffles, which pay off only for a file several times as large.
-_REJOIN_FACTOR = 4
-
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write ``rows`` to a new folder of headered CSV files that ``read_csv`` restores."""
@@ -47,11 +46,11 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], by_name: bool = Fa
     """Read files or folders, append them and infer the column types.
 
     The first path names the columns, and the others follow by position unless ``by_name``.
-    Repeated rows stay, and empty text becomes null.
+    Repeated rows stay, and empty text becomes null. An irregular record raises ``ValueError``.
     """
     paths = [paths] if isinstance(paths, str) else paths
     append = DataFrame.unionByName if by_name else DataFrame.union
-    text = reduce(append, (read_csv_as_text(spark, path) for path in paths))
+    text = reduce(append, map_concurrently(spark, partial(read_csv_as_text, spark), paths))
     casts = {
         name: f"CAST({quoted(name)} AS {KIND_TYPES[kind]})"
         for name, kind in infer_kinds(text).items()
@@ -59,21 +58,51 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], by_name: bool = Fa
     return text.select(*named(**casts))
 
 
-def read_csv_as_text(
-    spark: SparkSession, path: str, small_file_bytes: int = SMALL_FILE_BYTES
-) -> DataFrame:
-    """Read every field as text, sharing each large file among many tasks.
+def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read every field of a file or folder as text, under the names in its first header."""
+    records, files = read_records(spark, path)
+    if not files:
+        raise ValueError(f"{path} has no header")
+    names, *_ = map(_header, files)
+    body = _body(records, files)
+    if not all(file.is_regular and len(file.header) == len(names) for file in files):
+        require_regular(body.select(*_rejection(_shape_faults(len(names)))))
+    values = (F.expr(_value_at(place)).alias(name) for place, name in enumerate(names))
+    return body.select(*values)
+
 
-    Only an irregular file, say with a stray quote, has to be read from start to end by one task.
+def read_checked(spark: SparkSession, path: str, schema: str, required: Sequence[str]) -> DataFrame:
+    """Every record with the typed columns of ``schema``, and those of ``REJECTION_SCHEMA``.
+
+    Each file's columns are found by name, in any case and order. Others are ignored, and one that
+    is missing is null unless it is ``required``. ``reason`` is null in a good record.
     """
-    rows = spark.read.options(**_DIALECT, multiLine=True).csv(path)
-    (largest,) = list_files(spark, [path]).selectExpr("coalesce(max(length), 0)").first()
-    if largest > small_file_bytes and not has_quoted_line_break(spark, path):
-        rows = spark.read.options(**_DIALECT).csv(path, rows.schema)
-    elif largest > _REJOIN_FACTOR * small_file_bytes and (records := read_records(spark, path)):
-        fields = F.from_csv("text", rows.schema.toDDL(), _DIALECT)
-        rows = records.select(fields.alias("fields")).select("fields.*")
-    return rows.select(*named(**{name: f"nullif({quoted(name)}, '')" for name in rows.columns}))
+    records, files = read_records(spark, path)
+    fields = StructType.fromDDL(schema).fields
+    parts = [small_table(spark, [], f"{schema}, {REJECTION_SCHEMA}")]
+    for names, alike in itertools.groupby(sorted(files, key=_header), _header):
+        alike, places = list(alike), {name.lower(): place for place, name in enumerate(names)}
+        if missing := [name for name in required if name not in places]:
+            raise ValueError(f"missing columns {missing} in {alike[0].name}; found {names}")
+        faults, values = _shape_faults(len(names)), {}
+        for field in fields:
+            text = _value_at(places[field.name]) if field.name in places else "string(NULL)"
+            sql_type = field.dataType.simpleString()
+            values[field.name] = f"try_cast({text} AS {sql_type})"
+            if sql_type in _TYPE_TESTS:
+                unfit = f"{text} IS NOT NULL AND NOT {_TYPE_TESTS[sql_type](text)}"
+                faults[f"{field.name} is not a {sql_type}"] = unfit
+        body = _body(records, alike)
+        if len(alike) < len(files):
+            body = body.where(f"file IN ({', '.join(text_literal(file.name) for file in alike)})")
+        parts.append(body.select(*named(**values), *_rejection(faults)))
+    return reduce(DataFrame.union, parts)
+
+
+def require_regular(checked: DataFrame) -> None:
+    """Raise ``ValueError`` with the file and the text of a rejected record, if there is any."""
+    if rejected := checked.where("reason IS NOT NULL").first():
+        raise ValueError(f"{rejected.file_name}: {rejected.reason} in {rejected.record[:200]!r}")
 
 
 def infer_kinds(text: DataFrame) -> dict[str, str]:
@@ -103,10 +132,33 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
     return rows.select(*named(**casts))
 
 
-def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The ``path``, ``length`` and ``modificationTime`` of every file; no content is read."""
-    files = spark.read.format("binaryFile").load(list(paths))
-    return files.select("path", "length", "modificationTime")
+def _header(file: CsvFile) -> list[str]:
+    """A file's column names; one without a name is called after its place, as Spark does."""
+    if file.header is None:
+        raise ValueError(f"{file.name}: stray quote or carriage return in the header")
+    return [name or f"_c{place}" for place, name in enumerate(file.header)]
+
+
+def _body(records: DataFrame, files: Sequence[CsvFile]) -> DataFrame:
+    return records.where(f"line NOT IN ({', '.join(f'{file.header_line}L' for file in files)})")
+
+
+def _value_at(place: int) -> str:
+    return f"nullif(get(fields, {place}), '')"
+
+
+def _shape_faults(width: int) -> dict[str, str]:
+    return {
+        "stray quote or carriage return": "fields IS NULL",
+        "wrong field count": f"size(fields) != {width}",
+    }
+
+
+def _rejection(faults: dict[str, str]) -> list[Column]:
+    """The columns of ``REJECTION_SCHEMA``, with the first reason whose condition holds."""
+    cases = " ".join(f"WHEN {fault} THEN {text_literal(reason)}" for reason, fault in faults.items())
+    record = "coalesce(text, array_join(fields, ','))"
+    return named(file_name="file", record=record, reason=f"CASE {cases} END")
 
 
 def _unrefuted(text: DataFrame, claims: list[tuple[str, str]]) -> dict[tuple[str, str], int]:

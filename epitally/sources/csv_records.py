@@ -1,13 +1,18 @@
-"""Finding the records of large CSV files in parallel, though quoted fields hold line breaks.
+"""Finding the records of CSV files in parallel, by one grammar for files of every size.
 
-Spark reads such a file in a single task, because a task that starts in the middle can't know
-whether it starts inside quotes. But a line starts inside quotes exactly when an odd number of
-quote characters comes before it, and that is a running sum: within each block of a file by a
-window, and across blocks from one summary row per block.
+A record ends at LF or CRLF outside quotes, and empty lines between records are skipped. A field is
+wholly quoted, with inner quotes doubled, or holds no comma, quote or line end. A line that can't
+continue an open field starts a record, so a stray or unclosed quote spoils just its own.
+
+Spark's reader needs a single task for a file whose fields may hold line breaks. But whether a line
+ends inside quotes follows from the line and from whether it began inside them, and such steps can
+be chained: within each block of a file by a window, and across blocks from one row per block.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from epitally.functions.expressions import named
@@ -20,62 +25,149 @@ _OPEN_FIELD = '"[^"]*+(?:""[^"]*+)*+'
 QUOTED_FIELD = f'{_OPEN_FIELD}"'
 _FIELD = rf'(?:{QUOTED_FIELD}|[^,"\r]*+)'
 
-_ODD_QUOTES = """(length(value) - length(replace(value, '"'))) % 2"""
 _IN_BLOCK = "OVER (PARTITION BY file, block ORDER BY line)"
 _IN_FILE = "OVER (PARTITION BY file ORDER BY block)"
 
 
-def has_quoted_line_break(spark: SparkSession, path: str) -> bool:
-    """Whether any line leaves a quote open, so that lines and records are not the same."""
-    return not spark.read.text(path).where(f"{_ODD_QUOTES} = 1").isEmpty()
+class CsvFile(NamedTuple):
+    """A file's first record and its ``line``, and whether all records are regular and as wide."""
 
+    name: str
+    header_line: int
+    header: list[str] | None
+    is_regular: bool
+    has_open_lines: bool
 
-def read_records(spark: SparkSession, path: str) -> DataFrame | None:
-    """The ``text`` of every record after each file's header; ``None`` if a file is irregular."""
-    lines = materialize(_numbered_lines(spark, path))
-    from_field_start = """if(continues, '"' || value, value)"""
-    well_formed = matches(from_field_start, rf"(?:{_FIELD},)*+(?:{_FIELD}\r?|{_OPEN_FIELD})")
-    if not lines.where(f"NOT {well_formed} OR file_left_open").isEmpty():
-        return None
-    in_order = "transform(sort_array(collect_list(struct(block, line, value))), each -> each.value)"
-    return (
-        lines.where("record > 1")
-        .groupBy("file", "record")
-        .agg(*named(text=rf"regexp_replace(array_join({in_order}, '\n'), r'\r\z', '')"))
-        .where("text != ''")
-        .select("text")
-    )
 
+def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, list[CsvFile]]:
+    """Parse a file or folder once into shared storage; also describe each file that isn't blank.
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line with the number of its record in the file, and whether it ``continues`` one."""
+    A record has its ``file``, a unique ``line`` id and its ``fields``, which are null if it breaks
+    the grammar. Unless the fields spell it, its raw ``text`` is kept as well.
+    """
     place = named(
         file="_metadata.file_path",
         block="_metadata.file_block_start",
         line="monotonically_increasing_id()",
     )
-    lines = (
-        spark.read.text(path, lineSep="\n")
-        .select("value", *place, *named(odd=_ODD_QUOTES))
-        .select("*", *named(flipped=f"(sum(odd) {_IN_BLOCK} - odd) % 2"))
+    lines = spark.read.text(path, lineSep="\n").select(*place, "value")
+    records = _parsed(lines)
+    files = _survey(records)
+    if any(file.has_open_lines for file in files):
+        records = _parsed(_rejoined(lines))
+        files = _survey(records)
+    return records, files
+
+
+def unquoted(field: str) -> str:
+    """The value of a well-formed field; empty text is null."""
+    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""nullif(if(startswith({field}, '"'), {inner}, {field}), '')"""
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    text = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
+    plain = r"""NOT (contains(text, '"') OR contains(text, '\r'))"""
+    fields = f"""CASE
+        WHEN {plain} THEN split(text, ',')
+        WHEN {matches("text", f"{_FIELD}(?:,{_FIELD})*+")} THEN transform(
+            regexp_extract_all(text || ',', r'({_FIELD}),', 1), field -> {unquoted("field")}) END"""
+    return materialize(
+        lines.where(r"value NOT IN ('', '\r')")
+        .select("file", "block", "line", *named(text=text))
+        .select("file", "block", "line", *named(fields=fields, text=f"if({plain}, NULL, text)"))
+    )
+
+
+def _survey(records: DataFrame) -> list[CsvFile]:
+    """One entry per file, like the listing that Spark itself holds."""
+    width = "if(fields IS NULL, -1, size(fields))"
+    files = records.groupBy("file").agg(
+        *named(
+            first="min_by(struct(line, fields), struct(block, line))",
+            is_regular=f"min({width}) = max({width}) AND min({width}) > 0",
+            has_open_lines=f"bool_or(fields IS NULL AND {_ends_open('text')})",
+        )
+    )
+    found = files.select("file", "first.*", "is_regular", "has_open_lines").collect()
+    return sorted(CsvFile(*file) for file in found)
+
+
+def _ends_open(line: str) -> str:
+    return matches(line, f"(?:{_FIELD},)*+{_OPEN_FIELD}")
+
+
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """The lines, with those of each record that spans several put together.
+
+    The lines after a quote that is never closed stay apart, as the records that they are.
+    """
+    numbered = materialize(_with_record_ids(lines))
+    parts = numbered.where("continues OR ends_open")
+    verdicts = (
+        parts.groupBy("record", "block")
+        .agg(*named(closed="bool_or(NOT ends_open)"))
+        .select("record", "block", *named(whole="bool_or(closed) OVER (PARTITION BY record)"))
+    )
+    in_order = "transform(sort_array(collect_list(struct(block, line, value))), each -> each.value)"
+    joined = (
+        parts.join(verdicts, ["record", "block"])
+        .groupBy("file", *named(first_line="if(whole, record, line)"))
+        .agg(*named(block="min(block)", value=rf"array_join({in_order}, '\n')"))
+        .withColumnRenamed("first_line", "line")
     )
-    blocks = (
-        lines.groupBy("file", "block")
-        .agg(*named(quotes="sum(odd)", size="count(*)", flipped_lines="sum(flipped)"))
-        .select("*", *named(opened=f"(sum(quotes) {_IN_FILE} - quotes) % 2"))
-        .select("*", *named(starts="if(opened = 1, flipped_lines, size - flipped_lines)"))
-        .select(
-            "file",
-            "block",
-            "opened",
-            *named(
-                earlier=f"sum(starts) {_IN_FILE} - starts",
-                file_left_open="sum(quotes) OVER (PARTITION BY file) % 2 = 1",
-            ),
+    return numbered.where("NOT (continues OR ends_open)").select(lines.columns).unionByName(joined)
+
+
+def _with_record_ids(lines: DataFrame) -> DataFrame:
+    """Give each line the ``record`` it belongs to, named after that record's first line."""
+    inside = """('"' || value)"""
+    fits_inside = matches(inside, rf"(?:{_FIELD},)*+(?:{_FIELD}\r?|{_OPEN_FIELD})")
+    steps = lines.select("*", *named(can_continue=fits_inside, from_closed=_ends_open("value")))
+    from_open = named(from_open=f"if(can_continue, {_ends_open(inside)}, from_closed)")
+    lines = _chained(steps.select("*", *from_open), _IN_BLOCK)
+    blocks = lines.groupBy("file", "block").agg(
+        *named(
+            from_closed="max_by(from_closed, line)",
+            from_open="max_by(from_open, line)",
+            start_if_closed="max(if(before_if_closed AND can_continue, NULL, line))",
+            start_if_open="max(if(before_if_open AND can_continue, NULL, line))",
         )
     )
-    numbering = named(
-        continues="flipped != opened", record=f"earlier + sum(int(flipped = opened)) {_IN_BLOCK}"
+    last_start = f"last(if(before_if_closed, start_if_open, start_if_closed), true) {_IN_FILE}"
+    entries = named(opened="before_if_closed", carried=f"lag(last_start) {_IN_FILE}")
+    blocks = _chained(blocks, _IN_FILE).select("*", *named(last_start=last_start))
+    state = named(
+        continues="can_continue AND if(opened, before_if_open, before_if_closed)",
+        ends_open="if(opened, from_open, from_closed)",
+    )
+    return (
+        lines.join(blocks.select("file", "block", *entries), ["file", "block"])
+        .select("file", "block", "line", "value", "carried", *state)
+        .select("*", *named(record=f"coalesce(max(if(continues, NULL, line)) {_IN_BLOCK}, carried)"))
+    )
+
+
+def _chained(steps: DataFrame, window: str) -> DataFrame:
+    """Turn each step's ``from_closed`` and ``from_open`` into those of all steps up to it.
+
+    They tell whether a quote is open afterwards, for either state before. A step keeps the state,
+    swaps it or fixes it, so the state is the last fixed one, swapped as often as there were swaps
+    since. ``before_if_closed`` and ``before_if_open`` tell the same of the steps before it.
+    """
+    swapped = f"count_if(from_closed AND NOT from_open) {window} % 2 = 1"
+    fixed = f"last(if(from_closed = from_open, from_closed != swapped, NULL), true) {window}"
+    after = named(
+        from_closed="coalesce(fixed, false) != swapped", from_open="coalesce(fixed, true) != swapped"
+    )
+    before = named(
+        before_if_closed=f"lag(from_closed, 1, false) {window}",
+        before_if_open=f"lag(from_open, 1, true) {window}",
+    )
+    return (
+        steps.select("*", *named(swapped=swapped))
+        .select("*", *named(fixed=fixed))
+        .drop("from_closed", "from_open")
+        .select("*", *after)
+        .select("*", *before)
     )
-    joined = lines.join(blocks, ["file", "block"])
-    return joined.select("file", "block", "line", "value", "file_left_open", *numbering)

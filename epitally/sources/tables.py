@@ -1,14 +1,20 @@
-"""The input tables: their names, their schemas, and batch and streaming Parquet readers.
+"""The input tables: their names, their schemas, and batch and streaming readers.
 
-A data folder holds one ``<table>.parquet`` per table, either a file or a folder of files.
-Schemas list only the columns that the jobs use; any others are ignored.
+A data folder holds one ``<table>.parquet`` per table, either a file or a folder of files. Where
+there is none, batch jobs read ``<table>.csv``. Schemas list only the columns that the jobs use.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from epitally.sources.storage import exists
+from epitally.session import map_concurrently
+from epitally.sources.csv_files import read_checked, require_regular
+from epitally.sources.storage import exists, fingerprint
+from epitally.sources.stored_tables import VersionedTable
 
 COUNTS = ("cases", "deaths")
 MASK_ANSWERS = ("never", "rarely", "sometimes", "frequently", "always")
@@ -34,21 +40,51 @@ SCHEMAS = {
     ),
 }
 
+# The sources' other columns, which no job needs but a conversion keeps.
+UNUSED_COLUMNS = {
+    "states": "fips BIGINT",
+    "colleges": "city STRING, notes STRING",
+    "facilities": "facility_id BIGINT, facility_name STRING, facility_type STRING, notes STRING",
+}
+
 
 def stored_names(table: str) -> list[str]:
     """The stored tables behind a name: ``counties`` is the yearly tables appended."""
     return list(YEARLY_COUNTY_TABLES.values()) if table == "counties" else [table]
 
 
+def column_names(table: str) -> list[str]:
+    """The columns that the jobs use."""
+    return StructType.fromDDL(SCHEMAS[table]).names
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one table with its declared schema; ``counties`` is one scan over all years."""
-    paths = [f"{data_dir}/{name}.parquet" for name in stored_names(table)]
-    return spark.read.schema(SCHEMAS[table]).parquet(*paths)
+    """Read one table with its declared schema; ``counties`` is one scan over all years.
+
+    An irregular record in a CSV file raises ``ValueError``.
+    """
+    paths = _locations(spark, data_dir, table)
+    csv_paths = [path for path in paths if path.endswith(".csv")]
+
+    def parse(path: str) -> DataFrame:
+        checked = read_checked(spark, path, SCHEMAS[table], column_names(table))
+        require_regular(checked)
+        return checked.select(column_names(table))
+
+    parts = map_concurrently(spark, parse, csv_paths)
+    if parquet_paths := [path for path in paths if path not in csv_paths]:
+        parts.append(spark.read.schema(SCHEMAS[table]).parquet(*parquet_paths))
+    return reduce(DataFrame.union, parts)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     """Read several tables, in the order given."""
-    return [read_table(spark, data_dir, table) for table in tables]
+    return map_concurrently(spark, lambda table: read_table(spark, data_dir, table), tables)
+
+
+def table_fingerprint(spark: SparkSession, data_dir: str, table: str) -> str:
+    """A short text that changes whenever the table's files do."""
+    return fingerprint(spark, _locations(spark, data_dir, table))
 
 
 def stream_table(
@@ -61,14 +97,30 @@ def stream_table(
     """
     if not exists(spark, data_dir):
         raise FileNotFoundError(data_dir)
-    names = ",".join(stored_names(table))
+    paths = (path for name in stored_names(table) for path in _parquet_paths(spark, data_dir, name))
+    names = ",".join(path.removeprefix(data_dir).strip("/") for path in paths)
     return (
         spark.readStream.schema(SCHEMAS[table])
         .option("maxBytesPerTrigger", batch_bytes)
-        .parquet(f"{data_dir}/{{{names}}}.parquet")
+        .parquet(f"{data_dir}/{{{names}}}")
     )
 
 
 def prefix_counts(rows: DataFrame, prefix: str) -> DataFrame:
     """Rename ``cases`` and ``deaths`` to ``<prefix>_cases`` and ``<prefix>_deaths``."""
     return rows.withColumnsRenamed({count: f"{prefix}_{count}" for count in COUNTS})
+
+
+def _locations(spark: SparkSession, data_dir: str, table: str) -> list[str]:
+    paths = []
+    for name in stored_names(table):
+        stem = f"{data_dir}/{name}"
+        only_csv = not exists(spark, f"{stem}.parquet") and exists(spark, f"{stem}.csv")
+        paths += [f"{stem}.csv"] if only_csv else _parquet_paths(spark, data_dir, name)
+    return paths
+
+
+def _parquet_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The current version of a converted table, or else the plain file or folder."""
+    path = f"{data_dir}/{name}.parquet"
+    return VersionedTable(spark, path, SCHEMAS[name]).folders() or [path]

@@ -8,6 +8,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from epitally.sources.tables import stored_names
+from epitally.study.csv_sources import SOURCES
 from tests.made_up_tables import STORED_TABLES
 
 
@@ -19,6 +21,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def export_csv(data_dir: str, folder) -> str:
+    """Write the sources with another program, all their columns included."""
+    for table in (table for source in SOURCES for table in stored_names(source)):
+        duckdb.execute(f"COPY (FROM '{data_dir}/{table}.parquet') TO '{folder}/{table}.csv'")
+    return str(folder)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ by rounding noise."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))

@@ -6,16 +6,20 @@ import random
 from datetime import date
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
+from epitally import cli
+from epitally.plans import statistics
+from epitally.plans.from_csv import convert_sources
 from epitally.plans.ingest import county_csv_ingest
 from epitally.session import small_table
 from epitally.sources.county_lines import CountyDeliveries, parse_lines
-from epitally.sources.csv_files import conform, read_csv, read_csv_as_text, write_csv
+from epitally.sources.csv_files import conform, read_checked, read_csv, read_csv_as_text, write_csv
+from epitally.sources.tables import read_table
 from tests import support
 from tests.made_up_tables import LINES
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, export_csv, tuples
 
 
 def test_typed_rows_survive_a_round_trip(spark, tmp_path):
@@ -30,7 +34,7 @@ def test_typed_rows_survive_a_round_trip(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path / "table.csv")), table)
 
 
-@settings(max_examples=4, deadline=None, derandomize=True, database=None)
+@settings(max_examples=4, deadline=None, derandomize=True, phases=[Phase.generate])
 @given(st.lists(st.text('",\n\r\t\\ #a ﻿', min_size=1), min_size=60, max_size=80))
 def test_any_mix_of_special_characters_survives(spark, tmp_path_factory, texts):
     path = str(tmp_path_factory.mktemp("csv") / "texts.csv")
@@ -83,7 +87,7 @@ def test_a_large_file_is_split_among_tasks(spark, tmp_path):
     lines = "".join(f'{number},"a, ""b"""\n' for number in range(2000))
     (tmp_path / "big.csv").write_text("id,note\n" + lines)
     with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        loaded = read_csv_as_text(spark, str(tmp_path / "big.csv"), small_file_bytes=4096)
+        loaded = read_csv_as_text(spark, str(tmp_path / "big.csv"))
         assert loaded.selectExpr("spark_partition_id()").distinct().count() > 1
         assert tuples(loaded.groupBy("note").count()) == [('a, "b"', 2000)]
 
@@ -101,20 +105,90 @@ def test_records_that_span_lines_and_blocks_are_put_together(spark, tmp_path, li
         with open(tmp_path / f"{number}.csv", "w", newline="", encoding="utf-8") as file:
             csv.writer(file, lineterminator=line_end).writerows([["a.b", "c d", "e"], *part, []])
     with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "900"}):
-        loaded = read_csv_as_text(spark, str(tmp_path), small_file_bytes=900)
+        loaded = read_csv_as_text(spark, str(tmp_path))
         assert "FileScan csv" not in support.final_plan(loaded)
     assert_same_rows(loaded, small_table(spark, records, "`a.b` STRING, `c d` STRING, e STRING"))
 
 
+@pytest.mark.parametrize(
+    ("text", "rows"),
+    [
+        ("a,b\r\n1,2\n3,4\n5,6\n", [("1", "2"), ("3", "4"), ("5", "6")]),
+        ("a,b\n1,2\r\n3,4\r\n5,6\n", [("1", "2"), ("3", "4"), ("5", "6")]),
+        ('a,b\r\n1,"x\r\ny"\r\n2,z\r\n', [("1", "x\r\ny"), ("2", "z")]),
+        ("a\nx\n \na\n", [(" ",), ("a",), ("x",)]),
+        ('\na,b\n1,"x\ny"\n2,z', [("1", "x\ny"), ("2", "z")]),
+    ],
+    ids=["CRLF header", "CRLF rows", "quoted CRLF", "blank and header as values", "empty first line"],
+)
+def test_line_ends_and_blank_lines_lose_nothing(spark, tmp_path, text, rows):
+    (tmp_path / "lines.csv").write_text(text, newline="")
+    assert tuples(read_csv_as_text(spark, str(tmp_path))) == rows
+
+
+@settings(max_examples=2, deadline=None, derandomize=True, phases=[Phase.generate])
+@given(st.randoms(use_true_random=True))
+def test_the_size_of_splits_changes_no_row(spark, tmp_path_factory, draw):
+    def written(value):
+        plain = not set(value) & set(',"\r\n') and draw.random() < 0.8
+        return value if plain else '"' + value.replace('"', '""') + '"'
+
+    pieces = ["a", " ", ",", '"', '",', ',"', "\n", "\r\n", "\r"]
+    records = [["".join(draw.choices(pieces, k=draw.randrange(5))) for _ in "ab"] for _ in range(60)]
+    lines = ["\r\n" * 40 + "a,b", *(",".join(map(written, record)) for record in records)]
+    path = tmp_path_factory.mktemp("csv") / "mixed.csv"
+    ends = ["\n", "\r\n", "\n\n", "\r\n\r\n\n"]
+    path.write_text("".join(line + draw.choice(ends) for line in lines), newline="")
+    expected = small_table(spark, ((a or None, b or None) for a, b in records), "a STRING, b STRING")
+    for size in ("37", "300", "128m"):
+        with support.settings(spark, {"spark.sql.files.maxPartitionBytes": size}):
+            assert_same_rows(read_csv_as_text(spark, str(path)), expected)
+
+
 @pytest.mark.parametrize(
     "text",
-    ['a,b\n1,5" tall\n2,x\n', 'a,b\n1,"never closed\n2,x\n', 'a,b,c\r1,"x\ry",2\r3,4,5\r'],
-    ids=["stray quote", "unclosed quote", "carriage returns only"],
+    ['a,b\n1,5" tall\n2,x\n', 'a,b\n1,"never closed\n2,x\n', "a,b\r1,2\r3,4\r", "a,b\n1\n"],
+    ids=["stray quote", "unclosed quote", "carriage returns only", "short record"],
 )
-def test_an_irregular_file_is_read_alike_whether_large_or_small(spark, tmp_path, text):
+def test_an_irregular_record_is_an_error_that_names_its_file(spark, tmp_path, text):
     (tmp_path / "odd.csv").write_text(text, newline="")
-    large, small = (read_csv_as_text(spark, str(tmp_path), limit) for limit in (1, 10**6))
-    assert_same_rows(large, small)
+    with pytest.raises(ValueError, match="odd.csv: (stray|wrong)"):
+        read_csv_as_text(spark, str(tmp_path))
+
+
+def test_irregular_records_spoil_no_others_and_force_no_single_task(spark, tmp_path):
+    stray, count = "stray quote or carriage return", "wrong field count"
+    bad = {'1,5" tall': stray, '2,"open': stray, "3": count, "x,y": "id is not a bigint", '4,"end': stray}
+    good = [f'{number},"a\nb"' if number % 50 == 25 else f"{number},c" for number in range(500)]
+    lines = [line for at, odd in enumerate(bad) for line in (*good[100 * at : 100 * at + 99], odd, good[100 * at + 99])]
+    (tmp_path / "first.csv").write_text("\n".join(["ID,Note", *lines]))
+    (tmp_path / "second.csv").write_text("extra,id\nignored,500\n")
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        checked = read_checked(spark, str(tmp_path), "id BIGINT, note STRING", required=["id"])
+    assert dict(checked.where("reason IS NOT NULL").select("record", "reason").collect()) == bad
+    assert tuples(checked.where("reason IS NULL").select("id")) == list(zip(range(501)))
+
+    (tmp_path / "first.csv").write_text("\n".join(["id,note", '9,5" tall', *["1,c"] * 1000]))
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        checked = read_checked(spark, str(tmp_path / "first.csv"), "id BIGINT", required=["id"])
+    assert checked.selectExpr("spark_partition_id()").distinct().count() > 5
+
+
+def test_jobs_read_csv_files_directly_or_after_a_conversion(spark, awkward_dir, tmp_path):
+    csv_dir, converted = export_csv(awkward_dir, tmp_path), str(tmp_path / "converted")
+    cli.main(["college_summary", csv_dir, "--state", "Avon", "--output", f"{tmp_path}/out"], spark)
+    convert_sources(spark, csv_dir, converted)
+    report = statistics.college_summary(spark, converted, "Avon")
+    assert_same_rows(report, spark.read.parquet(f"{tmp_path}/out"))
+    assert_same_rows(read_table(spark, converted, "masks"), read_table(spark, awkward_dir, "masks"))
+
+    (tmp_path / "states.csv").write_text("STATE,date,cases,deaths\nAvon,2021-01-02,5,\nZed,soon,1,1\n")
+    stored = convert_sources(spark, csv_dir, converted).where("source = 'states'")
+    assert stored.select("date", "state", "cases").collect() == [(date(2021, 1, 2), "Avon", 5)]
+    (rejected,) = spark.read.parquet(f"{converted}/quarantine/states/*").collect()
+    assert rejected[1:] == ("Zed,soon,1,1", "date is not a date") and "states.csv" in rejected.file_name
+    with pytest.raises(ValueError, match="states.csv: date is not a date"):
+        read_table(spark, csv_dir, "states")
 
 
 def test_conforming_ignores_case_and_extra_columns_but_not_missing_ones(spark):

@@ -7,9 +7,11 @@ import pytest
 
 from epitally.plans import features_sql, ingest, ingest_sql
 from epitally.plans.extracts_sql import COUNTY_ROWS
+from epitally.sources import stored_tables
 from epitally.sources.storage import scratch_folder, shared_root, write_once
 from epitally.sources.stored_tables import AppendedTable, VersionedTable
 from epitally.sources.tables import YEARLY_COUNTY_TABLES, read_table, read_tables
+from epitally.streaming.latest_counts import LatestCountStream
 from epitally.study.stores import CountyFeatureStore, CountySeries
 from tests import made_up_tables
 from tests.support import assert_same_rows, run_sql
@@ -77,6 +79,47 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
         VersionedTable(spark, str(tmp_path), "id BIGINT", partition="id div 5").read()
 
 
+def test_a_read_lists_no_version(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path), "id BIGINT", partition="id")
+    for value in range(3):
+        table.write(spark.range(value, value + 1), str(value))
+    listed, list_folder = [], stored_tables.list_folder
+    monkeypatch.setattr(stored_tables, "list_folder", lambda *given: listed.append(given[1]) or list_folder(*given))
+    assert (ids(table.read()), listed) == ([0, 1, 2], [str(tmp_path)])
+
+
+def test_logged_changes_are_compacted_once_they_outweigh_the_rest(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id BIGINT")
+    layers = []
+    for number in range(10):
+        table.log(spark.range(number, number + 2, numPartitions=1), lambda rows: rows.distinct(), str(number))
+        layers.append(len(table.folders()))
+    assert layers == [*range(1, 9), 1, 2]
+    assert ids(table.read().distinct()) == list(range(11))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [ingest.county_csv_ingest, ingest.county_updates_upsert, ingest.incremental_county_features],
+    ids=lambda job: job.__name__,
+)
+def test_other_input_under_a_known_name_is_refused(spark, empty_dir, small_dir, tmp_path, job):
+    job(spark, empty_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="other input"):
+        job(spark, small_dir, str(tmp_path))
+
+
+def test_a_batch_of_updates_stores_no_more_rows_than_it_has(spark, medium_dir, tmp_path):
+    counties, updates = read_tables(spark, medium_dir, "counties", "county_updates")
+    series, latest = CountySeries(spark, f"{tmp_path}/series"), LatestCountStream(spark, str(tmp_path))
+    series.start_from(counties)
+    latest.apply(updates, "backlog")
+    series.merge(updates.limit(100))
+    latest.apply(updates.limit(100), "batch")
+    for table in (series.table, latest.latest):
+        assert 0 < table.read_changed(table.tags()[-1]).count() <= 100 < table.read().count() / 5
+
+
 def test_cleaning_up_spares_earlier_runs_and_anything_still_read(spark, tmp_path):
     earlier, table = (VersionedTable(spark, str(tmp_path), "id BIGINT", "id % 2") for _ in range(2))
     earlier.write(spark.range(2), "earlier")
