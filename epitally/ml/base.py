@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from dataclasses import dataclass
-from typing import ClassVar
+from collections.abc import Callable, Generator, Mapping, Sequence
+from dataclasses import dataclass, fields, replace
+from itertools import batched, product
+from typing import Any, ClassVar, TypeVar
 
 import numpy as np
 from pyspark import ml
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.param import Param
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from epitally.functions.expressions import named
-from epitally.ml.dataset import TrainingSet
+from epitally.ml.dataset import Target, TrainingSet
+from epitally.ml.shards import Statistic, Sums
+from epitally.session import map_concurrently
+
+Result = TypeVar("Result")
 
 
 class CannotFit(ValueError):
@@ -42,7 +50,10 @@ class Abstention(Model):
 
 @dataclass(eq=False)
 class Classifier(ml.Estimator):
-    """Settings for a fit. ``outputs`` declares what the model adds besides ``prediction``."""
+    """Settings for a fit. ``outputs`` declares what the model adds besides ``prediction``.
+
+    Every setting is also a ``Param``, as in ``getParam("cost")``, for MLlib's parameter grids.
+    """
 
     outputs: ClassVar[dict[str, str]] = {}
 
@@ -50,30 +61,123 @@ class Classifier(ml.Estimator):
         super().__init__()
 
     @abstractmethod
-    def learn(self, train: TrainingSet) -> Model:
+    def learn(self, train: Target) -> Model:
         """Fit a fresh model to a shared training set, or raise ``CannotFit``."""
 
-    def learn_or_abstain(self, train: TrainingSet) -> Model:
+    def learn_or_abstain(self, train: Target) -> Model:
         """As ``learn``, but unfit training rows give an ``Abstention`` instead of an error."""
         try:
             return self.learn(train)
         except CannotFit as problem:
             return Abstention(str(problem), self.outputs)
-        except np.linalg.LinAlgError as problem:
-            return Abstention(f"the features are too extreme to solve for: {problem}", self.outputs)
+
+    def learn_each(self, targets: Sequence[Target]) -> list[Model]:
+        """A model or an abstention for each labelling of one training set."""
+        return map_concurrently(targets[0].spark, self.learn_or_abstain, targets)
+
+    def predict_each(self, models: Sequence[Model], rows: DataFrame) -> DataFrame:
+        """Add ``predictions``: an array with that of each of this classifier's models."""
+        own, added = rows.columns, [f"prediction_{number}" for number in range(len(models))]
+        for name, model in zip(added, models):
+            rows = model.transform(rows).select(*rows.columns, F.col("prediction").alias(name))
+        return rows.select(*own, F.array(*added).alias("predictions"))
+
+    @property
+    def params(self) -> list[Param]:
+        return [Param(self, setting.name, "see the class's description") for setting in fields(self)]
+
+    def hasParam(self, name: str) -> bool:
+        return any(param.name == name for param in self.params)
+
+    def getParam(self, name: str) -> Param:
+        return {param.name: param for param in self.params}[name]
+
+    def copy(self, extra: Mapping[Param, Any] | None = None) -> Classifier:
+        changes = {param.name: value for param, value in (extra or {}).items() if param in self.params}
+        twin = replace(self, **changes)
+        twin.uid = self.uid
+        return twin
 
     def _fit(self, rows: DataFrame) -> Model:
         with TrainingSet(rows) as train:
-            return self.learn(train)
+            return self.learn(train.targets[0])
+
+
+# Yields a statistic, is sent its sums over the training rows, and so on until it returns a model.
+Solver = Generator[Statistic, Sums, Model]
 
 
-def require_rows(train: TrainingSet, least: int = 1) -> None:
+@dataclass(eq=False)
+class SummingClassifier(Classifier):
+    """A classifier that needs only sums over the rows, so that many fits can share each pass."""
+
+    @abstractmethod
+    def solve(self, train: Target) -> Solver:
+        """Ask for sums until they determine a model, or raise ``CannotFit``."""
+
+    def learn(self, train: Target) -> Model:
+        (model,) = _solve_together([(self, train)])
+        if isinstance(model, Abstention):
+            raise CannotFit(model.reason)
+        return model
+
+
+def learn_all(
+    classifiers: Sequence[Classifier],
+    targets: Sequence[Target],
+    then: Callable[[Classifier, list[Model]], Result],
+) -> list[Result]:
+    """Fit each classifier to every target, and return ``then(classifier, its models)`` for each.
+
+    All summing classifiers advance together, one Spark job per step. The others run beside them.
+    """
+    spark = targets[0].spark
+    summing = [each for each in classifiers if isinstance(each, SummingClassifier)]
+
+    def finish(group: list[Classifier]) -> dict[Classifier, Result]:
+        if group is summing:
+            fitted = batched(_solve_together(list(product(group, targets))), len(targets))
+        else:
+            fitted = [classifier.learn_each(targets) for classifier in group]
+        results = map_concurrently(spark, lambda fit: then(fit[0], list(fit[1])), zip(group, fitted))
+        return dict(zip(group, results))
+
+    groups = [summing, *([each] for each in classifiers if each not in summing)]
+    results = {}
+    for some in map_concurrently(spark, finish, groups):
+        results |= some
+    return [results[classifier] for classifier in classifiers]
+
+
+def _solve_together(fits: Sequence[tuple[SummingClassifier, Target]]) -> list[Model]:
+    """Run solvers on targets of one training set, with one pass for each step of all of them."""
+    solvers = [classifier.solve(target) for classifier, target in fits]
+    models, answers = {}, dict.fromkeys(range(len(fits)))
+    while True:
+        requests = {}
+        for number, sums in answers.items():
+            classifier, target = fits[number]
+            try:
+                requests[number] = target.labelling, solvers[number].send(sums)
+            except StopIteration as finished:
+                models[number] = finished.value
+            except CannotFit as problem:
+                models[number] = Abstention(str(problem), classifier.outputs)
+            except np.linalg.LinAlgError as problem:
+                reason = f"the features are too extreme to solve for: {problem}"
+                models[number] = Abstention(reason, classifier.outputs)
+        if not requests:
+            return [models[number] for number in range(len(fits))]
+        answers = dict(zip(requests, target.source.shards.sum(list(requests.values()))))
+
+
+def require_rows(train: Target, least: int = 1) -> None:
     """Raise ``CannotFit`` if there are fewer training rows than ``least``."""
     if train.size < least:
         raise CannotFit(f"too few training rows: {train.size}, of {least} needed")
 
 
-def require_both_classes(train: TrainingSet, least: int = 1) -> None:
+def require_both_classes(train: Target, least: int = 1) -> None:
     """Raise ``CannotFit`` if either class has fewer training rows than ``least``."""
     for label, size in enumerate(train.class_sizes):
         if size < least:
@@ -96,7 +200,7 @@ class FromMLlib(Classifier):
 
     estimator: ml.Predictor
 
-    def learn(self, train: TrainingSet) -> Model:
+    def learn(self, train: Target) -> Model:
         require_both_classes(train)
         estimator = self.estimator.copy().setFeaturesCol("vector").setLabelCol("label")
         return _MLlibModel(estimator.setPredictionCol("prediction").fit(with_vectors(train.rows)))

@@ -4,25 +4,34 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.arithmetic import is_finite
 from epitally.functions.expressions import named, quoted
 from epitally.functions.vectors import to_matrix
-from epitally.ml.shards import Shards
+from epitally.ml.shards import LEFT_OUT, Shards
 from epitally.operators.sampling import hash_sample
 from epitally.sources.storage import materialize
 
 IS_LABELLED = "label IN (0, 1)"
 
-# A small table is spread over a few shards; a large one gets as many as keep each under the limit.
-_FEW_SHARDS = 8
+# Every core gets a shard if there are rows enough, and no shard holds more than so many values.
 _SMALL_SHARD_ROWS = 2_500
 _SHARD_VALUES = 4_000_000
 
+# The rows drawn at least, so that one sample serves all classifiers at their usual settings.
+_SAMPLE_ROWS = 4096
+
+
+def is_complete(features: Sequence[str]) -> str:
+    """Whether all the named features are finite."""
+    return " AND ".join(is_finite(f"double({quoted(name)})") for name in features)
+
 
 def assemble(
     rows: DataFrame, key: str, features: Sequence[str], keep: Sequence[str] = ("label",)
@@ -31,9 +40,9 @@ def assemble(
 
     Features are neither scaled nor filled in.
     """
-    values = [f"double({quoted(name)})" for name in features]
-    complete = rows.where(" AND ".join(map(is_finite, values)))
-    return complete.select(*named(id=quoted(key), features=f"array({', '.join(values)})"), *keep)
+    values = ", ".join(f"double({quoted(name)})" for name in features)
+    complete = rows.where(is_complete(features))
+    return complete.select(*named(id=quoted(key), features=f"array({values})"), *keep)
 
 
 def train_and_test(split: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -43,36 +52,42 @@ def train_and_test(split: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 class TrainingSet:
-    """Labelled rows, cached once for any number of classifiers. Use it in a ``with`` block.
+    """Rows cached once for any number of classifiers and labellings. Use it in a ``with`` block.
 
-    Rows are placed and ordered by hashes of their ids, in a number of partitions that follows
-    from the table's size alone. That is what makes resampling and mini-batches repeatable.
-    The layout is checkpointed, so a lost executor costs a reread rather than a new shuffle.
+    Each of the ``labels`` columns gives one of the ``targets``; a null leaves a row out of it.
+    Rows are placed and ordered by hashes of their ids, which makes fits repeatable, and the
+    number of ``shards`` affects them only by rounding. The layout is checkpointed, so a lost
+    executor costs a reread rather than a new shuffle.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, labels: Sequence[str] = ("label",), shards: int = 0):
         self.spark = rows.sparkSession
-        counts = named(
-            size="count(*)",
-            negatives="count_if(label = 0)",
-            positives="count_if(label = 1)",
-            width="coalesce(max(size(features)), 0)",
-        )
-        self.size, negatives, positives, self.width = rows.agg(*counts).first()
-        self.class_sizes = (negatives, positives)
-        if sum(self.class_sizes) != self.size:
-            raise ValueError("every training row needs a label of 0 or 1")
-        partitions = max(
-            min(self.size // _SMALL_SHARD_ROWS + 1, _FEW_SHARDS),
+        labels = [quoted(name) for name in labels]
+        self.size, self.width, *counts = rows.selectExpr(
+            "count(*)",
+            "coalesce(max(size(features)), 0)",
+            *(f"array(count({name}), count_if({name} = 0), count_if({name} = 1))" for name in labels),
+        ).first()
+        if any(given != sum(sizes) for given, *sizes in counts):
+            raise ValueError("a training label is 0 or 1")
+        shards = shards or max(
+            min(self.size // _SMALL_SHARD_ROWS + 1, self.spark.sparkContext.defaultParallelism),
             math.ceil(self.size * self.width / _SHARD_VALUES),
         )
-        placed = rows.select("id", "features", "label").repartition(partitions, "id")
-        self.rows = materialize(placed.sortWithinPartitions(F.xxhash64("id"), "id")).persist()
-        self.shards = Shards.pack(self.rows, partitions)
-
-    def sample(self, size: int, seed: int = 42) -> np.ndarray:
-        """The feature matrix of at most ``size`` rows, drawn by hash."""
-        return to_matrix(hash_sample(self.rows, "id", size, self.size, seed).toArrow()["features"])
+        values = ", ".join(f"coalesce(int({name}), {LEFT_OUT})" for name in labels)
+        placed = rows.select("id", "features", *named(labels=f"array({values})"))
+        placed = placed.repartition(shards, "id").sortWithinPartitions(F.xxhash64("id"), "id")
+        self.rows = materialize(placed).persist()
+        self.shards = Shards(self.rows, shards)
+        self.targets = [Target(self, number, tuple(each[1:])) for number, each in enumerate(counts)]
+        self._samples: dict[tuple[int, int], pa.Table] = {}
+
+    def sample(self, size: int, seed: int) -> pa.Table:
+        """At least the ``size`` rows with the smallest hashes, or all there are, in that order."""
+        key = max(size, _SAMPLE_ROWS), seed
+        if key not in self._samples:
+            self._samples[key] = hash_sample(self.rows, "id", key[0], self.size, seed).toArrow()
+        return self._samples[key]
 
     def __enter__(self) -> TrainingSet:
         return self
@@ -80,3 +95,25 @@ class TrainingSet:
     def __exit__(self, *_) -> None:
         self.shards.release()
         self.rows.unpersist()
+
+
+class Target:
+    """What one model learns from: the rows of a training set under one of its labellings."""
+
+    def __init__(self, source: TrainingSet, labelling: int, class_sizes: tuple[int, int]):
+        self.source, self.labelling, self.class_sizes = source, labelling, class_sizes
+        self.spark, self.width, self.size = source.spark, source.width, sum(class_sizes)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """``id``, ``features``, all ``labels`` and this labelling's ``label``."""
+        labelled = self.source.rows.select("*", *named(label=f"labels[{self.labelling}]"))
+        return labelled.where(f"label != {LEFT_OUT}")
+
+    def sample(self, size: int, seed: int = 42) -> np.ndarray:
+        """The feature matrix of at most ``size`` rows, drawn by hash."""
+        drawn = self.source.sample(size, seed)
+        drawn = drawn.filter(to_matrix(drawn["labels"])[:, self.labelling] != LEFT_OUT)
+        if len(drawn) < min(size, self.size):
+            drawn = hash_sample(self.rows, "id", size, self.size, seed).toArrow()
+        return to_matrix(drawn["features"][:size])

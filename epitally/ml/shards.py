@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,76 +17,76 @@ from pyspark.sql.types import BinaryType, LongType, StructType
 
 from epitally.functions.vectors import to_matrix
 
-Statistic = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray | float]]
+# Stands for the label of a row that one of several labellings leaves out.
+LEFT_OUT = -1
 
 _SCHEMA = StructType().add("shard", LongType()).add("data", BinaryType())
 
 
+class Block(NamedTuple):
+    """Some rows' feature matrix, their 0/1 labels and a 64-bit hash of each one's id."""
+
+    x: np.ndarray
+    y: np.ndarray
+    keys: np.ndarray
+
+
+Sums = Sequence[np.ndarray | float]
+Statistic = Callable[[Block], Sums]
+
+
 class Shards:
-    """A cached table with one row per shard, holding that shard's feature matrix and labels.
+    """A cached table with one row per partition of ``rows``, which the caller keeps small enough.
 
     A pass is a fresh map over this table, so lineage doesn't grow with the number of passes, and
     a lost shard is rebuilt from its rows.
     """
 
-    def __init__(self, packed: DataFrame, count: int):
-        self._packed, self.count = packed.persist(), count
-
-    @classmethod
-    def pack(cls, rows: DataFrame, partitions: int) -> Shards:
-        """Pack each of the ``partitions`` of ``rows``, which the caller keeps small enough."""
-
+    def __init__(self, rows: DataFrame, count: int):
         def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if batches := list(batches):
                 table = pa.Table.from_batches(batches)
-                shard = to_matrix(table["features"]), table["label"].to_numpy().astype(np.int8)
+                labels = to_matrix(table["labels"]).astype(np.int8)
+                shard = to_matrix(table["features"]), labels, table["key"].to_numpy()
                 yield _pack(TaskContext.get().partitionId(), shard)
 
-        return cls(rows.select("features", "label").mapInArrow(pack_partition, _SCHEMA), partitions)
-
-    def map_features(self, convert: Callable[[np.ndarray], np.ndarray]) -> Shards:
-        """New cached shards with converted features; release them when done."""
-        return Shards(self._map(lambda x, y: (convert(x), y)), self.count)
+        columns = rows.select("features", "labels", F.xxhash64("id").alias("key"))
+        self._packed, self.count = columns.mapInArrow(pack_partition, _SCHEMA).persist(), count
 
     def sum(
-        self, statistic: Statistic, rows_at_once: int | None = 4096, fan_in: int = 64
-    ) -> list[np.ndarray]:
-        """Add up ``statistic(features, labels)`` over all rows, term by term, in one pass.
+        self, requests: Sequence[tuple[int, Statistic]], rows_at_once: int = 4096, fan_in: int = 32
+    ) -> list[Sums]:
+        """In one pass, add up each statistic over the rows of the labelling that is named with it.
 
-        The statistic sees ``rows_at_once`` rows at a time, or a whole shard for ``None``. Partial
-        sums are combined in a tree, ``fan_in`` at a time and always in shard order, so no process
-        holds many of them and the result is the same to the last bit on every run.
+        A statistic sees ``rows_at_once`` rows at a time. Partial sums are combined in a tree,
+        ``fan_in`` at a time and always in shard order, so no process holds many of them and the
+        result is the same to the last bit on every run.
         """
 
-        def sum_shard(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
-            step = rows_at_once or len(y)
-            return _add(statistic(x[i : i + step], y[i : i + step]) for i in range(0, len(y), step))
+        def sum_block(x: np.ndarray, labels: np.ndarray, keys: np.ndarray) -> list[Sums]:
+            blocks = [Block(*(part[y != LEFT_OUT] for part in (x, y, keys))) for y in labels.T]
+            return [statistic(blocks[labelling]) for labelling, statistic in requests]
+
+        def sum_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard, arrays in _unpack(batches):
+                cuts = range(rows_at_once, len(arrays[0]), rows_at_once)
+                blocks = map(sum_block, *(np.split(values, cuts) for values in arrays))
+                yield _pack(shard, reduce(_add, blocks))
 
         def combine(group: pa.Table) -> pa.Table:
             shards, sums = zip(*_unpack(group.sort_by("shard").to_batches()))
-            return pa.Table.from_batches([_pack(shards[0] // fan_in, _add(sums))])
+            return pa.Table.from_batches([_pack(shards[0] // fan_in, reduce(_add, sums))])
 
-        sums, remaining = self._map(sum_shard), self.count
+        sums, remaining = self._packed.mapInArrow(sum_shards, _SCHEMA), self.count
         while remaining > fan_in:
             groups = sums.withColumn("parent", F.expr(f"shard div {fan_in}")).groupBy("parent")
             sums, remaining = groups.applyInArrow(combine, _SCHEMA), math.ceil(remaining / fan_in)
-        return _add(pickle.loads(row.data) for row in sorted(sums.collect()))
-
-    def load(self) -> None:
-        """Fill the cache now, so that jobs which start together don't each build the shards."""
-        self._packed.count()
+        return reduce(_add, (pickle.loads(row.data) for row in sorted(sums.collect())))
 
     def release(self) -> None:
         """Free the executors' copies."""
         self._packed.unpersist()
 
-    def _map(self, function: Callable[[np.ndarray, np.ndarray], Sequence]) -> DataFrame:
-        def map_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard, (x, y) in _unpack(batches):
-                yield _pack(shard, function(x, y))
-
-        return self._packed.mapInArrow(map_partition, _SCHEMA)
-
 
 def _pack(shard: int, arrays: Sequence) -> pa.RecordBatch:
     return pa.record_batch({"shard": [shard], "data": [pickle.dumps(arrays, protocol=5)]})
@@ -96,8 +98,5 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Sequence]]
             yield shard.as_py(), pickle.loads(data.as_buffer())
 
 
-def _add(sums: Iterable[Sequence]) -> list[np.ndarray]:
-    total = None
-    for terms in sums:
-        total = list(terms) if total is None else [a + b for a, b in zip(total, terms)]
-    return total
+def _add(first: list[Sums], second: list[Sums]) -> list[Sums]:
+    return [[a + b for a, b in zip(*pair)] for pair in zip(first, second)]

@@ -7,11 +7,13 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitally.functions.expressions import quoted
+from epitally.functions.expressions import named, quoted
+from epitally.session import small_table
 
 _DIGITS_PER_PASS = 3
 
@@ -32,14 +34,32 @@ def with_split(
     """
     if not 0 <= test_fraction <= 1:
         raise ValueError(f"test_fraction must be from 0 to 1, got {test_fraction}")
-    digest = f"md5(concat('{seed:d}:', {quoted(key)}))"
-    place = F.expr(f"named_struct('digest', {digest}, 'key', {quoted(key)})")
+    place = F.expr(f"named_struct('digest', {_digest(key, seed)}, 'key', {quoted(key)})")
     places = rows.select(place.alias("place")).select("place.*")
     last = _last_place_of(places, Fraction(str(test_fraction)), sort_limit)
     is_test = F.lit(False) if last is None else place <= last
     return rows.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
+def with_position(rows: DataFrame, key: str, seed: int = 42) -> DataFrame:
+    """Add ``position``: each row's place, from 0, in the order that ``with_split`` uses.
+
+    Rows are numbered within the thousands of prefixes of their hashes, never in one task.
+    """
+    hashed = rows.select("*", *named(digest=_digest(key, seed)))
+    counts = dict(sorted(_count_by_prefix(hashed, "").items()))
+    earlier = zip(counts, accumulate(counts.values(), initial=0))
+    offsets = F.broadcast(small_table(rows.sparkSession, earlier, "prefix STRING, earlier BIGINT"))
+    within = f"row_number() OVER (PARTITION BY prefix ORDER BY digest, {quoted(key)})"
+    return hashed.join(offsets, F.expr(f"left(digest, {_DIGITS_PER_PASS}) = prefix")).select(
+        *map(quoted, rows.columns), *named(position=f"earlier + {within} - 1")
+    )
+
+
+def _digest(key: str, seed: int) -> str:
+    return f"md5(concat('{seed:d}:', {quoted(key)}))"
+
+
 def _last_place_of(places: DataFrame, fraction: Fraction, sort_limit: int) -> Column | None:
     """The ``(digest, key)`` that ends the leading ``fraction`` of the places, if any does."""
     counts = _count_by_prefix(places, "")

@@ -8,20 +8,25 @@ from __future__ import annotations
 
 import logging
 import uuid
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epitally.ml.base import Abstention, CannotFit, Classifier
 from epitally.ml.boosting import STUMP_SCHEMA, AdaBoost
-from epitally.ml.dataset import IS_LABELLED, TrainingSet, assemble, train_and_test
+from epitally.ml.dataset import IS_LABELLED, TrainingSet, assemble, is_complete, train_and_test
 from epitally.ml.gaussian_process import GaussianProcess
 from epitally.ml.knn import NearestNeighbors
 from epitally.ml.leaderboard import compare
+from epitally.ml.metrics import binary_metrics
 from epitally.ml.naive_bayes import SUMMARY_SCHEMA, GaussianNaiveBayes
 from epitally.ml.neural_net import NeuralNet
+from epitally.ml.persistence import ModelStore
 from epitally.ml.qda import QuadraticDiscriminant
 from epitally.ml.svm import LinearSVM, RbfSVM
 from epitally.ml.trees import DEPTH_SCHEMA, DecisionTree, RandomForest
+from epitally.ml.tuning import cross_validate
 from epitally.operators.neighbors import NeighborIndex
 from epitally.operators.sampling import with_split
 from epitally.session import small_table
@@ -31,13 +36,17 @@ from epitally.sources.tables import AREA_FEATURES, read_table
 
 log = logging.getLogger(__name__)
 
+_TUNING_SCHEMA = (
+    "gamma DOUBLE, c DOUBLE, n_train BIGINT, cv_accuracy DOUBLE, best BOOLEAN, test_accuracy DOUBLE"
+)
+
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each complete, labelled area one feature list, and log how many areas are left out."""
     areas = read_table(spark, data_dir, "area_samples")
     usable = assemble(areas, "area_id", AREA_FEATURES).where(IS_LABELLED)
-    total = areas.count()
-    dropped = total - usable.count()
+    unusable = f"count(*) - count_if({is_complete(AREA_FEATURES)} AND {IS_LABELLED})"
+    total, dropped = areas.selectExpr("count(*)", unusable).first()
     level = logging.WARNING if dropped else logging.INFO
     log.log(level, "dropped %d of %d areas for a missing label or feature", dropped, total)
     return _by_area(usable)
@@ -111,6 +120,47 @@ def area_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare(*train_and_test(_split(spark, data_dir))).scores
 
 
+def best_model_predictions(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """Store the most accurate of the ten classifiers, and label held-out and unlabelled areas by it.
+
+    The predictions come from the model as read back from ``store``.
+    """
+    train, test = train_and_test(_split(spark, data_dir))
+    comparison = compare(train, test)
+    name, accuracy = comparison.winner() or (None, None)
+    stored = ModelStore(spark, store or scratch_folder(spark, "best-area-model"))
+    stored.save(comparison.models.get(name, Abstention("no classifier could be fitted", {})))
+    unlabelled = _complete_areas(spark, data_dir).where("label IS NULL")
+    return stored.load().transform(test.unionByName(unlabelled)).select(
+        F.col("id").alias("area_id"),
+        F.when(F.isnull("label"), "unlabelled").otherwise("test").alias("split"),
+        "label",
+        F.lit(name).cast("string").alias("clf"),
+        F.lit(accuracy).cast("double").alias("accuracy"),
+        "prediction",
+    )
+
+
+def cross_validated_tuning(
+    spark: SparkSession, data_dir: str, gammas: str = "1,2,4", costs: str = "0.25,1,4", folds: int = 3
+) -> DataFrame:
+    """Choose the kernel SVM's settings by cross-validation, and score the best on held-out areas.
+
+    Ties go to the smaller cost ``c``, then to the smaller gamma.
+    """
+    train, test = train_and_test(_split(spark, data_dir))
+    grid = sorted(product(*({*map(float, listed.split(","))} for listed in (costs, gammas))))
+    tuning = cross_validate(train, [RbfSVM(gamma=gamma, cost=cost) for cost, gamma in grid], folds)
+    on_test = tuning.model and binary_metrics(tuning.model.transform(test)).first().accuracy
+    rows = []
+    for number, ((cost, gamma), accuracy) in enumerate(zip(grid, tuning.accuracies)):
+        best = number == tuning.best
+        rows.append((gamma, cost, tuning.n_train, accuracy, best, on_test if best else None))
+    return small_table(spark, rows, _TUNING_SCHEMA)
+
+
 def adaboost_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the boosted trees in order: each one's split, weighted error and vote."""
     train, _ = train_and_test(_split(spark, data_dir))
@@ -156,7 +206,7 @@ def _split(spark: SparkSession, data_dir: str) -> DataFrame:
 def _held_out(spark: SparkSession, data_dir: str, classifier: Classifier) -> DataFrame:
     train, test = train_and_test(_split(spark, data_dir))
     with TrainingSet(train) as training_set:
-        model = classifier.learn_or_abstain(training_set)
+        model = classifier.learn_or_abstain(*training_set.targets)
     return _by_area(model.transform(test).drop("features"))
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from epitally.plans.features import labelled_counties, state_feature_table
-from epitally.sources.storage import materialize
 from epitally.study.models import StateExperiment, county_tree
 
 
@@ -24,10 +23,15 @@ def tree_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _experiment(spark, data_dir).trees()
 
 
+def state_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which features each classifier relies on, by the accuracy lost when one is shuffled."""
+    return _experiment(spark, data_dir).feature_importance()
+
+
 def county_tree_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List node by node a tree that predicts a county's high deaths from its mask answers."""
     return county_tree(labelled_counties(spark, data_dir))
 
 
 def _experiment(spark: SparkSession, data_dir: str) -> StateExperiment:
-    return StateExperiment(materialize(state_feature_table(spark, data_dir)))
+    return StateExperiment(state_feature_table(spark, data_dir))

@@ -4,20 +4,24 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.tuning import ParamGridBuilder
 
-from epitally.ml.base import CannotFit, FromMLlib
+from epitally.ml.base import CannotFit, FromMLlib, SummingClassifier, learn_all
 from epitally.ml.boosting import AdaBoost
 from epitally.ml.dataset import TrainingSet
 from epitally.ml.gaussian_process import GaussianProcess
 from epitally.ml.kernels import KernelFeatures
-from epitally.ml.leaderboard import compare
+from epitally.ml.leaderboard import compare, compare_labellings, standard_lineup
 from epitally.ml.metrics import binary_metrics
 from epitally.ml.naive_bayes import GaussianNaiveBayes
 from epitally.ml.neural_net import NeuralNet, loss_and_gradient
+from epitally.ml.persistence import ModelStore
 from epitally.ml.qda import QuadraticDiscriminant
+from epitally.ml.shards import Block, Shards
 from epitally.ml.svm import LinearSVM, RbfSVM
 from epitally.ml.trees import DecisionTree, RandomForest
-from epitally.session import small_table
+from epitally.operators.neighbors import NeighborIndex
+from epitally.session import map_concurrently, small_table
 from tests import by_hand
 from tests.support import column, examples, tuples
 
@@ -82,9 +86,10 @@ def test_gaussian_process_raises_the_exact_evidence_and_matches_its_posterior(sp
 def test_network_gradient_matches_finite_differences():
     x, y = blobs(20)
     coefficients = np.random.default_rng(0).normal(size=(4 + 2) * 5 + 1)
-    _, gradient = loss_and_gradient(coefficients, x, y, penalty=1)
+    rows = np.full(4, 0.1), Block(x, y, np.arange(20))
+    _, gradient = loss_and_gradient(coefficients, *rows)
     for slope, nudge in zip(gradient, np.eye(len(coefficients)) * 1e-6):
-        above, below = (loss_and_gradient(coefficients + d, x, y, 1)[0] for d in (nudge, -nudge))
+        above, below = (loss_and_gradient(coefficients + d, *rows)[0] for d in (nudge, -nudge))
         assert slope == pytest.approx((above - below) / 2e-6, abs=1e-6)
 
 
@@ -139,6 +144,24 @@ def test_boosting_finds_a_split_that_hides_inside_a_bin(spark):
     assert (stumps[-1].error, stumps[-1].vote) == (0, 1)
 
 
+def test_boosting_finds_five_separable_rows_among_a_hundred_thousand(spark):
+    x, y = np.random.default_rng(2).random((100_000, 3)), np.arange(100_000) < 5
+    x[y, 1] += 1
+    ((feature, _, *rest),) = AdaBoost().fit(examples(spark, x, y)).stumps
+    assert (feature, *rest) == (1, 0, 1, 0, 1)
+
+
+@pytest.mark.parametrize("hidden", [0, 1], ids=["nothing helps", "two odd rows"])
+def test_boosting_stops_only_when_no_split_at_all_would_help(spark, hidden):
+    # Every value comes once in each class, except for two neighbours that no coarse bin parts.
+    x = np.r_[np.repeat(np.arange(600.0), 2), [300.25, 300.5] * hidden][:, None]
+    y = np.arange(len(x)) % 2
+    helps = by_hand.least_impurity(x, y, np.ones(len(y))) < 0.5 - 1e-12
+    with TrainingSet(examples(spark, x, y)) as train:
+        model = AdaBoost(max_stumps=1, bins=32).learn_or_abstain(*train.targets)
+    assert hasattr(model, "stumps") == helps == hidden
+
+
 def test_boosting_gives_up_when_no_split_helps(spark):
     exclusive_or = examples(spark, [[0, 0], [0, 1], [1, 0], [1, 1]] * 3, [0, 1, 1, 0] * 3)
     with pytest.raises(CannotFit, match="chance"):
@@ -169,6 +192,37 @@ def test_tree_does_not_split_on_rounding_noise(spark):
     assert DecisionTree().fit(rows).splits == {}
 
 
+@pytest.mark.parametrize("classifier", [DecisionTree(), RandomForest()], ids=type)
+@pytest.mark.parametrize(
+    "values",
+    [np.repeat([0.25, 0.250000001], 200), 1e9 + np.linspace(0, 1, 2000)],
+    ids=["a billionth apart", "far from zero"],
+)
+def test_trees_split_in_double_precision(spark, classifier, values):
+    y = np.arange(len(values)) >= len(values) // 2
+    rows = examples(spark, values[:, None], y)
+    np.testing.assert_array_equal(column(classifier.fit(rows).transform(rows), "prediction"), y)
+
+
+def test_fits_on_one_shard_and_on_many_agree_up_to_rounding(spark):
+    rows = examples(spark, *blobs(1000))
+    lineup = [each for each in standard_lineup().values() if isinstance(each, SummingClassifier)]
+    lineup = [AdaBoost(max_stumps=10) if isinstance(each, AdaBoost) else each for each in lineup]
+
+    def outputs(classifier, models):
+        return column(models[0].transform(rows), list(classifier.outputs)[-1])
+
+    with TrainingSet(rows, shards=1) as one, TrainingSet(rows, shards=4) as four:
+        results = [learn_all(lineup, train.targets, outputs) for train in (one, four)]
+    np.testing.assert_allclose(*results, atol=1e-6)
+
+
+@pytest.mark.parametrize("kind", [LinearSVM, RbfSVM, GaussianProcess])
+def test_a_solver_that_runs_out_of_passes_gives_no_model(spark, kind):
+    with pytest.raises(CannotFit, match="after 1 passes"):
+        kind(max_passes=1).fit(examples(spark, *blobs(50)))
+
+
 @pytest.mark.parametrize("classifier", [RandomForest(), NeuralNet(max_passes=20)], ids=type)
 def test_randomised_fits_ignore_row_order_and_partitioning(spark, classifier):
     rows = examples(spark, *blobs(3000))
@@ -179,16 +233,58 @@ def test_randomised_fits_ignore_row_order_and_partitioning(spark, classifier):
 
 def test_shard_sums_combine_through_several_levels(spark):
     x, y = blobs(13_000)
-    with TrainingSet(examples(spark, x, y)) as train:
-        assert train.shards.count > 4
-        totals, positives = train.shards.sum(lambda x, y: [x.sum(axis=0), y.sum()], 100, fan_in=2)
+    request = 0, lambda block: [block.x.sum(axis=0), block.y.sum()]
+    with TrainingSet(examples(spark, x, y), shards=9) as train:
+        ((totals, positives),) = train.shards.sum([request], 100, fan_in=2)
     np.testing.assert_allclose(totals, x.sum(axis=0))
     assert positives == y.sum()
 
 
-def test_only_the_linear_model_fails_on_rings(spark):
-    board = compare(examples(spark, *rings(600)), examples(spark, *rings(400, seed=1))).scores
-    accuracy = dict(board.select("clf", "accuracy").collect())
+def test_labellings_share_their_passes_and_their_neighbour_search(spark, monkeypatch):
+    calls = []
+
+    def count_calls(owner, name):
+        original = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *given: calls.append(name) or original(*given))
+
+    count_calls(Shards, "sum")
+    count_calls(NeighborIndex, "search")
+    rows = examples(spark, *blobs(200)).selectExpr("*", "1 - label AS opposite")
+    lineup = {name: standard_lineup()[name] for name in ("Nearest Neighbors", "QDA")}
+    lineup["AdaBoost"] = AdaBoost(max_stumps=4)
+    plain, opposite = compare_labellings(rows, rows, ["label", "opposite"], lineup)
+    assert sorted(calls) == ["search", *["sum"] * 4]
+    mirrored = opposite.scores.select("clf", "tn", "fn", "fp", "tp")
+    assert tuples(plain.scores.select("clf", "tp", "fp", "fn", "tn")) == tuples(mirrored)
+
+
+@pytest.fixture(scope="module")
+def on_rings(spark):
+    return compare(examples(spark, *rings(600)), examples(spark, *rings(400, seed=1)))
+
+
+def test_every_model_is_read_back_as_it_was_stored(spark, on_rings, tmp_path):
+    rows = examples(spark, *rings(40, seed=2))
+
+    def round_trip(name):
+        store, model = ModelStore(spark, str(tmp_path / name)), on_rings.models[name]
+        store.save(model)
+        assert tuples(store.load().transform(rows), "id") == tuples(model.transform(rows), "id"), name
+
+    map_concurrently(spark, round_trip, on_rings.models)
+    with pytest.raises(FileNotFoundError):
+        ModelStore(spark, str(tmp_path / "nothing")).load()
+
+
+def test_a_parameter_grid_varies_the_settings(spark):
+    tree = DecisionTree()
+    grid = ParamGridBuilder().addGrid(tree.getParam("max_depth"), [0, 1]).build()
+    models = tree.fit(examples(spark, *blobs(100)), grid)
+    assert ([len(model.splits) for model in models], tree.max_depth) == ([0, 1], 5)
+
+
+def test_only_the_linear_model_fails_on_rings(on_rings):
+    accuracy = dict(on_rings.scores.select("clf", "accuracy").collect())
     assert accuracy.pop("Linear SVM") < 0.75
     assert len(accuracy) == 9
     assert min(accuracy.values()) > 0.95

@@ -22,7 +22,7 @@ from epitally.plans import (
     trends,
 )
 from epitally.sources.tables import MASK_ANSWERS
-from epitally.study import pairing
+from epitally.study import pairing, shares
 from epitally.study.features import county_moments
 from tests import made_up_tables
 from tests.support import assert_same_rows, examples, final_plan, run_sql, settings
@@ -31,6 +31,12 @@ from tests.test_jobs_against_sql import EXPECTED
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+@pytest.fixture(autouse=True)
+def visible_feature_plan(monkeypatch):
+    """Leave the feature table uncomputed, so that its plan can be examined."""
+    monkeypatch.setattr("epitally.study.features.materialize", lambda rows: rows)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -61,6 +67,21 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
     assert "TakeOrderedAndProject" in ranking
 
 
+def test_a_chosen_state_reaches_every_scan_that_has_states(spark, small_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        for job in (statistics.college_summary, statistics.county_summary):
+            plan = final_plan(job(spark, small_dir, state="Great Ossivar"))
+            assert plan.count("EqualTo(state,Great Ossivar)") == 2
+
+
+def test_the_feature_table_summarises_the_states_once(spark, small_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr("epitally.study.features.materialize", lambda rows: plans.append(final_plan(rows)))
+    features.state_feature_table(spark, small_dir)
+    summaries = re.findall(r"Exchange hashpartitioning\(state#\d+, date#\d+, .*plan_id=(\d+)", *plans)
+    assert "InMemoryTableScan" in plans[0] and len(set(summaries)) == 1
+
+
 def test_a_large_state_is_cut_to_its_top_counties_before_the_shuffle(spark, small_dir):
     plan = final_plan(trends.worst_counties_by_state(spark, small_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
@@ -101,8 +122,8 @@ def small_slices(spark, monkeypatch):
 @pytest.mark.parametrize("copies", [(30_000, 1, 1), (1, 30_000, 1)], ids=["counties", "states"])
 def test_a_hot_join_key_is_spread_over_the_tasks(spark, small_slices, copies):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        shares = pairing.county_shares(*sources_with_hot_key(spark, *copies))
-        per_task = dict(shares.groupBy(F.spark_partition_id()).count().collect())
+        joined = pairing.county_shares(*sources_with_hot_key(spark, *copies))
+        per_task = dict(joined.groupBy(F.spark_partition_id()).count().collect())
     assert sum(per_task.values()) == 30_050
     assert max(per_task.values()) < 30_050 / 4
 
@@ -184,19 +205,33 @@ def test_features_never_build_the_pairs_of_a_key_repeated_in_all_tables(spark):
     assert hot.case_share_mean == pytest.approx(cases.mean() * (1 / cases).mean())
 
 
+def test_quartiles_never_build_the_pairs_of_a_row_repeated_in_all_tables(spark):
+    copies = 100_000
+    repeat = f"explode(sequence(1, if({{}} = 50, {copies}, 1))) AS copy"
+    tables = [
+        rows.selectExpr("*", repeat.format(key)).drop("copy")
+        for rows, key in zip(sources_with_hot_key(spark, 1, 1, 1), ("fips", "countyfp", "state"))
+    ]
+    tables[0] = tables[0].withColumn("cases", F.lit(17))
+    described = {row.column_name: row for row in shares.describe_shares(*tables).collect()}
+    sketched = shares.share_quartiles(*tables).where("scope = 'all'").orderBy("column_name").first()
+    for row, value in ((described["percent_of_cases"], 1 / 3), (described["never"], 0), (sketched, 1 / 3)):
+        assert (row.n, row.p25, row.p50, row.p75) == (copies**3 + 50, value, value, value)
+
+
 def test_a_fit_is_unchanged_after_cached_blocks_are_lost_and_tasks_fail(spark):
     draw = np.random.default_rng(0)
     x = draw.random((6000, 3))
 
-    def count_on_second_attempt(features, _):
+    def count_on_second_attempt(block):
         if TaskContext.get().attemptNumber() == 0:
             raise RuntimeError("lost for the test")
-        return [len(features)]
+        return [len(block.y)]
 
     with TrainingSet(examples(spark, x, x[:, 0] > 0.5)) as train:
-        before = NeuralNet(max_passes=3).learn(train)
+        before = NeuralNet(max_passes=3).learn(*train.targets)
         for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
             blocks.unpersist(True)
-        assert train.shards.sum(count_on_second_attempt) == [6000]
-        after = NeuralNet(max_passes=3).learn(train)
+        assert train.shards.sum([(0, count_on_second_attempt)]) == [[6000]]
+        after = NeuralNet(max_passes=3).learn(*train.targets)
     np.testing.assert_array_equal(before.coefficients, after.coefficients)

@@ -3,12 +3,11 @@
 import hashlib
 from pathlib import Path
 
-import duckdb
 import numpy as np
 import pytest
 
 from epitally.ml.leaderboard import standard_lineup
-from epitally.plans import features_sql, state_models, statistics_sql, trends_sql
+from epitally.plans import features, features_sql, state_models, statistics_sql, trends_sql
 from epitally.plans.from_csv import profile_sources, run_study
 from epitally.sources.tables import MASK_ANSWERS, stored_names
 from epitally.study.csv_sources import SOURCES, paths_in
@@ -16,18 +15,11 @@ from epitally.study.features import STATE_FEATURES
 from epitally.study.models import StateExperiment
 from epitally.study.run import RESULTS, StudyRun
 from tests import by_hand
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, export_csv, run_sql, tuples
 
 FEATURES = list(STATE_FEATURES)
 
 
-def export_csv(data_dir: str, folder: Path) -> str:
-    """Write the sources with another program, all their columns included."""
-    for table in (table for source in SOURCES for table in stored_names(source)):
-        duckdb.execute(f"COPY (FROM '{data_dir}/{table}.parquet') TO '{folder}/{table}.csv'")
-    return str(folder)
-
-
 @pytest.fixture(scope="module")
 def csv_dir(medium_dir, tmp_path_factory):
     return export_csv(medium_dir, tmp_path_factory.mktemp("csv"))
@@ -48,12 +40,17 @@ def study(spark, csv_dir, tmp_path_factory):
     return run
 
 
+def split_states(data_dir):
+    """The complete train states by name, and the test states in the order of the split."""
+    complete = run_sql(features_sql.STATE_FEATURE_TABLE, data_dir).to_pandas().dropna()
+    digests = complete["state"].map(lambda name: hashlib.md5(f"42:{name}".encode()).hexdigest())
+    in_order, size = complete.loc[digests.sort_values().index], (len(complete) + 1) // 2
+    return in_order[size:].sort_values("state"), in_order[:size]
+
+
 @pytest.fixture(scope="module")
 def halves(medium_dir):
-    complete = run_sql(features_sql.STATE_FEATURE_TABLE, medium_dir).to_pandas().dropna()
-    digests = complete["state"].map(lambda name: hashlib.md5(f"42:{name}".encode()).hexdigest())
-    is_test = digests.rank() <= (len(complete) + 1) // 2
-    return complete[~is_test].sort_values("state"), complete[is_test]
+    return split_states(medium_dir)
 
 
 @pytest.fixture(scope="module")
@@ -141,6 +138,34 @@ def test_comparison_is_the_sweep_at_the_mean(spark, study, medium_dir, halves):
     assert_same_rows(scores, at_mean)
 
 
+def test_scores_and_importances_on_hundreds_of_states(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    experiment = StateExperiment(features.state_feature_table(spark, data_dir))
+    board = {row.clf: row for row in experiment.comparison().collect()}
+    train, test = split_states(data_dir)
+    assert len(train) >= 500
+    assert all(board[name].accuracy >= 0.68 for name in ("Decision Tree", "Random Forest", "AdaBoost"))
+
+    importance = {(row.clf, row.feature): row for row in experiment.feature_importance().collect()}
+    assert len(importance) == 160
+    assert all(row.accuracy == board[row.clf].accuracy for row in importance.values())
+    x, unseen = train[FEATURES].to_numpy(), test[FEATURES].to_numpy()
+    y, truth = ((half["deaths"] > experiment.cuts["mean"]).to_numpy() for half in (train, test))
+    for name, predict in (("Naive Bayes", by_hand.naive_bayes), ("Nearest Neighbors", by_hand.vote)):
+        right = predict(x, y, unseen) == truth
+        assert (board[name].tp, board[name].tn) == ((right & truth).sum(), (right & ~truth).sum())
+        for place, feature in enumerate(FEATURES):
+            shuffled = np.where(np.arange(16) == place, np.roll(unseen, -1, axis=0), unseen)
+            still = predict(x, y, shuffled) == truth
+            lost, gained = (right & ~still).sum(), (still & ~right).sum()
+            assert importance[name, feature][4:] == (lost, gained, (lost - gained) / len(test))
+
+
+def test_importances_are_null_without_models(spark, empty_dir):
+    rows = state_models.state_feature_importance(spark, empty_dir).collect()
+    assert [row[2:] for row in rows] == [(0, None, None, None, None)] * 160
+
+
 def test_one_state_has_a_mean_cut_only_and_no_models(study):
     experiment = StateExperiment(study.read("state_feature_table").where("state = 'Great Ossivar'"))
     sweep = experiment.sweep()
