@@ -6,22 +6,25 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from epitally.llm import arrays, corpus
 
-ID_BYTES = 4
+# The text that a task encodes at once, and the most that a worker remembers of words and their ids.
+_ENCODED_BYTES = 4 * 2**20
+_REMEMBERED_BYTES = 48 * 2**20
 
-# A worker remembers the ids of this many words, if they are no longer than this.
-_REMEMBERED_WORDS = 500_000
-_REMEMBERED_BYTES = 40
+# New words go to the tokenizer in lines of this many, since every call has a high fixed cost.
+_WORDS_PER_CALL = 128
 
 _PIECES = pa.schema(
     [
@@ -68,51 +71,69 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: int) -> Da
         raise ValueError("a piece holds at least one token")
     # A worker keeps a broadcast value from task to task, and with it the words it has met.
     encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(vocabulary))
-    texts = docs.select(corpus.doc_id(), corpus.text().cast("binary").alias("text"))
+    texts = docs.select(corpus.doc_id(), corpus.text().alias("text"))
     cut = partial(_cut_pieces, encoder=encoder, max_length=max_length)
     return texts.mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
-class _Encoder(dict):
-    """Encodes texts; as a dictionary, it holds the ids of the words met so far."""
+class _Encoder:
+    """Encodes texts, and keeps the ids of the words met so far in two compact Arrow arrays."""
 
     def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
         self._definition = vocabulary.read()
-        self._word_by_word = vocabulary.word_by_word
-        self._end = vocabulary.end_id.to_bytes(ID_BYTES, "little")
+        self._word_by_word, self._end_id = vocabulary.word_by_word, vocabulary.end_id
         self._tokenizer = None
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
-    def encode(self, text: bytes) -> bytes:
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Each text's ids, with the end id."""
         if self._word_by_word:
-            return b"".join(map(self.__getitem__, text.split())) + self._end
-        return self._ids(text) + self._end
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._ids(word)
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _REMEMBERED_BYTES:
-            self[word] = ids
-        return ids
-
-    def _ids(self, text: bytes) -> bytes:
+            split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+            words = pc.dictionary_encode(split.flatten())
+            per_word = self._ids_of(words.dictionary).take(words.indices)
+            ids, bounds = per_word.values.to_numpy(), per_word.offsets.take(split.offsets).to_numpy()
+            encoded = (ids[start:end] for start, end in pairwise(bounds))
+        else:
+            encoded = (self._tokenize(text.as_py()).ids for text in texts)
+        return (np.append(ids, self._end_id).astype("<u4") for ids in encoded)
+
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of some different words."""
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            # Frequent words were met early, so the later half goes.
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
+        wanted_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        lines = batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        ids = pa.concat_arrays([self._ids, *map(self._tokenize_words, lines)])
+        self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places)
+
+    def _tokenize_words(self, words: tuple[str, ...]) -> pa.ListArray:
+        line = self._tokenize(" ".join(words))
+        word_starts = np.cumsum([0, *(len(word) + 1 for word in words)])
+        first_tokens = np.searchsorted([start for start, _ in line.offsets], word_starts)
+        return pa.ListArray.from_arrays(first_tokens, np.array(line.ids, np.uint32))
+
+    def _tokenize(self, text: str) -> Encoding:
         if self._tokenizer is None:
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return self._tokenizer.encode(text, add_special_tokens=False)
 
 
 def _cut_pieces(
     batches: Iterator[pa.RecordBatch], encoder: Broadcast, max_length: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.small_batches(batches, "text", 2**20):
+    for batch in arrays.small_batches(batches, "text", _ENCODED_BYTES):
         rows = []
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            ids = encoder.value.encode(text)
-            for piece, start in enumerate(range(0, len(ids) // ID_BYTES, max_length)):
-                part = ids[start * ID_BYTES : (start + max_length) * ID_BYTES]
-                rows.append((doc_id, piece, start, len(part) // ID_BYTES, part))
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.value.encode(batch["text"])):
+            for piece, start in enumerate(range(0, len(ids), max_length)):
+                part = ids[start : start + max_length]
+                rows.append((doc_id, piece, start, len(part), part.tobytes()))
         yield arrays.batch_of(rows, _PIECES)
