@@ -40,6 +40,12 @@ def _is_card(found: str) -> bool:
     return 12 <= len(digits) <= 19 and total % 10 == 0
 
 
+def _is_phone(found: str) -> bool:
+    return 9 <= len(_digits(found)) <= 15
+
+
+_DIGIT_RUN = re.compile(r"([0-9](?:[\x20-]?[0-9])++)")
+
 # Per kind: a hint without which a text needn't be searched, a pattern whose group 1 is the
 # identifier, and a test for it. Where a pattern fails at the start of a run of its first
 # characters it fails all along it, so a second branch skips the run and keeps the search linear.
@@ -50,12 +56,8 @@ _DETECTORS = {
         lambda found: True,
     ),
     "ip": (re.compile(r"\.[0-9]"), re.compile(r"([0-9]++(?:\.[0-9]++){3})|[0-9]+"), _is_address),
-    "card": (re.compile("[0-9]"), re.compile(r"([0-9](?:[\x20-]?[0-9])++)"), _is_card),
-    "phone": (
-        re.compile(r"\+"),
-        re.compile(r"(\+[0-9][\x20().0-9-]+[0-9])"),
-        lambda found: 9 <= len(_digits(found)) <= 15,
-    ),
+    "card": (re.compile("[0-9]"), _DIGIT_RUN, _is_card),
+    "phone": (re.compile(r"\+"), re.compile(r"(\+[0-9][\x20().0-9-]+[0-9])"), _is_phone),
 }
 KINDS = tuple(_DETECTORS)
 
@@ -109,9 +111,18 @@ def _identifiers(text: str) -> Iterator[tuple[str, int, int]]:
 
 def _disguised_identifiers(text: str) -> Iterator[tuple[str, int, int]]:
     normalised = NormalisedText(text)
-    if normalised.text != text:
-        for kind, start, end in _identifiers(normalised.text):
-            yield kind, *normalised.source_span(start, end)
+    if normalised.text == text:
+        return
+    ends = set()
+    for kind, start, end in _identifiers(normalised.text):
+        ends.add(end)
+        yield kind, *normalised.source_span(start, end)
+    # Amounts aren't spelled digit by digit, so such a number is a phone's even without a plus.
+    for number in _DIGIT_RUN.finditer(normalised.text):
+        if number.end() not in ends and _is_phone(number[0]):
+            start, end = normalised.source_span(*number.span())
+            if any(map(str.isalpha, text[start:end])):
+                yield "phone", start, end
 
 
 def _masked(text: str, spans: list[Span]) -> str:
