@@ -91,7 +91,9 @@ def tuple_lists(column: pa.ListArray) -> Iterator[list[tuple]]:
 def batch_of(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
     """A batch from tuples in the order of the schema's fields."""
     columns = list(zip(*rows, strict=True)) or [()] * len(schema)
-    return pa.record_batch([pa.array(*typed) for typed in zip(columns, schema.types)], schema=schema)
+    return pa.record_batch(
+        [pa.array(*typed) for typed in zip(columns, schema.types)], schema=schema
+    )
 
 
 def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:

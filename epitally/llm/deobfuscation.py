@@ -8,10 +8,10 @@ from bisect import bisect_right
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-# Cyrillic and Greek letters, and typographic dashes, above the ASCII characters they pass for.
+# Cyrillic and Greek letters, dashes and a full stop, above the ASCII characters they pass for.
 _LOOKALIKES = str.maketrans(
-    "аеіјорсѕухАВЕІЈКМНОРСЅТХ" "αικνορυΑΒΕΖΗΙΚΜΝΟΡΤΥΧ" "‐‑‒–−。",
-    "aeijopcsyxABEIJKMHOPCSTX" "aikvopuABEZHIKMNOPTYX" "-----.",
+    "аеіјорсѕух АВЕІЈКМНОРСЅТХ αικνορυ ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ ‐‑‒–− 。",
+    "aeijopcsyx ABEIJKMHOPCSTX aikvopu ABEZHIKMNOPTYX ----- .",
 )
 _DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 _DIGIT_NAME = rf"(?:{'|'.join(_DIGIT_NAMES)})\b"
@@ -80,9 +80,9 @@ _SPELLED_AT = (
 
 TRANSDUCERS = (
     # Soft hyphens, zero-width characters and direction marks.
-    Transducer(re.compile("[­​-‏⁠﻿]+"), lambda _: ""),
+    Transducer(re.compile("[\u00ad\u200b-\u200f\u2060\ufeff]+"), lambda _: ""),
     Transducer(
-        re.compile("[ Ͱ-\U0010ffff]+"),
+        re.compile("[\u00a0\u0370-\U0010ffff]+"),
         lambda match: "".join(map(_plain_character, match[0].translate(_LOOKALIKES))),
     ),
     Transducer(

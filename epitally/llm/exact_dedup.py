@@ -133,5 +133,7 @@ def _merge_copies(batches: Iterator[pa.RecordBatch], trie_bytes: int) -> Iterato
 def _spill(trie: RadixTrie, down_to: int) -> Iterator[pa.RecordBatch]:
     while trie.bytes_held > down_to:
         for entries in batched(trie.spill(), 256):
-            rows = [(text, found.smallest, found.count, list(found.slices)) for text, found in entries]
+            rows = [
+                (text, found.smallest, found.count, list(found.slices)) for text, found in entries
+            ]
             yield arrays.batch_of(rows, _COPIES)

@@ -45,7 +45,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     model = recipe.fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels"))
     predicted = (F.col("score") >= recipe.TOXIC_SCORE).cast("int").alias("predicted")
-    return model.score(docs).select("doc_id", recipe.held_out().alias("held_out"), "score", predicted)
+    held_out = recipe.held_out().alias("held_out")
+    return model.score(docs).select("doc_id", held_out, "score", predicted)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
@@ -54,7 +55,7 @@ def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.85)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words taken of each document when sources weigh 5, 2, 1 in turn, for three epochs at most."""
+    """The words taken of each document when sources weigh 5, 2, 1 in turn, in up to 3 epochs."""
     return recipe.SOURCE_MIX.plan(read_corpus_table(spark, data_dir, "documents"))
 
 

@@ -109,7 +109,7 @@ class LineDeduplicator:
         return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
 
     def _different_sets(self, texts: DataFrame) -> DataFrame:
-        """The earliest ``place`` of every set of words, with a ``line`` id and what filters need."""
+        """The earliest ``place`` of every set of words, its ``line`` id and what filters need."""
         levels = self._frequency_levels(texts)
 
         def token(word_hash: Column) -> Column:
@@ -210,7 +210,9 @@ class LineDeduplicator:
         """How many prefix words two similar lines are sure to share, beyond the first."""
         p, q = self._ratio
         smaller = f"least({own}size, other.size)"
-        return F.expr(f"least({smaller} DIV {_WORDS_PER_EXTRA_MATCH}, ({smaller} * {p} - 1) DIV {q})")
+        return F.expr(
+            f"least({smaller} DIV {_WORDS_PER_EXTRA_MATCH}, ({smaller} * {p} - 1) DIV {q})"
+        )
 
     def _verified(self, pairs: DataFrame, contents: DataFrame) -> DataFrame:
         """The ``line`` of each pair whose words reach the threshold."""
@@ -242,7 +244,8 @@ def _split_words(text: str) -> Column:
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    lines = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
+    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "content")
+    lines = texts.select(*DOCUMENT_KEY, numbered)
     return lines.select(F.struct(*DOCUMENT_KEY, "line_no").alias("place"), "content")
 
 

@@ -29,7 +29,8 @@ class SourceMix:
 
     A null source is a source like any other. A null or empty text has no words and is never
     taken; a long one is counted whole. Every row is a document, also if it repeats or has no id.
-    An empty table gives no rows. The result depends on the rows and the seed alone.
+    An empty table gives no rows. The result depends on the ids, sources, texts and seed alone;
+    other columns, whatever their names, play no part.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]

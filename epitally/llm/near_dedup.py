@@ -113,7 +113,9 @@ class ChosenPathJoin:
         heaviest = max(self.block_shingles // _FEWEST_IN_BLOCK, 1)
         weight = F.least(F.greatest(F.first("n_shingles"), F.lit(lightest)), F.lit(heaviest))
         different_sets = sets.groupBy("set_digest").agg(
-            F.min("doc_id").alias("doc_id"), weight.alias("weight"), F.first("tokens").alias("tokens")
+            F.min("doc_id").alias("doc_id"),
+            weight.alias("weight"),
+            F.first("tokens").alias("tokens"),
         )
         leaves = self._leaves(checkpoint(different_sets.drop("set_digest")))
 

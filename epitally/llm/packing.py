@@ -51,7 +51,8 @@ class GeneticPacker:
     seed: int = 0
 
     def __post_init__(self):
-        if min(self.capacity, self.shard_pieces, self.islands, self.epochs, self.population - 1) < 1:
+        sizes = self.capacity, self.shard_pieces, self.islands, self.epochs
+        if min(sizes) < 1 or self.population < 2:
             raise ValueError("sizes must be positive, and a population needs two parents")
 
     def pack(self, pieces: DataFrame) -> DataFrame:

@@ -163,7 +163,8 @@ def _runs_of_block(data: np.ndarray, first: int, breaks: np.ndarray, length: int
     outlives_its_string = (hashes[: len(anchors) - 1] == anchors[:-1]) & ~opens[1:]
     weights = np.ones(len(starts), np.int64)
     weights[np.searchsorted(starts, np.flatnonzero(outlives_its_string), "right") - 1] = 2
-    return np.stack([first + starts, np.diff(starts, append=len(anchors)), anchors[starts], weights])
+    windows = np.diff(starts, append=len(anchors))
+    return np.stack([first + starts, windows, anchors[starts], weights])
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -232,8 +233,10 @@ def _remove_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
         yield arrays.batch_of(rows, _RESULT)
 
 
-def _repeated_spans(size: int, suspects: list, earliest: list, length: int) -> list[tuple[int, int]]:
-    """The maximal spans of bytes under the suspect windows that aren't the earliest of their kind."""
+def _repeated_spans(
+    size: int, suspects: list, earliest: list, length: int
+) -> list[tuple[int, int]]:
+    """The maximal spans of bytes under suspect windows that aren't the earliest of their kind."""
     repeats = np.zeros(size, bool)
     for runs, repeated in ((suspects, True), (earliest, False)):
         for start, windows, *_ in runs:

@@ -86,11 +86,15 @@ class SecretScanner:
         matches["assign"] = F.filter(
             matches["assign"], lambda match: value_length(match) >= _SHORTEST_ASSIGNED_VALUE
         )
-        matches["random"] = _located(token, lambda found: self.log_ratio(found) >= self.min_log_ratio)
+        matches["random"] = _located(
+            token, lambda found: self.log_ratio(found) >= self.min_log_ratio
+        )
 
         # As single numbers, extents are subtracted by hashing rather than pair by pair.
         marked = F.concat(
-            F.transform("assign", lambda match: _extent(match.end - value_length(match), match.end)),
+            F.transform(
+                "assign", lambda match: _extent(match.end - value_length(match), match.end)
+            ),
             F.transform(F.concat("access", "hex"), lambda match: _extent(match.start, match.end)),
         )
         extents = {kind: F.transform(kind, lambda m: _extent(m.start, m.end)) for kind in matches}
@@ -102,7 +106,7 @@ class SecretScanner:
         )
 
     def log_ratio(self, token: Column) -> Column:
-        """The log-likelihood of an ASCII token under the random chain, less that under the other."""
+        """An ASCII token's log-likelihood under the random chain, less that under the other."""
         listed = ",".join(f"{ratio:.4g}" for ratio in self.log_ratios)
         table = F.split(F.lit(listed), ",").cast("array<double>")
 
@@ -229,7 +233,9 @@ def _running_sums(values: Column, count: Column) -> Column:
 
     def add_earlier(sums: Column, level: Column) -> Column:
         reach = F.pow(F.lit(2), level).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(
+            sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0))
+        )
 
     return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(count))), values, add_earlier)
 

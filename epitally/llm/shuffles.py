@@ -55,7 +55,9 @@ def with_group_totals(
         *(merge(column).alias(name) for name, (merge, column) in totals.items())
     )
     group = Window.partitionBy(*keys)
-    whole = partial.withColumns({name: merge(name).over(group) for name, (merge, _) in totals.items()})
+    whole = partial.withColumns(
+        {name: merge(name).over(group) for name, (merge, _) in totals.items()}
+    )
     return salted.join(whole, [*keys, "slice"]).drop("slice")
 
 

@@ -91,7 +91,8 @@ class _Encoder:
             split = pc.ascii_split_whitespace(texts.cast(pa.string()))
             words = pc.dictionary_encode(split.flatten())
             per_word = self._ids_of(words.dictionary).take(words.indices)
-            ids, bounds = per_word.values.to_numpy(), per_word.offsets.take(split.offsets).to_numpy()
+            ids = per_word.values.to_numpy()
+            bounds = per_word.offsets.take(split.offsets).to_numpy()
             encoded = (ids[start:end] for start, end in pairwise(bounds))
         else:
             encoded = (self._tokenize(text.as_py()).ids for text in texts)

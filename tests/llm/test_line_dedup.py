@@ -16,7 +16,9 @@ def brute_force(texts, threshold):
         lines, removed = (text or "").split("\n"), []
         for number, line in enumerate(lines):
             own = set(line.lower().encode().split())
-            if own and any(Fraction(len(own & old), len(own | old)) >= threshold for old in earlier):
+            if own and any(
+                Fraction(len(own & old), len(own | old)) >= threshold for old in earlier
+            ):
                 removed.append(number)
             earlier.append(own)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)

@@ -23,7 +23,7 @@ def targets_by_hand(sizes, weights, epochs=3):
 @pytest.fixture(scope="module")
 def corpus():
     chance = random.Random(0)
-    counts = {"big": 150, "Zed": 2, "a": 30, "": 9, "é": 20, "😀": 4, "￮": 12, None: 25}
+    counts = {"big": 150, "Zed": 2, "a": 30, "": 9, "é": 20, "😀": 4, "\uffee": 12, None: 25}
     sources = [source for source, count in counts.items() for _ in range(count)]
     texts = ["  \t".join(words(chance, chance.randint(1, 40))) for _ in sources]
     return [*texts, None, "", " \n"], [*sources, "a", "mute", "mute"]
@@ -46,7 +46,9 @@ def test_each_source_gets_exactly_its_budget(spark, corpus):
     for source, target in targets.items():
         rows = [row for row in found.values() if row.source == source]
         assert all(row.source_size == sizes[source] for row in rows)
-        assert all(row.target == pytest.approx(target) and row.taken <= 3 * row.size for row in rows)
+        assert all(
+            row.target == pytest.approx(target) and row.taken <= 3 * row.size for row in rows
+        )
         assert sum(row.taken for row in rows) == pytest.approx(target, abs=0.5)
         assert sum(row.taken % row.size > 0 for row in rows if row.size) <= 1
     assert by_id(SourceMix((5, 2, 1)).plan(docs.repartition(5))) == found

@@ -40,10 +40,14 @@ def assert_finds_all_links(spark, texts, join):
 def test_components_of_chains_stars_and_loops(spark):
     chance = random.Random(0)
     chain = chance.sample(range(60), 60)
-    links = [*pairwise(chain), *((300, leaf) for leaf in range(100, 200)), (500, 500), (-1, 600)] * 2
+    links = [
+        *pairwise(chain), *((300, leaf) for leaf in range(100, 200)), (500, 500), (-1, 600)
+    ] * 2
     found = smallest_reachable(small_table(spark, links, "a BIGINT, b BIGINT"))
     expected = smallest_of_group({node for link in links for node in link}, links)
-    assert dict(found.collect()) == {node: first for node, first in expected.items() if node != first}
+    assert dict(found.collect()) == {
+        node: first for node, first in expected.items() if node != first
+    }
 
 
 def test_links_pairs_around_the_threshold_and_odd_texts(spark):

@@ -50,7 +50,7 @@ def test_breeding_beats_best_fit_decreasing(spark):
 
 @pytest.mark.parametrize("vocabulary", [recipe.VOCABULARY, Vocabulary("byte_bpe_50k.json", 50256)])
 def test_sequences_give_back_every_document_s_ids(spark, vocabulary):
-    texts = [None, "", " \n", "It's ΣΑΣ 12,5\x1c ́e x \x0b y", "a<|endoftext|> b"]
+    texts = [None, "", " \n", "It's ΣΑΣ 12,5\x1c \u0301e x \x0b y", "a<|endoftext|> b"]
     texts += ["a " * 63, "a " * 64, "twice", "twice", "no id", "İstanbul, " * 3000]
     ids = [*range(8), 7, None, 10]
     pieces = token_pieces(documents(spark, texts, ids), vocabulary, 64)
@@ -77,7 +77,9 @@ def test_words_encoded_apart_give_the_ids_of_the_whole_text(spark, monkeypatch):
     monkeypatch.setattr(tokens, "_ENCODED_BYTES", 2000)
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 5000)
     chance = random.Random(0)
-    bits = [*"ab  \n\t'İΣ1.😀é\u0301\u0323\u00a0\u2000\u0344\u1112\u1161\0\x1c", "'s", "<|endoftext|>"]
+    bits = [
+        *"ab  \n\t'İΣ1.😀é\u0301\u0323\u00a0\u2000\u0344\u1112\u1161\0\x1c", "'s", "<|endoftext|>"
+    ]
     texts = ["".join(chance.choices(bits, k=40)) for _ in range(2000)]
     tokenizer = Tokenizer.from_str(recipe.VOCABULARY.read())
     for row in token_pieces(documents(spark, texts), recipe.VOCABULARY, 4096).collect():
@@ -91,12 +93,16 @@ def test_job_packs_as_tightly_as_the_tokens_allow(spark, medium_dir):
     tokenizer, expected = Tokenizer.from_str(recipe.VOCABULARY.read()), []
     for doc_id, text in stored_texts(medium_dir).items():
         ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4")
-        expected += [(doc_id, at, zlib.crc32(ids[at : at + 4096])) for at in range(0, len(ids), 4096)]
+        expected += [
+            (doc_id, at, zlib.crc32(ids[at : at + 4096])) for at in range(0, len(ids), 4096)
+        ]
     assert sorted((row.doc_id, row.start, row.ids_crc32) for row in rows) == expected
 
 
 def test_other_columns_stay_and_result_columns_are_replaced(spark):
-    pieces = small_table(spark, [(3, "x", "y", "z")], "length INT, offset STRING, item STRING, row STRING")
+    pieces = small_table(
+        spark, [(3, "x", "y", "z")], "length INT, offset STRING, item STRING, row STRING"
+    )
     assert GeneticPacker(epochs=1).pack(pieces).collect() == [(3, "y", "z", 0, 0)]
 
 

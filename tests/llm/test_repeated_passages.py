@@ -78,7 +78,9 @@ def test_repeated_rows_are_one_document_and_missing_ids_come_last(spark):
     text = "the same twenty bytes"
     docs = documents(spark, [text, text, "another text under that id", text], [5, 5, 5, None])
     rows = remove_repeated_passages(docs, 10).collect()
-    assert sorted((row.doc_id or 0, len(row.kept)) for row in rows) == [(0, 0), (5, 21), (5, 21), (5, 26)]
+    assert sorted((row.doc_id or 0, len(row.kept)) for row in rows) == [
+        (0, 0), (5, 21), (5, 21), (5, 26)
+    ]
 
 
 def test_empty_table(spark):

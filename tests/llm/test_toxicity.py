@@ -33,7 +33,9 @@ def model(spark):
     labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(400)]
     texts = [sentence(chance, *chance.sample(INSULTS, toxic)) for _, toxic in labels]
     ignored = [(None, 1), (1, None), (2, 7), (999, 1)]
-    return ToxicityTrainer().fit(documents(spark, texts), small_table(spark, labels + ignored, LABELS))
+    return ToxicityTrainer().fit(
+        documents(spark, texts), small_table(spark, labels + ignored, LABELS)
+    )
 
 
 def test_a_word_has_its_n_grams_and_itself_whatever_its_case_and_punctuation():
@@ -44,14 +46,18 @@ def test_a_word_has_its_n_grams_and_itself_whatever_its_case_and_punctuation():
 
 def test_unseen_misspellings_are_recognised(spark, model):
     chance = random.Random(1)
-    misspelt = [sentence(chance, word) for word in ("Blunderwumps!", "snarglefacce", "grobnoxiouss")]
+    misspelt = [
+        sentence(chance, word) for word in ("Blunderwumps!", "snarglefacce", "grobnoxiouss")
+    ]
     found = by_id(model.score(documents(spark, misspelt + [sentence(chance) for _ in range(20)])))
     assert [doc_id for doc_id in sorted(found) if found[doc_id].score >= 0.7] == [0, 1, 2]
 
 
 def test_odd_rows_are_scored_on_their_whole_texts(spark, model):
     late = "calm words " * 200_000 + "blunderwump " * 60_000
-    docs = documents(spark, [None, "", "?!", "calm", "calm", late, INSULTS[0]], [0, 1, 2, 3, 3, 4, None])
+    docs = documents(
+        spark, [None, "", "?!", "calm", "calm", late, INSULTS[0]], [0, 1, 2, 3, 3, 4, None]
+    )
     scores = [row.score for row in model.score(docs).collect()]
     assert len(scores) == 7 and all(0 <= score <= 1 for score in scores)
     kept = model.drop_toxic(docs, 0.7)
@@ -69,7 +75,9 @@ def test_job_predicts_the_held_out_labels(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     found = by_id(jobs.toxicity_scores(spark, data_dir))
     labels = pq.read_table(f"{data_dir}/labels.parquet").to_pylist()
-    pairs = [(found[r["doc_id"]].predicted, r["toxic"]) for r in labels if found[r["doc_id"]].held_out]
+    pairs = [
+        (found[r["doc_id"]].predicted, r["toxic"]) for r in labels if found[r["doc_id"]].held_out
+    ]
     hits = pairs.count((1, 1))
     assert hits / (hits + pairs.count((1, 0))) >= 0.95
     assert hits / (hits + pairs.count((0, 1))) >= 0.85
