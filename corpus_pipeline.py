@@ -1,7 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
-All but the last return rows with the columns of ``documents``.
+All but the last return rows with the columns of ``documents``, extra ones included, whatever
+their names.
+
+Null and empty texts are one group of copies, whose survivor has no words for the mix to take. Long
+texts are used whole. Of repeated rows one is left after exact deduplication. A row without an id
+is never a near copy, and a null source is a source of its own. An empty table gives no rows.
 """
 
 from __future__ import annotations
