@@ -1,4 +1,4 @@
-"""The command line: the whole study from CSV files, or any one job on Parquet tables."""
+"""The command line: the whole study from CSV files, or any one job on a data folder."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,22 +39,26 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every ready-made job by name: the public functions of the ``epitally.plans`` modules."""
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every ready-made job by name: the public functions of the modules."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    modules: Sequence[ModuleType] = _JOB_MODULES,
+) -> None:
     """Run the job that the arguments name, and show its result or write it to a new folder."""
-    options = _parser().parse_args(arguments)
+    options = _parser(modules).parse_args(arguments)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("epitally").setLevel(logging.INFO)
-    job = jobs()[options.job]
+    job = jobs(modules)[options.job]
     values = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(job)}
     result = job(spark or build_session(options.master), **values)
     if not options.output:
@@ -69,7 +74,7 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[1:]
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master; by default that of spark-submit")
     common.add_argument("--output", help="a new folder for the result, instead of showing it")
@@ -78,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="epitally", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(
             name, parents=[common], help=purpose.splitlines()[0], description=purpose

@@ -84,7 +84,9 @@ class Classifier(ml.Estimator):
 
     @property
     def params(self) -> list[Param]:
-        return [Param(self, setting.name, "see the class's description") for setting in fields(self)]
+        return [
+            Param(self, setting.name, "see the class's description") for setting in fields(self)
+        ]
 
     def hasParam(self, name: str) -> bool:
         return any(param.name == name for param in self.params)
@@ -93,7 +95,9 @@ class Classifier(ml.Estimator):
         return {param.name: param for param in self.params}[name]
 
     def copy(self, extra: Mapping[Param, Any] | None = None) -> Classifier:
-        changes = {param.name: value for param, value in (extra or {}).items() if param in self.params}
+        changes = {
+            param.name: value for param, value in (extra or {}).items() if param in self.params
+        }
         twin = replace(self, **changes)
         twin.uid = self.uid
         return twin
@@ -139,7 +143,9 @@ def learn_all(
             fitted = batched(_solve_together(list(product(group, targets))), len(targets))
         else:
             fitted = [classifier.learn_each(targets) for classifier in group]
-        results = map_concurrently(spark, lambda fit: then(fit[0], list(fit[1])), zip(group, fitted))
+        results = map_concurrently(
+            spark, lambda fit: then(fit[0], list(fit[1])), zip(group, fitted)
+        )
         return dict(zip(group, results))
 
     groups = [summing, *([each] for each in classifiers if each not in summing)]

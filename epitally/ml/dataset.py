@@ -66,7 +66,10 @@ class TrainingSet:
         self.size, self.width, *counts = rows.selectExpr(
             "count(*)",
             "coalesce(max(size(features)), 0)",
-            *(f"array(count({name}), count_if({name} = 0), count_if({name} = 1))" for name in labels),
+            *(
+                f"array(count({name}), count_if({name} = 0), count_if({name} = 1))"
+                for name in labels
+            ),
         ).first()
         if any(given != sum(sizes) for given, *sizes in counts):
             raise ValueError("a training label is 0 or 1")

@@ -47,7 +47,9 @@ class ModelStore:
 
     def save(self, model: Model) -> None:
         """Store any of this library's models; a wrapped MLlib model has its own ``save``."""
-        description = small_table(self.spark, [[json.dumps(self._encode(model))]], self._table.schema)
+        description = small_table(
+            self.spark, [[json.dumps(self._encode(model))]], self._table.schema
+        )
         self._table.write(description, f"fit-{uuid.uuid4().hex}")
 
     def load(self) -> Model:
@@ -69,8 +71,8 @@ class ModelStore:
         if isinstance(value, dict):
             return {"dict": [self._encode(list(entry)) for entry in value.items()]}
         if kind in _STORABLE:
-            parts = value if isinstance(value, tuple) else (vars(value)[f.name] for f in fields(value))
-            return {kind: self._encode(list(parts))}
+            names = value._fields if isinstance(value, tuple) else [f.name for f in fields(value)]
+            return {kind: [self._encode(getattr(value, name)) for name in names]}
         return [self._encode(part) for part in value] if isinstance(value, list) else value
 
     def _decode(self, encoded: dict):

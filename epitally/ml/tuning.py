@@ -34,7 +34,9 @@ def cross_validate(rows: DataFrame, settings: Sequence[Classifier], folds: int =
     """
     if folds < 2:
         raise ValueError("cross-validation needs at least two folds")
-    without = {f"without_{fold}": f"if(position % {folds} = {fold}, NULL, label)" for fold in range(folds)}
+    without = {
+        f"without_{fold}": f"if(position % {folds} = {fold}, NULL, label)" for fold in range(folds)
+    }
     dealt = materialize(with_position(rows, "id").select("*", *named(**without)))
     own_prediction = f"predictions[int(position % {folds})]"
 

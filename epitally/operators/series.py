@@ -52,7 +52,9 @@ def mean_increments(
     return mean_of_increments(increments(rows, entity, counts, date), entity, counts)
 
 
-def mean_of_increments(changes: DataFrame, entity: Sequence[str], counts: Sequence[str]) -> DataFrame:
+def mean_of_increments(
+    changes: DataFrame, entity: Sequence[str], counts: Sequence[str]
+) -> DataFrame:
     """The same for reports that already have their increments."""
     return changes.groupBy(*entity).agg(*(F.avg(f"new_{c}").alias(c) for c in counts))
 

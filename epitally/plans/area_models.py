@@ -123,7 +123,7 @@ def area_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_model_predictions(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
-    """Store the most accurate of the ten classifiers, and label held-out and unlabelled areas by it.
+    """Store the most accurate of the ten classifiers, and label held-out and unknown areas by it.
 
     The predictions come from the model as read back from ``store``.
     """
@@ -144,7 +144,11 @@ def best_model_predictions(
 
 
 def cross_validated_tuning(
-    spark: SparkSession, data_dir: str, gammas: str = "1,2,4", costs: str = "0.25,1,4", folds: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    gammas: str = "1,2,4",
+    costs: str = "0.25,1,4",
+    folds: int = 3,
 ) -> DataFrame:
     """Choose the kernel SVM's settings by cross-validation, and score the best on held-out areas.
 

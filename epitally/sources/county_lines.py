@@ -67,7 +67,9 @@ class CountyDeliveries:
         """Append the output of ``parse_lines``, without each file's header line, once per tag."""
         body = parsed.where("line_no != 1")
         good = body.where("problem IS NULL")
-        bad = body.where("problem IS NOT NULL").select("file_name", "line_no", "line_text", "problem")
+        bad = body.where("problem IS NOT NULL").select(
+            "file_name", "line_no", "line_text", "problem"
+        )
         self.rows.append(good.select("file_name", "line_no", *_FIELD_TYPES), tag, source)
         self.quarantine.append(bad, tag, source)
 

@@ -156,7 +156,9 @@ def _shape_faults(width: int) -> dict[str, str]:
 
 def _rejection(faults: dict[str, str]) -> list[Column]:
     """The columns of ``REJECTION_SCHEMA``, with the first reason whose condition holds."""
-    cases = " ".join(f"WHEN {fault} THEN {text_literal(reason)}" for reason, fault in faults.items())
+    cases = " ".join(
+        f"WHEN {fault} THEN {text_literal(reason)}" for reason, fault in faults.items()
+    )
     record = "coalesce(text, array_join(fields, ','))"
     return named(file_name="file", record=record, reason=f"CASE {cases} END")
 

@@ -144,7 +144,9 @@ def _with_record_ids(lines: DataFrame) -> DataFrame:
     return (
         lines.join(blocks.select("file", "block", *entries), ["file", "block"])
         .select("file", "block", "line", "value", "carried", *state)
-        .select("*", *named(record=f"coalesce(max(if(continues, NULL, line)) {_IN_BLOCK}, carried)"))
+        .select(
+            "*", *named(record=f"coalesce(max(if(continues, NULL, line)) {_IN_BLOCK}, carried)")
+        )
     )
 
 
@@ -158,7 +160,8 @@ def _chained(steps: DataFrame, window: str) -> DataFrame:
     swapped = f"count_if(from_closed AND NOT from_open) {window} % 2 = 1"
     fixed = f"last(if(from_closed = from_open, from_closed != swapped, NULL), true) {window}"
     after = named(
-        from_closed="coalesce(fixed, false) != swapped", from_open="coalesce(fixed, true) != swapped"
+        from_closed="coalesce(fixed, false) != swapped",
+        from_open="coalesce(fixed, true) != swapped",
     )
     before = named(
         before_if_closed=f"lag(from_closed, 1, false) {window}",

@@ -73,7 +73,7 @@ class VersionedTable:
         return bool(version)
 
     def folders(self, as_of: str | None = None) -> list[str]:
-        """The Parquet folders that hold the table now, or just after the version tagged ``as_of``."""
+        """The folders that hold the table now, or just after the version tagged ``as_of``."""
         versions = self._versions()
         return self._paths(self._layers([versions[as_of]] if as_of else versions.values()))
 
@@ -132,7 +132,8 @@ class VersionedTable:
         if _FEWEST_LAYERS <= len(folders) < _MOST_LAYERS:
             first, *appended = (total_bytes(self.spark, folder) for folder in folders)
             due = sum(appended) >= first
-        self.write(resolve(self.read().unionByName(changes) if due else changes), tag, append=not due)
+        rows = self.read().unionByName(changes) if due else changes
+        self.write(resolve(rows), tag, append=not due)
 
     def remove_superseded(self) -> None:
         """Remove the versions that this object wrote and that have been wholly replaced.

@@ -30,7 +30,9 @@ def describe_shares(counties: DataFrame, masks: DataFrame, states: DataFrame) ->
 
 def share_quartiles(counties: DataFrame, masks: DataFrame, states: DataFrame) -> DataFrame:
     """Approximate quartiles of both shares, per state and overall."""
-    return approximate_quartiles(_weighted_shares(counties, masks, states), "state", SHARES, "weight")
+    return approximate_quartiles(
+        _weighted_shares(counties, masks, states), "state", SHARES, "weight"
+    )
 
 
 def _weighted_shares(counties: DataFrame, masks: DataFrame, states: DataFrame) -> DataFrame:
@@ -40,7 +42,9 @@ def _weighted_shares(counties: DataFrame, masks: DataFrame, states: DataFrame) -
         .groupBy(*STATE_DAY, *COUNTS)
         .agg(*named(reports="sum(mask_rows)"))
     )
-    pairs = join_many(prefix_counts(totals, "state"), prefix_counts(reports, "county"), STATE_DAY, counties)
+    pairs = join_many(
+        prefix_counts(totals, "state"), prefix_counts(reports, "county"), STATE_DAY, counties
+    )
     return pairs.select("state", *named(weight="state_rows * reports", **SHARES))
 
 

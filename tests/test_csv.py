@@ -119,7 +119,9 @@ def test_records_that_span_lines_and_blocks_are_put_together(spark, tmp_path, li
         ("a\nx\n \na\n", [(" ",), ("a",), ("x",)]),
         ('\na,b\n1,"x\ny"\n2,z', [("1", "x\ny"), ("2", "z")]),
     ],
-    ids=["CRLF header", "CRLF rows", "quoted CRLF", "blank and header as values", "empty first line"],
+    ids=[
+        "CRLF header", "CRLF rows", "quoted CRLF", "blank and header as values", "empty first line"
+    ],
 )
 def test_line_ends_and_blank_lines_lose_nothing(spark, tmp_path, text, rows):
     (tmp_path / "lines.csv").write_text(text, newline="")
@@ -134,12 +136,16 @@ def test_the_size_of_splits_changes_no_row(spark, tmp_path_factory, draw):
         return value if plain else '"' + value.replace('"', '""') + '"'
 
     pieces = ["a", " ", ",", '"', '",', ',"', "\n", "\r\n", "\r"]
-    records = [["".join(draw.choices(pieces, k=draw.randrange(5))) for _ in "ab"] for _ in range(60)]
+    records = [
+        ["".join(draw.choices(pieces, k=draw.randrange(5))) for _ in "ab"] for _ in range(60)
+    ]
     lines = ["\r\n" * 40 + "a,b", *(",".join(map(written, record)) for record in records)]
     path = tmp_path_factory.mktemp("csv") / "mixed.csv"
     ends = ["\n", "\r\n", "\n\n", "\r\n\r\n\n"]
     path.write_text("".join(line + draw.choice(ends) for line in lines), newline="")
-    expected = small_table(spark, ((a or None, b or None) for a, b in records), "a STRING, b STRING")
+    expected = small_table(
+        spark, ((a or None, b or None) for a, b in records), "a STRING, b STRING"
+    )
     for size in ("37", "300", "128m"):
         with support.settings(spark, {"spark.sql.files.maxPartitionBytes": size}):
             assert_same_rows(read_csv_as_text(spark, str(path)), expected)
@@ -158,9 +164,19 @@ def test_an_irregular_record_is_an_error_that_names_its_file(spark, tmp_path, te
 
 def test_irregular_records_spoil_no_others_and_force_no_single_task(spark, tmp_path):
     stray, count = "stray quote or carriage return", "wrong field count"
-    bad = {'1,5" tall': stray, '2,"open': stray, "3": count, "x,y": "id is not a bigint", '4,"end': stray}
+    bad = {
+        '1,5" tall': stray,
+        '2,"open': stray,
+        "3": count,
+        "x,y": "id is not a bigint",
+        '4,"end': stray,
+    }
     good = [f'{number},"a\nb"' if number % 50 == 25 else f"{number},c" for number in range(500)]
-    lines = [line for at, odd in enumerate(bad) for line in (*good[100 * at : 100 * at + 99], odd, good[100 * at + 99])]
+    lines = [
+        line
+        for at, odd in enumerate(bad)
+        for line in (*good[100 * at : 100 * at + 99], odd, good[100 * at + 99])
+    ]
     (tmp_path / "first.csv").write_text("\n".join(["ID,Note", *lines]))
     (tmp_path / "second.csv").write_text("extra,id\nignored,500\n")
     with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
@@ -182,11 +198,15 @@ def test_jobs_read_csv_files_directly_or_after_a_conversion(spark, awkward_dir,
     assert_same_rows(report, spark.read.parquet(f"{tmp_path}/out"))
     assert_same_rows(read_table(spark, converted, "masks"), read_table(spark, awkward_dir, "masks"))
 
-    (tmp_path / "states.csv").write_text("STATE,date,cases,deaths\nAvon,2021-01-02,5,\nZed,soon,1,1\n")
+    (tmp_path / "states.csv").write_text(
+        "STATE,date,cases,deaths\nAvon,2021-01-02,5,\nZed,soon,1,1\n"
+    )
     stored = convert_sources(spark, csv_dir, converted).where("source = 'states'")
     assert stored.select("date", "state", "cases").collect() == [(date(2021, 1, 2), "Avon", 5)]
     (rejected,) = spark.read.parquet(f"{converted}/quarantine/states/*").collect()
-    assert rejected[1:] == ("Zed,soon,1,1", "date is not a date") and "states.csv" in rejected.file_name
+    assert rejected[1:] == (
+        "Zed,soon,1,1", "date is not a date"
+    ) and "states.csv" in rejected.file_name
     with pytest.raises(ValueError, match="states.csv: date is not a date"):
         read_table(spark, csv_dir, "states")
 

@@ -114,8 +114,12 @@ def test_a_state_report_is_that_state_s_part_of_both_summaries(spark, awkward_di
         for sql in (statistics_sql.EXACT_COLLEGE_SUMMARY, statistics_sql.COUNTY_SUMMARY)
     )
     assert_same_rows(report.where("section = 'counties'").select(counties.column_names), counties)
-    totals = [tuple(row.values())[1:] for row in colleges.to_pylist()] or [(None, None, 0, None, None)]
-    assert report.where("section = 'colleges'").collect() == [("colleges", None, *totals[0], *[None] * 7)]
+    totals = [
+        tuple(row.values())[1:] for row in colleges.to_pylist()
+    ] or [(None, None, 0, None, None)]
+    assert report.where("section = 'colleges'").collect() == [
+        ("colleges", None, *totals[0], *[None] * 7)
+    ]
     report.unpersist()
 
 

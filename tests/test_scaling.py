@@ -76,9 +76,13 @@ def test_a_chosen_state_reaches_every_scan_that_has_states(spark, small_dir):
 
 def test_the_feature_table_summarises_the_states_once(spark, small_dir, monkeypatch):
     plans = []
-    monkeypatch.setattr("epitally.study.features.materialize", lambda rows: plans.append(final_plan(rows)))
+    monkeypatch.setattr(
+        "epitally.study.features.materialize", lambda rows: plans.append(final_plan(rows))
+    )
     features.state_feature_table(spark, small_dir)
-    summaries = re.findall(r"Exchange hashpartitioning\(state#\d+, date#\d+, .*plan_id=(\d+)", *plans)
+    summaries = re.findall(
+        r"Exchange hashpartitioning\(state#\d+, date#\d+, .*plan_id=(\d+)", *plans
+    )
     assert "InMemoryTableScan" in plans[0] and len(set(summaries)) == 1
 
 
@@ -215,7 +219,9 @@ def test_quartiles_never_build_the_pairs_of_a_row_repeated_in_all_tables(spark):
     tables[0] = tables[0].withColumn("cases", F.lit(17))
     described = {row.column_name: row for row in shares.describe_shares(*tables).collect()}
     sketched = shares.share_quartiles(*tables).where("scope = 'all'").orderBy("column_name").first()
-    for row, value in ((described["percent_of_cases"], 1 / 3), (described["never"], 0), (sketched, 1 / 3)):
+    for row, value in (
+        (described["percent_of_cases"], 1 / 3), (described["never"], 0), (sketched, 1 / 3)
+    ):
         assert (row.n, row.p25, row.p50, row.p75) == (copies**3 + 50, value, value, value)
 
 

@@ -144,14 +144,18 @@ def test_scores_and_importances_on_hundreds_of_states(spark, data_root):
     board = {row.clf: row for row in experiment.comparison().collect()}
     train, test = split_states(data_dir)
     assert len(train) >= 500
-    assert all(board[name].accuracy >= 0.68 for name in ("Decision Tree", "Random Forest", "AdaBoost"))
+    assert all(
+        board[name].accuracy >= 0.68 for name in ("Decision Tree", "Random Forest", "AdaBoost")
+    )
 
     importance = {(row.clf, row.feature): row for row in experiment.feature_importance().collect()}
     assert len(importance) == 160
     assert all(row.accuracy == board[row.clf].accuracy for row in importance.values())
     x, unseen = train[FEATURES].to_numpy(), test[FEATURES].to_numpy()
     y, truth = ((half["deaths"] > experiment.cuts["mean"]).to_numpy() for half in (train, test))
-    for name, predict in (("Naive Bayes", by_hand.naive_bayes), ("Nearest Neighbors", by_hand.vote)):
+    for name, predict in (
+        ("Naive Bayes", by_hand.naive_bayes), ("Nearest Neighbors", by_hand.vote)
+    ):
         right = predict(x, y, unseen) == truth
         assert (board[name].tp, board[name].tn) == ((right & truth).sum(), (right & ~truth).sum())
         for place, feature in enumerate(FEATURES):
