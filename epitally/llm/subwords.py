@@ -55,11 +55,13 @@ class Bags:
         listed = np.flatnonzero(columns >= 0)
         by_word = columns[listed[np.argsort(self.owners[listed], kind="stable")]]
         per_word = np.bincount(self.owners[listed], minlength=self.n_words)
-        spread = per_word[self.words]
-        shift = np.cumsum(per_word)[self.words] - np.cumsum(spread)
+        pairs, times = np.unique_counts(self.texts << 32 | self.words)
+        texts, words = np.divmod(pairs, 2**32)
+        spread = per_word[words]
+        shift = np.cumsum(per_word)[words] - np.cumsum(spread)
         found = by_word[np.arange(spread.sum()) + np.repeat(shift, spread)]
-        cells, counts = np.unique_counts(np.repeat(self.texts, spread) << 32 | found)
-        return cells >> 32, cells & 0xFFFFFFFF, counts
+        cells, cell_of = np.unique_inverse(np.repeat(texts, spread) << 32 | found)
+        return *np.divmod(cells, 2**32), np.bincount(cell_of, np.repeat(times, spread))
 
 
 def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +80,8 @@ def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     whole = lengths.astype(np.uint64)
     np.add.at(whole, owners[0], hashes[0])
     filled = np.flatnonzero(lengths)
-    return np.concatenate([*hashes, whole[filled]]).view(np.int64), np.concatenate([*owners, filled])
+    subwords = np.concatenate([*hashes, whole[filled]]).view(np.int64)
+    return subwords, np.concatenate([*owners, filled])
 
 
 def positions_in(vocabulary: np.ndarray, subwords: np.ndarray) -> np.ndarray:

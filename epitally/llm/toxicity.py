@@ -32,6 +32,7 @@ class ToxicityModel:
 
     Every row is scored on its own whole text, also if it repeats, is very long or has no id. A
     null or empty text scores like one in which nothing is known. An empty table gives no rows.
+    Other columns, whatever their names, play no part.
     """
 
     softmax: SubwordSoftmax
@@ -59,12 +60,15 @@ class ToxicityTrainer:
     """Fits a ``ToxicityModel`` on the whole texts of at most ``max_examples`` labelled rows.
 
     Up to ``max_subwords`` subwords get their own embedding of ``dimensions`` numbers: those whose
-    presence depends on the label most, with a G statistic of ``min_evidence`` or more.
+    presence depends on the label most, with a G statistic of ``min_evidence`` or more. They must
+    also be ``min_lift`` times as common in toxic texts as in others. In a large sample, any
+    everyday subword would otherwise qualify just because toxic texts run a little longer.
     """
 
     max_examples: int = 20_000
     max_subwords: int = 4096
     min_evidence: float = 12.0
+    min_lift: float = 4.0
     dimensions: int = 16
     steps: int = 300
     penalty: float = 1.0
@@ -116,10 +120,12 @@ class ToxicityTrainer:
             + _log_likelihood(toxic - toxic_holders, total - holders)
             - _log_likelihood(F.lit(toxic), F.lit(total))
         )
+        rate_elsewhere = (holders - toxic_holders) / (total - toxic)
+        telling = toxic_holders / toxic >= self.min_lift * rate_elsewhere
         chosen = (
             examples.mapInArrow(_holders, "subword BIGINT, holders BIGINT, toxic_holders BIGINT")
             .groupBy("subword")
-            .agg(evidence.alias("evidence"))
+            .agg(F.when(telling, evidence).alias("evidence"))
             .where(F.col("evidence") >= self.min_evidence)
             .orderBy(F.desc("evidence"), "subword")
             .limit(self.max_subwords)
@@ -130,7 +136,9 @@ class ToxicityTrainer:
 def _log_likelihood(hits: Column, trials: Column) -> Column:
     """Of the outcomes of some trials, under their own rate of hits."""
     outcomes = (hits, trials - hits)
-    return sum(F.when(count > 0, count * F.log(count / trials)).otherwise(0.0) for count in outcomes)
+    return sum(
+        F.when(count > 0, count * F.log(count / trials)).otherwise(0.0) for count in outcomes
+    )
 
 
 def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
