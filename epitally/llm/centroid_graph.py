@@ -74,12 +74,16 @@ class CentroidGraph:
         """Link each centroid to its nearest, and to those 1, 2, 4, ... places before and after.
 
         Centroids come in the order of their clusters' splits, so the second kind of link crosses
-        to other regions at every scale, and keeps the graph connected.
+        to other regions at every scale, and keeps the graph connected. Near links are also
+        reversed, as far as slots allow, or a remote cluster would have hardly any way in.
         """
         count = len(centroids)
         own = np.arange(count)[:, None]
         far = (own + np.outer([1, -1], 2 ** np.arange(count.bit_length())).ravel()) % count
-        links = np.sort(np.hstack([_closest(centroids, centroids, _NEAR_LINKS + 1), far]))
+        near = _closest(centroids, centroids, _NEAR_LINKS + 1)
+        back = np.repeat(own, _NEAR_LINKS, axis=1)
+        back[near, own % _NEAR_LINKS] = own
+        links = np.sort(np.hstack([near, back, far]))
         return cls(centroids, np.where(np.diff(links, prepend=-1) == 0, own, links))
 
     def nearest(self, vectors: np.ndarray, width: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
