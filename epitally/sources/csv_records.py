@@ -52,10 +52,10 @@ def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, list[CsvFil
     )
     lines = spark.read.text(path, lineSep="\n").select(*place, "value")
     records = _parsed(lines)
-    files = _survey(records)
+    files = _describe_files(records)
     if any(file.has_open_lines for file in files):
         records = _parsed(_rejoined(lines))
-        files = _survey(records)
+        files = _describe_files(records)
     return records, files
 
 
@@ -79,7 +79,7 @@ def _parsed(lines: DataFrame) -> DataFrame:
     )
 
 
-def _survey(records: DataFrame) -> list[CsvFile]:
+def _describe_files(records: DataFrame) -> list[CsvFile]:
     """One entry per file, like the listing that Spark itself holds."""
     width = "if(fields IS NULL, -1, size(fields))"
     files = records.groupBy("file").agg(
