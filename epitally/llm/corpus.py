@@ -32,7 +32,7 @@ def text() -> Column:
 
 def text_bytes() -> Column:
     """The text's bytes as they are stored; null is empty."""
-    return F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    return F.coalesce(F.col("text").cast("string").cast("binary"), F.lit(b""))
 
 
 def document_key() -> list[Column]:
