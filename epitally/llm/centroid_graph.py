@@ -91,16 +91,24 @@ class CentroidGraph:
         width = min(width, len(self.centroids))
         beam = np.tile(np.arange(width) * len(self.centroids) // width, (len(vectors), 1))
         active = np.arange(len(vectors))
-        distances = self._distances(vectors, active, beam)
+        seen = np.zeros((len(vectors), len(self.centroids)), bool)
+
+        def distances_if_new(numbers: np.ndarray) -> np.ndarray:
+            new = ~seen[active[:, None], numbers]
+            rows, distances = active[new.nonzero()[0]], np.full(numbers.shape, np.inf)
+            distances[new] = paired_distances(vectors, rows, self.centroids, numbers[new])
+            seen[rows, numbers[new]] = True
+            return distances
+
+        distances = distances_if_new(beam)
         unexpanded = np.ones(beam.shape, bool)
         while len(active):
             best = np.where(unexpanded[active], distances[active], np.inf).argmin(axis=1)
             unexpanded[active, best] = False
             found = self.links[beam[active, best]]
-            known = (found[:, :, None] == beam[active, None, :]).any(axis=2)
-            further = np.where(known, np.inf, self._distances(vectors, active, found))
+            further = distances_if_new(found)
             order = np.argsort(np.hstack([distances[active], further]), kind="stable")[:, :width]
-            for held, new in ((beam, found), (distances, further), (unexpanded, ~known)):
+            for held, new in ((beam, found), (distances, further), (unexpanded, further < np.inf)):
                 held[active] = np.take_along_axis(np.hstack([held[active], new]), order, axis=1)
             active = active[(unexpanded[active] & np.isfinite(distances[active])).any(axis=1)]
         return beam, distances
@@ -127,11 +135,6 @@ class CentroidGraph:
             chosen[rows, frontier] = True
         return chosen
 
-    def _distances(self, vectors: np.ndarray, rows: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-        repeated = np.repeat(rows, numbers.shape[1])
-        distances = paired_distances(vectors, repeated, self.centroids, numbers.ravel())
-        return distances.reshape(numbers.shape)
-
 
 def _closest(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
     """For each point, its ``count`` closest centroids in any order, by comparing with all."""
