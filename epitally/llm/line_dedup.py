@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -21,18 +23,27 @@ from pyspark.sql import functions as F
 
 from epitally.llm import corpus
 from epitally.llm.corpus import DOCUMENT_KEY
-from epitally.llm.shuffles import checkpoint, with_group_totals
+from epitally.llm.shuffles import checkpoint, setting, with_group_totals
 
 # A token is a word's hash under a level of frequency, so sorting tokens sorts words by rarity.
-_LEVEL_SHIFT = 55
+# Words with equal hashes only become candidates for each other; no filter relies on more.
+_LEVEL_SHIFT = 32
 _LEVELS_PER_DOUBLING = 4
 
 # A line lengthens its prefix by one word for each this many that it has, and must then share as
 # many more prefix words with a match. That keeps long lines from being verified by chance.
 _WORDS_PER_EXTRA_MATCH = 64
 
-_PARITY_COLUMNS = ("parity_0", "parity_1")
-_FILTER_COLUMNS = ("size", "remaining", *_PARITY_COLUMNS)
+# Each word flips one of 64 bits, so two lines differ in no more bits than words. In lines of more
+# words than this, the flips of half of all words are also kept apart, which doubles the bits.
+_WORDS_PER_PARITY = 80
+
+_FILTER_COLUMNS = ("size", "largest_match", "parity", "half_parity")
+
+# However large the corpus, a word with less than this share of it isn't crowded.
+_CROWDED_SHARE = 2**-15
+
+_FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 
 
 @dataclass(frozen=True)
@@ -43,9 +54,9 @@ class LineDeduplicator:
     ASCII white space. Earlier means in a document with a smaller id or higher up in the same
     one, and a line counts as earlier even if it is removed itself.
 
-    Words are counted over the whole corpus in ``counters`` hashed counters. A word met more than
-    ``crowded_words`` times is joined only in steps that can split it over tasks. Both settings
-    steer the work, never the result.
+    All the lines with each word are counted, in ``counters`` hashed counters. A word in more than
+    ``crowded_words`` different lines, if that is many for the corpus, is joined only in steps that
+    can split it over tasks. Both settings steer the work, never the result.
     """
 
     threshold: float = 0.8
@@ -53,8 +64,8 @@ class LineDeduplicator:
     crowded_words: int = 4096
 
     def __post_init__(self):
-        if not 0 < self.threshold <= 1:
-            raise ValueError("need 0 < threshold <= 1")
+        if not 0 < self.threshold <= 1 or self.counters.bit_count() != 1:
+            raise ValueError("need 0 < threshold <= 1, and counters that number a power of two")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_lines``, ``removed_lines`` (from 0) and the remaining ``text``.
@@ -65,11 +76,12 @@ class LineDeduplicator:
         table gives no rows. Other columns are ignored.
         """
         key = list(DOCUMENT_KEY)
-        text = corpus.text_bytes().cast("string").alias("text")
+        text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
         texts = docs.select(corpus.doc_id(), *corpus.document_key(), text)
-        sets = self._different_sets(texts)
+        sets = _different_sets(texts)
+        entries = self._entries_with_candidates(sets, self._count_words(sets))
         surviving = (
-            sets.join(self._matched(texts, sets), "line", "left_anti")
+            sets.join(self._matched(texts, entries), "line", "left_anti")
             .select("place.*")
             .groupBy(key)
             .agg(F.collect_list("line_no").alias("surviving"))
@@ -94,60 +106,53 @@ class LineDeduplicator:
     def _ratio(self) -> tuple[int, int]:
         return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
 
-    def _frequency_levels(self, texts: DataFrame) -> Column:
-        """A constant array: for each counter, the logarithm of how often its words occur."""
-        counts = (
-            texts.select(F.explode(_split_words("text")).alias("word"))
-            .groupBy(F.pmod(F.xxhash64("word"), F.lit(self.counters)).alias("counter"))
+    def _count_words(self, sets: DataFrame) -> np.ndarray:
+        """For each counter, how many sets hold its words."""
+        used = (
+            sets.select(F.explode("hashes").alias("hash"))
+            .groupBy(F.col("hash").bitwiseAND(self.counters - 1).alias("counter"))
             .count()
-            .select("counter", F.ceil(F.log2("count") * _LEVELS_PER_DOUBLING).alias("level"))
-            .agg(F.collect_list("counter"), F.collect_list("level"))
+            .agg(F.collect_list("counter"), F.collect_list("count"))
         )
-        counters, found = counts.first()
-        levels = np.zeros(self.counters, int)
-        levels[counters] = found
-        return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
-
-    def _different_sets(self, texts: DataFrame) -> DataFrame:
-        """The earliest ``place`` of every set of words, its ``line`` id and what filters need."""
-        levels = self._frequency_levels(texts)
+        # Have all counters fit into the aggregation's fast hash map, whose size is 10 to 20 bits.
+        bits = min(max(self.counters.bit_length() - 1, 10), 20)
+        with setting(sets.sparkSession, _FAST_MAP_BITS, str(bits)):
+            counters, found = used.first()
+        counts = np.zeros(self.counters, np.int64)
+        counts[counters] = found
+        return counts
+
+    def _prefix_entries(self, sets: DataFrame, counts: np.ndarray) -> DataFrame:
+        """One row per line and prefix ``token``, with what the filters need."""
+        levels = F.split(F.lit(",".join(map(str, _level(counts)))), ",").cast("array<bigint>")
 
         def token(word_hash: Column) -> Column:
-            level = F.get(levels, F.pmod(word_hash, F.lit(self.counters)).cast("int"))
-            low_bits = F.shiftrightunsigned(word_hash, 64 - _LEVEL_SHIFT)
-            return F.shiftleft(level, _LEVEL_SHIFT).bitwiseOR(low_bits)
+            # Knowing that no element is null lets Spark sort the tokens as plain numbers.
+            level = F.coalesce(F.get(levels, word_hash.bitwiseAND(self.counters - 1)), F.lit(0))
+            return F.shiftleft(level, _LEVEL_SHIFT) + word_hash
+
+        def parity(flip: str) -> Column:
+            return F.expr(f"aggregate(hashes, 0L, (bits, hash) -> bits ^ shiftleft({flip}, hash))")
 
-        hashes = F.transform(_split_words("content"), lambda word: F.xxhash64(word))
-        hashes = F.array_distinct(F.array_remove(hashes, F.xxhash64(F.lit(""))))
         p, q = self._ratio
-        size = F.size("tokens").cast("long")
-        prefix = F.floor(size * (q - p) / q) + 1 + F.floor(size / _WORDS_PER_EXTRA_MATCH)
-        # Each word flips one of 128 bits, so two lines differ in no more bits than words.
-        parities = [
-            F.expr(
-                f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({half}, hash(token)))"
-            ).alias(name)
-            for half, name in zip(("token & 1L", "~token & 1L"), _PARITY_COLUMNS)
-        ]
-        return checkpoint(
-            _lines(texts)
-            .select("place", F.sort_array(F.transform(hashes, token)).alias("tokens"))
-            .select(
-                "place",
-                F.xxhash64("tokens").alias("digest"),
-                size.alias("size"),
-                *parities,
-                F.slice("tokens", 1, prefix.cast("int")).alias("prefix"),
-            )
-            .groupBy("digest", "size", *_PARITY_COLUMNS, "prefix")
-            .agg(F.min("place").alias("place"))
-            .withColumn("line", F.monotonically_increasing_id())
-            .drop("digest")
+        extra = f"size DIV {_WORDS_PER_EXTRA_MATCH}"
+        length = F.expr(f"int(size * {q - p} DIV {q} + 1 + {extra})")
+        prefix = F.slice(F.sort_array(F.transform("hashes", token)), 1, length)
+        # The length and positional filters: how large a line can be and still match, if the words
+        # that this one shares with it begin here.
+        overlap = f"(size - position + {extra})"
+        largest_match = F.expr(f"least(size * {q} DIV {p}, {overlap} * {p + q} DIV {p} - size)")
+        is_long = F.col("size") > _WORDS_PER_PARITY
+        return (
+            sets.withColumn("parity", parity("1L"))
+            .withColumn("half_parity", F.when(is_long, parity("if(hash < 0, 1L, 0L)")))
+            .select("*", F.posexplode(prefix).alias("position", "token"))
+            .withColumn("largest_match", largest_match)
+            .drop("place", "hashes", "position")
         )
 
-    def _matched(self, texts: DataFrame, sets: DataFrame) -> DataFrame:
+    def _matched(self, texts: DataFrame, entries: DataFrame) -> DataFrame:
         """The ``line`` ids of the sets that are similar to an earlier one."""
-        entries = self._entries_with_candidates(sets)
         contents = _contents(texts, entries)
 
         earliest = (F.min, F.struct("place", "line", *_FILTER_COLUMNS))
@@ -170,57 +175,46 @@ class LineDeduplicator:
         )
         return checkpoint(settled.union(self._verified(candidates, contents)))
 
-    def _entries_with_candidates(self, sets: DataFrame) -> DataFrame:
-        """One row per prefix word, but only where it may lead to a match, which few do."""
-        entries = sets.select(
-            "line", "size", *_PARITY_COLUMNS, F.posexplode("prefix").alias("position", "token")
-        ).select(
-            "token", "line", "size", F.expr("size - position AS remaining"), *_PARITY_COLUMNS
-        )
-        crowded_level = int(np.log2(self.crowded_words) * _LEVELS_PER_DOUBLING)
-        crowded = F.shiftright("token", _LEVEL_SHIFT) > crowded_level
-        # Both sides are the same rows, so they are shuffled once.
-        sparse = entries.where(~crowded)
-        meets_other = (
-            (F.col("own.token") == F.col("other.token"))
-            & self._may_match("own.")
-            & (F.col("own.line") != F.col("other.line"))
-        )
-        promising = sparse.alias("own").join(sparse.alias("other"), meets_other, "left_semi")
-        promising = promising.unionByName(entries.where(crowded))
+    def _entries_with_candidates(self, sets: DataFrame, counts: np.ndarray) -> DataFrame:
+        """The prefix entries that may lead to a match, which few do, with their lines' places."""
+        entries = self._prefix_entries(sets, counts)
+        crowded_level = int(_level(max(self.crowded_words, counts.sum() * _CROWDED_SHARE)))
+
+        def crowded(side: str) -> Column:
+            return F.col(f"{side}.token") > crowded_level << _LEVEL_SHIFT
+
+        def meeting_place(side: str) -> Column:
+            """A crowded entry is kept untested, so it needs to meet only its own line."""
+            apart = F.bitwise_not(f"{side}.line")
+            return F.when(crowded(side), apart).otherwise(F.col(f"{side}.token"))
+
+        is_candidate = self._may_match("own.") & (F.col("own.line") != F.col("other.line"))
+        wanted = (meeting_place("own") == meeting_place("other")) & (crowded("own") | is_candidate)
+        # Both sides are the same rows, so they are computed and shuffled once.
+        promising = entries.alias("own").join(entries.alias("other"), wanted, "left_semi")
         return checkpoint(promising.join(sets.select("line", "place"), "line"))
 
     def _may_match(self, own: str = "") -> Column:
         """The length, positional and parity filters for an entry and one named ``other``."""
         p, q = self._ratio
-        sizes = F.col(f"{own}size"), F.col("other.size")
-        both = sizes[0] + sizes[1]
-        reachable = F.least(f"{own}remaining", "other.remaining") + self._extra_matches(own)
-        differing = sum(
-            F.bit_count(F.col(own + name).bitwiseXOR(F.col(f"other.{name}"))).cast("long")
-            for name in _PARITY_COLUMNS
-        )
-        return (
-            (differing * (q + p) <= both * (q - p))
-            & (F.least(*sizes) * q >= F.greatest(*sizes) * p)
-            & (reachable * (q + p) >= both * p)
+        flips, half_flips = (f"({own}{name} ^ other.{name})" for name in ("parity", "half_parity"))
+        differing = f"bit_count({half_flips}) + bit_count({flips} ^ {half_flips})"
+        return F.expr(
+            f"""other.size <= {own}largest_match AND {own}size <= other.largest_match
+            AND coalesce({differing}, bit_count({flips})) * {q + p}
+                <= ({own}size + other.size) * {q - p}"""
         )
 
-    def _extra_matches(self, own: str = "") -> Column:
+    def _extra_matches(self) -> Column:
         """How many prefix words two similar lines are sure to share, beyond the first."""
         p, q = self._ratio
-        smaller = f"least({own}size, other.size)"
-        return F.expr(
-            f"least({smaller} DIV {_WORDS_PER_EXTRA_MATCH}, ({smaller} * {p} - 1) DIV {q})"
-        )
+        smaller = F.least("size", "other.size")
+        return F.least(F.floor(smaller / _WORDS_PER_EXTRA_MATCH), F.ceil(smaller * p / q) - 1)
 
     def _verified(self, pairs: DataFrame, contents: DataFrame) -> DataFrame:
         """The ``line`` of each pair whose words reach the threshold."""
         p, q = self._ratio
-        words = {
-            name: F.array_distinct(F.array_remove(_split_words(content), ""))
-            for name, content in (("words", "content"), ("other_words", "other_content"))
-        }
+        words = {"words": _words("content"), "other_words": _words("other_content")}
         shared = F.size(F.array_intersect("words", "other_words")).cast("long")
         both = (F.size("words") + F.size("other_words")).cast("long")
         return (
@@ -234,19 +228,38 @@ class LineDeduplicator:
         )
 
 
-def _split_words(text: str) -> Column:
-    """A text's words in lower case, with an empty string wherever white space repeats."""
-    # Plain replacements and a split at one character avoid the regular-expression engine.
-    spaced = F.lower(text)
-    for space in "\t\n\v\f\r":
-        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
-    return F.split(spaced, " ")
+def _level(counts: np.ndarray | float) -> np.ndarray:
+    return np.ceil(np.log2(np.maximum(counts, 1)) * _LEVELS_PER_DOUBLING).astype(int)
 
 
-def _lines(texts: DataFrame) -> DataFrame:
+def _words(line: str) -> Column:
+    """A line's different words in lower case."""
+    # For most lines, a split at one plain character avoids regular expressions.
+    unusual = reduce(or_, (F.contains(line, F.lit(space)) for space in "\t\v\f\r"))
+    spaced = F.when(unusual, F.regexp_replace(line, r"[\x09-\x0D]", " ")).otherwise(F.col(line))
+    return F.array_remove(F.array_distinct(F.split(F.lower(spaced), " ")), "")
+
+
+def _different_sets(texts: DataFrame) -> DataFrame:
+    """Merge lines with the same words: their earliest ``place``, a ``line`` id and word hashes."""
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "content")
-    lines = texts.select(*DOCUMENT_KEY, numbered)
-    return lines.select(F.struct(*DOCUMENT_KEY, "line_no").alias("place"), "content")
+    return checkpoint(
+        texts.select(*DOCUMENT_KEY, numbered)
+        .select(F.struct(*DOCUMENT_KEY, "line_no").alias("place"), _words("content").alias("words"))
+        .select(
+            "place",
+            F.xxhash64("words").alias("digest"),
+            F.transform("words", lambda word: F.hash(word)).alias("hashes"),
+        )
+        .groupBy("digest", "hashes")
+        .agg(F.min("place").alias("place"))
+        .select(
+            "place",
+            "hashes",
+            F.size("hashes").cast("long").alias("size"),
+            F.monotonically_increasing_id().alias("line"),
+        )
+    )
 
 
 def _contents(texts: DataFrame, entries: DataFrame) -> DataFrame:

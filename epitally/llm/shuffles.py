@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epitally.sources.storage import materialize
@@ -22,20 +23,26 @@ def slice_of(rows: DataFrame, column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(shuffle_width(rows))).cast("int")
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting that affects no result, for the length of a ``with`` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into the shared folder, and have Spark release the shuffles behind them.
 
     Nothing can need those files again, but they would fill local disks until the JVM happened to
     collect its garbage.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
         # A DataFrame reads the setting when it is made.
         return materialize(rows.select("*"))
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
 
 
 def with_group_totals(

@@ -1,12 +1,15 @@
 """Line deduplication against comparing every two lines."""
 
 import random
+import re
 from fractions import Fraction
 
 import pytest
 
+from epitally.llm import line_dedup
 from epitally.llm.line_dedup import LineDeduplicator
 from tests.llm.texts import by_id, documents, edited, python_steps, words
+from tests.support import final_plan
 
 
 def brute_force(texts, threshold):
@@ -59,5 +62,16 @@ def test_long_lines_repeated_rows_and_missing_ids(spark):
     ]
 
 
+def test_no_step_runs_python_and_the_prefixes_are_shuffled_once(spark, monkeypatch):
+    plans, checkpoint = [], line_dedup.checkpoint
+    monkeypatch.setattr(
+        line_dedup, "checkpoint", lambda rows: plans.append(final_plan(rows)) or checkpoint(rows)
+    )
+    LineDeduplicator(counters=64).deduplicate(documents(spark, ["a b c d e", "a b c d", "f"]))
+    assert not re.search("Python|Arrow|Pandas|Cartesian", "".join(plans))
+    (self_join,) = (plan for plan in plans if "LeftSemi" in plan)
+    assert re.search(r"ReusedExchange .*hashpartitioning\(CASE WHEN \(token", self_join)
+
+
 def test_empty_table(spark):
     assert LineDeduplicator(counters=64).deduplicate(documents(spark, [])).collect() == []
