@@ -69,18 +69,19 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: int) -> Da
     """
     if max_length < 1:
         raise ValueError("a piece holds at least one token")
-    # A worker keeps a broadcast value from task to task, and with it the words it has met.
-    encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(vocabulary))
+    # A worker keeps a broadcast value from task to task, and with it the encoder that it adds.
+    # Only plain values are broadcast, since workers need not have this package installed.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": vocabulary.read()})
     texts = docs.select(corpus.doc_id(), corpus.text().alias("text"))
-    cut = partial(_cut_pieces, encoder=encoder, max_length=max_length)
+    cut = partial(_cut_pieces, vocabulary=vocabulary, shared=shared, max_length=max_length)
     return texts.mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
 class _Encoder:
     """Encodes texts, and keeps the ids of the words met so far in two compact Arrow arrays."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        self._definition = vocabulary.read()
+    def __init__(self, vocabulary: Vocabulary, definition: str):
+        self._definition = definition
         self._word_by_word, self._end_id = vocabulary.word_by_word, vocabulary.end_id
         self._tokenizer = None
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
@@ -129,11 +130,12 @@ class _Encoder:
 
 
 def _cut_pieces(
-    batches: Iterator[pa.RecordBatch], encoder: Broadcast, max_length: int
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, shared: Broadcast, max_length: int
 ) -> Iterator[pa.RecordBatch]:
+    encoder = shared.value.setdefault("encoder", _Encoder(vocabulary, shared.value["definition"]))
     for batch in arrays.small_batches(batches, "text", _ENCODED_BYTES):
         rows = []
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.value.encode(batch["text"])):
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
             for piece, start in enumerate(range(0, len(ids), max_length)):
                 part = ids[start : start + max_length]
                 rows.append((doc_id, piece, start, len(part), part.tobytes()))
