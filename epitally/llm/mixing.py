@@ -59,18 +59,19 @@ class SourceMix:
         The last copy of a cut document ends after its last taken word; ``n_chars``, if there is
         such a column, then follows the text.
         """
-        # Rows with one key are copies, and may take their amounts in any order.
-        amounts = self._cut(docs).groupBy("key").agg(
-            F.sort_array(F.collect_list(F.struct("doc_id", "size", "taken"))).alias("amounts")
+        # Copies of a row are known by their number alone, and are read in turn.
+        same, order = ["key", "doc_order"], corpus.document_key()[0]
+        amounts = self._cut(docs).groupBy("key", order).agg(
+            F.max("size").alias("size"), F.sum("taken").alias("taken"), F.count("*").alias("copies")
         )
-        copy = F.row_number().over(Window.partitionBy("key").orderBy("doc_id"))
+        turn = F.row_number().over(Window.partitionBy(same).orderBy(same)) - 1
+        readings = F.expr("explode(sequence(remaining, 1, -size * copies))")
         copies = (
-            docs.select(corpus.whole_row(), corpus.doc_id(), self._key())
-            .join(amounts, "key")
-            .select("row", F.element_at("amounts", copy).alias("amount"))
-            .select("row", "amount.size", "amount.taken")
-            .where("taken > 0")
-            .select("row", "size", F.expr("explode(sequence(taken, 1, -size))").alias("words"))
+            docs.select(corpus.whole_row(), self._key(), order)
+            .join(amounts.where("taken > 0"), same)
+            .withColumn("remaining", F.col("taken") - turn * F.col("size"))
+            .where("remaining > 0")
+            .select("row", "size", readings.alias("words"))
         )
         opening = F.format_string(f"^(?:[{corpus.SPACES}]*+{corpus.WORD}+){{%d}}+", "words")
         text = F.regexp_substr("row.text", opening)

@@ -68,6 +68,13 @@ def test_the_mix_holds_the_planned_words(spark):
     assert all(row.n_chars == len(row.text) and row.size == "extra" for row in rows)
 
 
+def test_a_row_repeated_very_often_is_read_in_turn(spark):
+    docs = spark.range(200_001).selectExpr("id", "7L AS doc_id", "'a b c' AS text", "'s' AS source")
+    mixed = SourceMix((1,), share=1.5).apply(docs)
+    per_row = mixed.groupBy("id").agg(F.sum(F.size(F.split("text", " "))).alias("words"))
+    assert dict(per_row.groupBy("words").count().collect()) == {6: 100_000, 5: 1, 3: 100_000}
+
+
 def test_empty_table(spark):
     assert SourceMix((5, 2, 1)).apply(documents(spark, [])).collect() == []
 
