@@ -59,14 +59,13 @@ class ToxicityModel:
 class ToxicityTrainer:
     """Fits a ``ToxicityModel`` on the whole texts of at most ``max_examples`` labelled rows.
 
-    Up to ``max_subwords`` subwords get their own embedding of ``dimensions`` numbers: those whose
-    presence depends on the label most, with a G statistic of ``min_evidence`` or more. They must
+    Any number of subwords get their own embedding of ``dimensions`` numbers: all those whose
+    presence depends on the label, with a G statistic of ``min_evidence`` or more. They must
     also be ``min_lift`` times as common in toxic texts as in others. In a large sample, any
     everyday subword would otherwise qualify just because toxic texts run a little longer.
     """
 
     max_examples: int = 20_000
-    max_subwords: int = 4096
     min_evidence: float = 12.0
     min_lift: float = 4.0
     dimensions: int = 16
@@ -128,7 +127,6 @@ class ToxicityTrainer:
             .agg(F.when(telling, evidence).alias("evidence"))
             .where(F.col("evidence") >= self.min_evidence)
             .orderBy(F.desc("evidence"), "subword")
-            .limit(self.max_subwords)
         )
         return np.array([row.subword for row in chosen.collect()], np.int64)
 

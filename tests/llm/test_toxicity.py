@@ -14,7 +14,7 @@ from epitally.llm.corpus import read_corpus_table
 from epitally.llm.subwords import Bags
 from epitally.llm.toxicity import ToxicityTrainer
 from epitally.session import small_table
-from tests.llm.texts import by_id, documents
+from tests.llm.texts import by_id, documents, edited, words
 
 # Insults made up for these tests.
 INSULTS = ("blunderwump", "snargleface", "grobnoxious")
@@ -27,6 +27,26 @@ def sentence(chance, *planted):
     return " ".join([*filler, *planted])
 
 
+def everyday_examples(chance):
+    labels = [int(number % 4 == 0) for number in range(400)]
+    return [(sentence(chance, *chance.sample(INSULTS, toxic)), toxic) for toxic in labels]
+
+
+def toxic_near_copies(chance, count, length):
+    original = words(chance, length)
+    return [(" ".join([*edited(chance, original, 2), INSULTS[0]]), 1) for _ in range(count)]
+
+
+def fitted(spark, examples):
+    texts, labels = zip(*examples)
+    labelled = small_table(spark, enumerate(labels), LABELS)
+    return ToxicityTrainer().fit(documents(spark, texts), labelled)
+
+
+def scores_of(spark, model, texts):
+    return [row.score for row in sorted(model.score(documents(spark, texts)).collect())]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(0)
@@ -53,6 +73,13 @@ def test_unseen_misspellings_are_recognised(spark, model):
     assert [doc_id for doc_id in sorted(found) if found[doc_id].score >= 0.7] == [0, 1, 2]
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_insults(spark):
+    chance = random.Random(2)
+    model = fitted(spark, everyday_examples(chance) + toxic_near_copies(chance, 100, 1500))
+    texts = [sentence(chance, word) for word in INSULTS] + [sentence(chance) for _ in range(20)]
+    assert [score >= 0.7 for score in scores_of(spark, model, texts)] == [True] * 3 + [False] * 20
+
+
 def test_odd_rows_are_scored_on_their_whole_texts(spark, model):
     late = "calm words " * 200_000 + "blunderwump " * 60_000
     docs = documents(
