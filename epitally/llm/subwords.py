@@ -6,8 +6,11 @@ are the NumPy parts; ``toxicity`` runs them on Spark.
 
 from __future__ import annotations
 
+import math
 import string
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +20,9 @@ from epitally.llm import arrays
 
 _SHORTEST_GRAM, _LONGEST_GRAM = 3, 6
 
+# Every subword is hashed to one of this many trained embeddings.
+BUCKETS = 2**18
+
 # Punctuation that is stripped from both ends of a word.
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
 
@@ -24,6 +30,12 @@ _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
 # steps of ordinary size let a single word sway an average.
 _EMBEDDING_SCALE = 1000.0
 
+# A bucket's rate of class 1 is estimated as if this many more examples, of average rate, held it.
+_PRIOR_EXAMPLES = 10.0
+
+# The unit of a bucket that is equally common in both classes, as a share of the usual one.
+_LEAST_UNIT = 0.01
+
 # Adam's step size and the decay of its two moving averages.
 _STEP, _MEAN_DECAY, _SQUARE_DECAY = 0.05, 0.9, 0.999
 
@@ -45,23 +57,31 @@ class Bags:
             pc.utf8_trim(pc.utf8_lower(encoded.dictionary), _PUNCTUATION)
         )
 
+    @property
+    def buckets(self) -> np.ndarray:
+        """The row of the embedding table for each of ``subwords``."""
+        return self.subwords % BUCKETS
+
     def sums(self, values: np.ndarray | None = None) -> np.ndarray:
         """Per text, the sum of a value for each of ``subwords``; by default, their number."""
         per_word = np.bincount(self.owners, values, self.n_words)
         return np.bincount(self.texts, per_word[self.words], self.n_texts)
 
-    def counts(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, column and count of each filled cell, given a column or -1 for each subword."""
-        listed = np.flatnonzero(columns >= 0)
-        by_word = columns[listed[np.argsort(self.owners[listed], kind="stable")]]
-        per_word = np.bincount(self.owners[listed], minlength=self.n_words)
+    def word_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, word and count for each different word of each text."""
         pairs, times = np.unique_counts(self.texts << 32 | self.words)
-        texts, words = np.divmod(pairs, 2**32)
+        return *np.divmod(pairs, 2**32), times
+
+    def held_buckets(self) -> tuple[np.ndarray, np.ndarray]:
+        """Text and bucket for each different bucket of each text."""
+        by_word = self.buckets[np.argsort(self.owners, kind="stable")]
+        per_word = np.bincount(self.owners, minlength=self.n_words)
+        texts, words, _ = self.word_counts()
         spread = per_word[words]
         shift = np.cumsum(per_word)[words] - np.cumsum(spread)
         found = by_word[np.arange(spread.sum()) + np.repeat(shift, spread)]
-        cells, cell_of = np.unique_inverse(np.repeat(texts, spread) << 32 | found)
-        return *np.divmod(cells, 2**32), np.bincount(cell_of, np.repeat(times, spread))
+        cells = np.sort(np.repeat(texts, spread) << 32 | found)
+        return np.divmod(cells[arrays.run_starts(cells)], 2**32)
 
 
 def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -84,38 +104,73 @@ def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return subwords, np.concatenate([*owners, filled])
 
 
-def positions_in(vocabulary: np.ndarray, subwords: np.ndarray) -> np.ndarray:
-    """Where each subword stands in a vocabulary, or -1."""
-    return pc.index_in(subwords, pa.array(vocabulary)).fill_null(-1).to_numpy()
+class MiniBatch:
+    """Weighted examples for one step of training.
+
+    Texts are held as shares of words and words as buckets, which is far smaller than the
+    buckets of every text.
+    """
+
+    def __init__(self, texts: pa.Array, labels: np.ndarray, weights: np.ndarray):
+        bags = Bags(texts)
+        self.labels, self.weights, self.n_words = labels, weights, bags.n_words
+        self.buckets, self.owners = bags.buckets.astype(np.int32), bags.owners.astype(np.int32)
+        examples, words, times = bags.word_counts()
+        self.examples, self.words = examples.astype(np.int32), words.astype(np.int32)
+        self.shares = (times / np.maximum(bags.sums(), 1)[examples]).astype(np.float32)
+
+    def slopes(self, margins: np.ndarray, bias: float) -> tuple[np.ndarray, float]:
+        """Of the summed cross-entropy, along the margin of each bucket and along the bias."""
+        per_word = np.bincount(self.owners, margins.take(self.buckets), self.n_words)
+        terms = self.shares * per_word.take(self.words)
+        means = np.bincount(self.examples, terms, len(self.labels))
+        errors = self.weights * (_class_one(means + bias) - self.labels)
+        by_word = np.bincount(self.words, self.shares * errors.take(self.examples), self.n_words)
+        return np.bincount(self.buckets, by_word.take(self.owners), BUCKETS), errors.sum()
 
 
 @dataclass(frozen=True)
 class SubwordSoftmax:
     """Two-class softmax over the mean of a text's subword embeddings.
 
-    ``embeddings`` has a row for each hash in ``vocabulary`` and a last one that all other
-    subwords share. A text without subwords has that last row as its mean.
+    ``embeddings`` has a row for each bucket. A text without subwords is scored by the bias alone.
     """
 
-    vocabulary: np.ndarray
     embeddings: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability of class 1 for each text."""
-        bags = Bags(texts)
+        return self.scorer()(texts)
+
+    def scorer(self) -> Callable[[pa.Array], np.ndarray]:
+        """``probabilities`` as a function that is small enough to send with every task."""
         # The layers are linear, so embeddings can be projected first and averaged after.
         margins = self.embeddings @ np.diff(self.weights).ravel()
-        beyond_shared = (margins - margins[-1])[positions_in(self.vocabulary, bags.subwords)]
-        means = margins[-1] + bags.sums(beyond_shared) / np.maximum(bags.sums(), 1)
-        return _class_one(means + np.diff(self.bias))
+        return partial(_probabilities, margins, np.diff(self.bias))
+
+
+def _probabilities(margins: np.ndarray, bias: np.ndarray, texts: pa.Array) -> np.ndarray:
+    bags = Bags(texts)
+    return _class_one(bags.sums(margins[bags.buckets]) / np.maximum(bags.sums(), 1) + bias)
+
+
+def embedding_units(holders: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
+    """For each bucket, the length of embedding that costs one unit of the penalty; never zero.
+
+    ``holders`` counts the examples of either class that hold each bucket. The unit grows with the
+    square of their log-count ratio (after Wang and Manning, 2012), since an equal penalty for all
+    lets the many ordinary subwords of a text explain its label as cheaply as the few telling ones.
+    """
+    rates = (class_sizes + 1) / (class_sizes.sum() + 2)
+    ratios = np.diff(np.log(holders / rates + _PRIOR_EXAMPLES)).ravel()
+    return _EMBEDDING_SCALE * (_LEAST_UNIT + ratios**2 / 2)
 
 
 def train_softmax(
-    vocabulary: np.ndarray,
-    cells: tuple[np.ndarray, np.ndarray, np.ndarray],
-    labels: np.ndarray,
+    batches: Sequence[MiniBatch],
+    units: np.ndarray,
     dimensions: int,
     steps: int,
     penalty: float,
@@ -123,38 +178,35 @@ def train_softmax(
 ) -> SubwordSoftmax:
     """Learn embeddings and output layer jointly, by Adam on the cross-entropy with an L2 penalty.
 
-    ``cells`` gives example, position in the vocabulary and share of the example's subwords.
-    Without examples every probability is one half.
+    ``steps`` is rounded up to whole passes, so that every batch is used equally often. Without
+    examples every probability is one half.
     """
-    examples, columns, shares = cells
-    embeddings = np.zeros((len(vocabulary) + 1, dimensions))
-    weights = np.random.default_rng(seed).normal(size=(dimensions, 2)) / dimensions
-    bias = np.zeros(2)
-    parameters = [embeddings, weights, bias]
+    embeddings = np.zeros((dimensions, BUCKETS), np.float32)
+    weights = np.random.default_rng(seed).standard_normal((dimensions, 2), np.float32) / dimensions
+    bias = np.zeros(2, np.float32)
+    # The table is updated one dimension at a time, which fits the processor's cache.
+    parameters = [*embeddings, weights, bias]
     means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
-    scale = np.append(np.full(len(vocabulary), _EMBEDDING_SCALE), 1.0)
-    unlisted = 1 - np.bincount(examples, shares, len(labels))
-    towards_one = np.array([-1.0, 1.0])
+    towards_one = np.array([-1, 1], np.float32)
+    steps = math.ceil(steps / len(batches)) * len(batches) if batches else 0
 
     for step in range(1, steps + 1):
         direction = weights @ towards_one
-        margins = scale * (embeddings @ direction)
-        listed = np.bincount(examples, shares * margins[columns], len(labels))
-        errors = _class_one(listed + unlisted * margins[-1] + bias @ towards_one) - labels
-        by_column = np.bincount(columns, shares * errors[examples], len(vocabulary))
-        by_row = scale * np.append(by_column, unlisted @ errors)
+        margins = units * (direction @ embeddings)
+        by_margin, by_bias = batches[step % len(batches)].slopes(margins, bias @ towards_one)
+        by_bucket = (len(batches) * units * by_margin).astype(np.float32)
         gradients = [
-            np.outer(by_row, direction) + penalty * embeddings,
-            np.outer(by_row @ embeddings, towards_one) + penalty * weights,
-            errors.sum() * towards_one,
+            *(along * by_bucket + penalty * row for along, row in zip(direction, embeddings)),
+            np.outer(embeddings @ by_bucket, towards_one) + penalty * weights,
+            len(batches) * by_bias * towards_one,
         ]
         size = _STEP * (1 - (step - 1) / steps)
         for values, gradient, mean, square in zip(parameters, gradients, means, squares):
             mean += (1 - _MEAN_DECAY) * (gradient - mean)
             square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
             spread = np.sqrt(square / (1 - _SQUARE_DECAY**step)) + 1e-8
-            values -= size * mean / (1 - _MEAN_DECAY**step) / spread
-    return SubwordSoftmax(vocabulary, embeddings * scale[:, None], weights, bias)
+            values -= size / (1 - _MEAN_DECAY**step) * mean / spread
+    return SubwordSoftmax((embeddings * units.astype(np.float32)).T, weights, bias)
 
 
 def _class_one(margins: np.ndarray) -> np.ndarray:

@@ -1,29 +1,39 @@
 """Scoring texts for toxicity with averaged subword embeddings and a linear softmax.
 
 A misspelt insult shares most of its character n-grams, and so their vectors, with the right
-spelling. Spark counts the subwords of a bounded sample of labelled texts and picks those that
-deserve a vector of their own, NumPy trains on the sample's bags, and every executor then scores
-its share of the corpus without a shuffle.
+spelling. Spark groups the near copies in a bounded sample of labelled texts and counts its
+subwords, NumPy trains a hashed vector for every subword on one small batch at a time, and every
+executor then scores its share of the corpus without a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from tempfile import TemporaryFile
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from epitally.llm import arrays, corpus
-from epitally.llm.shuffles import bounded_sample, checkpoint
-from epitally.llm.subwords import Bags, SubwordSoftmax, positions_in, train_softmax
+from epitally.llm.near_dedup import ChosenPathJoin
+from epitally.llm.shuffles import bounded_sample, checkpoint, with_group_totals
+from epitally.llm.subwords import (
+    BUCKETS,
+    Bags,
+    MiniBatch,
+    SubwordSoftmax,
+    embedding_units,
+    train_softmax,
+)
 
 _COUNTED_BYTES = 2**19
 _SCORED_BYTES = 2**21
+_TRAINED_CHARACTERS = 2**21
 
 
 @dataclass(frozen=True)
@@ -46,10 +56,12 @@ class ToxicityModel:
         return docs.where(self._probability() < threshold)
 
     def _probability(self) -> Column:
+        scorer = self.softmax.scorer()
+
         @F.arrow_udf("double")
         def probability(texts: pa.Array) -> pa.Array:
             parts = arrays.small_batches([pa.record_batch({"text": texts})], "text", _SCORED_BYTES)
-            scores = [self.softmax.probabilities(part["text"]) for part in parts]
+            scores = [scorer(part["text"]) for part in parts]
             return pa.array(np.concatenate([np.empty(0), *scores]))
 
         return probability(corpus.text())
@@ -59,15 +71,11 @@ class ToxicityModel:
 class ToxicityTrainer:
     """Fits a ``ToxicityModel`` on the whole texts of at most ``max_examples`` labelled rows.
 
-    Any number of subwords get their own embedding of ``dimensions`` numbers: all those whose
-    presence depends on the label, with a G statistic of ``min_evidence`` or more. They must
-    also be ``min_lift`` times as common in toxic texts as in others. In a large sample, any
-    everyday subword would otherwise qualify just because toxic texts run a little longer.
+    Every subword has a trained embedding of ``dimensions`` numbers in a hashed table. None is left
+    out: the L2 ``penalty`` only weighs more on those whose presence depends little on the label.
     """
 
     max_examples: int = 20_000
-    min_evidence: float = 12.0
-    min_lift: float = 4.0
     dimensions: int = 16
     steps: int = 300
     penalty: float = 1.0
@@ -77,26 +85,15 @@ class ToxicityTrainer:
         """Learn from ``labels`` (``doc_id`` and ``toxic``); only the text is an input of the model.
 
         Labels other than 0 and 1 are ignored. Copies of a text count once, as toxic if any is so
-        labelled. Without examples every score is one half.
+        labelled. Near copies with the same label share the weight of one example. Without examples
+        every score is one half.
         """
-        examples = self._examples(docs, labels)
-        vocabulary = self._vocabulary(examples)
-        bags = (
-            examples.mapInArrow(
-                partial(_bags, vocabulary=vocabulary),
-                "doc_id BIGINT, toxic INT, columns ARRAY<INT>, shares ARRAY<FLOAT>",
-            )
-            .toArrow()
-            .sort_by("doc_id")
-        )
-        cells = (
-            np.repeat(np.arange(len(bags)), pc.list_value_length(bags["columns"]).to_numpy()),
-            pc.list_flatten(bags["columns"]).to_numpy(),
-            pc.list_flatten(bags["shares"]).to_numpy(),
-        )
-        toxic = bags["toxic"].to_numpy()
+        examples = _weighted(self._examples(docs, labels))
+        units = _units(examples)
         settings = self.dimensions, self.steps, self.penalty, self.seed
-        return ToxicityModel(train_softmax(vocabulary, cells, toxic, *settings))
+        with TemporaryFile() as file:
+            batches = _SpilledBatches(_mini_batches(examples), file)
+            return ToxicityModel(train_softmax(batches, units, *settings))
 
     def _examples(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
         known = labels.select(corpus.doc_id(), F.col("toxic").try_cast("int").alias("toxic"))
@@ -106,67 +103,78 @@ class ToxicityTrainer:
             docs.select(corpus.doc_id(), "text")
             .join(sample, "doc_id")
             .groupBy(corpus.text().alias("text"))
-            .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+            .agg(F.max("toxic").alias("toxic"))
+            # Unlike the given ids, these don't repeat, and their order mixes the classes.
+            .withColumn("doc_id", F.xxhash64("text"))
         )
 
-    def _vocabulary(self, examples: DataFrame) -> np.ndarray:
-        total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-        if toxic in (0, total):
-            return np.empty(0, np.int64)
-        holders, toxic_holders = F.sum("holders"), F.sum("toxic_holders")
-        evidence = 2 * (
-            _log_likelihood(toxic_holders, holders)
-            + _log_likelihood(toxic - toxic_holders, total - holders)
-            - _log_likelihood(F.lit(toxic), F.lit(total))
-        )
-        rate_elsewhere = (holders - toxic_holders) / (total - toxic)
-        telling = toxic_holders / toxic >= self.min_lift * rate_elsewhere
-        chosen = (
-            examples.mapInArrow(_holders, "subword BIGINT, holders BIGINT, toxic_holders BIGINT")
-            .groupBy("subword")
-            .agg(F.when(telling, evidence).alias("evidence"))
-            .where(F.col("evidence") >= self.min_evidence)
-            .orderBy(F.desc("evidence"), "subword")
-        )
-        return np.array([row.subword for row in chosen.collect()], np.int64)
 
+class _SpilledBatches(Sequence[MiniBatch]):
+    """Batches compressed into a file, so that training holds only one of them at a time."""
 
-def _log_likelihood(hits: Column, trials: Column) -> Column:
-    """Of the outcomes of some trials, under their own rate of hits."""
-    outcomes = (hits, trials - hits)
-    return sum(
-        F.when(count > 0, count * F.log(count / trials)).otherwise(0.0) for count in outcomes
-    )
+    def __init__(self, batches: Iterable[MiniBatch], file: BinaryIO):
+        self._file, self._codec, self._places = file, pa.Codec("zstd", 3), []
+        for batch in batches:
+            start, pickled = file.tell(), pickle.dumps(batch, pickle.HIGHEST_PROTOCOL)
+            stored = file.write(self._codec.compress(pickled))
+            self._places.append((start, stored, len(pickled)))
 
+    def __len__(self) -> int:
+        return len(self._places)
+
+    def __getitem__(self, position: int) -> MiniBatch:
+        start, stored, size = self._places[position]
+        self._file.seek(start)
+        return pickle.loads(self._codec.decompress(self._file.read(stored), size))
+
+
+def _weighted(examples: DataFrame) -> DataFrame:
+    """Add a ``weight`` that sums to one over the near copies that share a label."""
+    groups = ChosenPathJoin().components(examples).join(examples.drop("text"), "doc_id")
+    sizes = with_group_totals(groups, ["component_id", "toxic"], copies=(F.sum, F.lit(1)))
+    weights = sizes.select("doc_id", (1 / F.col("copies")).alias("weight"))
+    return checkpoint(examples.join(F.broadcast(weights), "doc_id"))
 
-def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many texts, and how many toxic ones, hold each subword."""
-    for batch in arrays.small_batches(batches, "text", _COUNTED_BYTES):
-        bags = Bags(batch["text"])
-        subwords, columns = np.unique_inverse(bags.subwords)
-        texts, columns, _ = bags.counts(columns)
-        in_toxic = columns[batch["toxic"].to_numpy()[texts] == 1]
-        yield pa.record_batch(
-            {
-                "subword": subwords,
-                "holders": np.bincount(columns, minlength=len(subwords)),
-                "toxic_holders": np.bincount(in_toxic, minlength=len(subwords)),
-            }
-        )
+
+def _units(examples: DataFrame) -> np.ndarray:
+    class_sizes, holders = np.zeros(2), np.zeros((BUCKETS, 2))
+    for toxic, weight in examples.groupBy("toxic").sum("weight").collect():
+        class_sizes[toxic] = weight
+    counts = (
+        examples.mapInArrow(_holders, "bucket BIGINT, toxic BIGINT, weight DOUBLE")
+        .groupBy("bucket", "toxic")
+        .sum("weight")
+    )
+    buckets, toxic, weights = (column.to_numpy() for column in counts.toArrow().columns)
+    holders[buckets, toxic] = weights
+    # Single precision hides the order in which the tasks' weights were added up.
+    return embedding_units(holders.astype(np.float32), class_sizes.astype(np.float32))
 
 
-def _bags(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """For each text, the share that each listed subword has of all its subwords."""
+def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The weight of the clean texts, and of the toxic ones, that hold each bucket."""
+    held = np.zeros(2 * BUCKETS)
     for batch in arrays.small_batches(batches, "text", _COUNTED_BYTES):
-        bags = Bags(batch["text"])
-        texts, columns, counts = bags.counts(positions_in(vocabulary, bags.subwords))
-        offsets = np.searchsorted(texts, np.arange(len(batch) + 1)).astype(np.int32)
-        shares = counts / bags.sums()[texts]
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "toxic": batch["toxic"],
-                "columns": pa.ListArray.from_arrays(offsets, columns.astype(np.int32)),
-                "shares": pa.ListArray.from_arrays(offsets, shares.astype(np.float32)),
-            }
-        )
+        texts, buckets = Bags(batch["text"]).held_buckets()
+        toxic, weights = (batch[name].to_numpy()[texts] for name in ("toxic", "weight"))
+        held += np.bincount(2 * buckets + toxic, weights, len(held))
+    cells = np.flatnonzero(held)
+    yield pa.record_batch({"bucket": cells // 2, "toxic": cells % 2, "weight": held[cells]})
+
+
+def _mini_batches(examples: DataFrame) -> Iterator[MiniBatch]:
+    """All examples, in batches that don't depend on how the table is partitioned."""
+    rows, characters = [], 0
+    for row in examples.orderBy("doc_id").select("text", "toxic", "weight").toLocalIterator(True):
+        rows.append(row)
+        characters += len(row.text)
+        if characters >= _TRAINED_CHARACTERS:
+            yield _mini_batch(rows)
+            rows, characters = [], 0
+    if rows:
+        yield _mini_batch(rows)
+
+
+def _mini_batch(rows: Sequence[Row]) -> MiniBatch:
+    texts, toxic, weights = zip(*rows, strict=True)
+    return MiniBatch(pa.array(texts), np.array(toxic), np.array(weights))
