@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame
 from epitally.functions.expressions import named
 from epitally.operators.describe import approximate_quartiles, describe
 from epitally.operators.joins import join_many, lookup
+from epitally.operators.layout import Layout
+from epitally.operators.skew import cluster_unless_hot, hot_keys
 from epitally.sources.tables import COUNTS, MASK_ANSWERS, prefix_counts
 from epitally.study.pairing import (
     COUNTY_CODE,
     SHARES,
     STATE_DAY,
     masks_by_code,
+    pairable_reports,
     per_county_code,
     per_state_day,
 )
@@ -31,20 +34,29 @@ def describe_shares(counties: DataFrame, masks: DataFrame, states: DataFrame) ->
 def share_quartiles(counties: DataFrame, masks: DataFrame, states: DataFrame) -> DataFrame:
     """Approximate quartiles of both shares, per state and overall."""
     return approximate_quartiles(
-        _weighted_shares(counties, masks, states), "state", SHARES, "weight"
+        _weighted_shares(counties, masks, states), "state", SHARES, "weight", keyed_like=counties
     )
 
 
 def _weighted_shares(counties: DataFrame, masks: DataFrame, states: DataFrame) -> DataFrame:
-    totals = states.groupBy(*STATE_DAY, *COUNTS).agg(*named(state_rows="count(*)"))
+    """The reports are shuffled once; their mask rows and state totals are brought to them."""
+    counties = pairable_reports(counties, *COUNTS)
+    layout = Layout(counties, "state", "fips")
+    codes = counties.select("state", *COUNTY_CODE).distinct()
+    answered = lookup(codes, per_county_code(masks), COUNTY_CODE, keyed_like=counties)
     reports = (
-        lookup(counties, per_county_code(masks), COUNTY_CODE)
-        .groupBy(*STATE_DAY, *COUNTS)
+        layout.join(layout.rows, answered, codes.columns, hint="shuffle_hash")
+        .groupBy(*layout.keys, *STATE_DAY, *COUNTS)
         .agg(*named(reports="sum(mask_rows)"))
     )
-    pairs = join_many(
-        prefix_counts(totals, "state"), prefix_counts(reports, "county"), STATE_DAY, counties
-    )
+    whole_row = [*STATE_DAY, *COUNTS]
+    alike = cluster_unless_hot(states, whole_row).groupBy(*whole_row)
+    totals = prefix_counts(alike.agg(*named(state_rows="count(*)")), "state")
+    reports = prefix_counts(reports, "county")
+    if hot_keys(states.dropna(subset=STATE_DAY), ["state"]):
+        pairs = join_many(totals, reports, STATE_DAY, counties)
+    else:
+        pairs = layout.join(reports, totals, STATE_DAY)
     return pairs.select("state", *named(weight="state_rows * reports", **SHARES))
 
 
