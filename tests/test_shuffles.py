@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from epitally.operators import skew
 from epitally.operators.layout import Layout
 from epitally.sources.tables import MASK_ANSWERS
-from epitally.study import pairing, shares
+from epitally.study import pairing, shares, summaries
 from tests.support import assert_same_rows, settings, shuffled_rows
 
 STATES, COUNTIES, DAYS = 4, 100, 200
@@ -71,3 +71,7 @@ def test_share_quartiles_shuffle_each_report_once(sources):
         for fraction, value in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75)):
             assert (values == value).any()
             assert (values < value).mean() - 0.001 <= fraction <= (values <= value).mean()
+
+
+def test_the_county_summary_shuffles_each_report_once(sources):
+    assert shuffled_rows(summaries.county_summary(*sources)) < 1.5 * REPORTS
