@@ -20,6 +20,9 @@ from epitally.functions.vectors import to_matrix
 # Stands for the label of a row that one of several labellings leaves out.
 LEFT_OUT = -1
 
+# Partial sums that together take more than this are added up before they go to the application.
+_COLLECTED_BYTES = 2**19
+
 _SCHEMA = StructType().add("shard", LongType()).add("data", BinaryType())
 
 
@@ -52,6 +55,7 @@ class Shards:
 
         columns = rows.select("features", "labels", F.xxhash64("id").alias("key"))
         self._packed, self.count = columns.mapInArrow(pack_partition, _SCHEMA).persist(), count
+        self._sum_bytes = math.inf
 
     def sum(
         self, requests: Sequence[tuple[int, Statistic]], rows_at_once: int = 4096, fan_in: int = 32
@@ -60,7 +64,8 @@ class Shards:
 
         A statistic sees ``rows_at_once`` rows at a time. Partial sums are combined in a tree,
         ``fan_in`` at a time and always in shard order, so no process holds many of them and the
-        result is the same to the last bit on every run.
+        result is the same to the last bit on every run. Only the total is collected, unless the
+        sums of the previous pass were too small to be worth a stage of their own.
         """
 
         def sum_block(x: np.ndarray, labels: np.ndarray, keys: np.ndarray) -> list[Sums]:
@@ -73,15 +78,19 @@ class Shards:
                 blocks = map(sum_block, *(np.split(values, cuts) for values in arrays))
                 yield _pack(shard, reduce(_add, blocks))
 
-        def combine(group: pa.Table) -> pa.Table:
-            shards, sums = zip(*_unpack(group.sort_by("shard").to_batches()))
-            return pa.Table.from_batches([_pack(shards[0] // fan_in, reduce(_add, sums))])
+        def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = _unpack(batches)
+            for shard, first in parts:
+                yield _pack(shard // fan_in, reduce(_add, (sums for _, sums in parts), first))
 
         sums, remaining = self._packed.mapInArrow(sum_shards, _SCHEMA), self.count
-        while remaining > fan_in:
-            groups = sums.withColumn("parent", F.expr(f"shard div {fan_in}")).groupBy("parent")
-            sums, remaining = groups.applyInArrow(combine, _SCHEMA), math.ceil(remaining / fan_in)
-        return reduce(_add, (pickle.loads(row.data) for row in sorted(sums.collect())))
+        while remaining > max(min(_COLLECTED_BYTES / self._sum_bytes, fan_in), 1):
+            remaining = math.ceil(remaining / fan_in)
+            siblings = sums.repartitionById(remaining, F.expr(f"int(shard div {fan_in})"))
+            sums = siblings.sortWithinPartitions("shard").mapInArrow(combine, _SCHEMA)
+        collected = sorted(sums.collect())
+        self._sum_bytes = len(collected[0].data)
+        return reduce(_add, (pickle.loads(row.data) for row in collected))
 
     def release(self) -> None:
         """Free the executors' copies."""

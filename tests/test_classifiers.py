@@ -334,3 +334,17 @@ def test_scores_are_those_of_class_one_and_zero_when_undefined(spark):
         ("mixed", 2, 1, 2, 3, 5 / 8, 2 / 3, 1 / 2, 4 / 7),
         ("never", 0, 0, 1, 1, 1 / 2, 0, 0, 0),
     ]
+
+
+def test_large_shard_sums_are_collected_as_one_total(spark, monkeypatch):
+    rows, collected = examples(spark, *blobs(600)), []
+    collect = type(rows).collect
+    request = 0, lambda block: [np.full((257, 257), len(block.y))]
+    with TrainingSet(rows, shards=6) as train:
+        monkeypatch.setattr(
+            type(rows), "collect", lambda sums: collected.append(collect(sums)) or collected[-1]
+        )
+        for _ in range(2):
+            ((total,),) = train.shards.sum([request])
+            assert (total == 600).all()
+    assert list(map(len, collected)) == [1, 1]
