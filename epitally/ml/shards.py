@@ -1,4 +1,4 @@
-"""Training rows cached as one matrix per partition, for solvers that pass over them repeatedly."""
+"""Training rows cached as matrices of limited size, for solvers that pass over them repeatedly."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,9 @@ LEFT_OUT = -1
 # Partial sums that together take more than this are added up before they go to the application.
 _COLLECTED_BYTES = 2**19
 
+# A task packs and unpacks this many of its rows at a time.
+_PIECE_ROWS = 2**13
+
 _SCHEMA = StructType().add("shard", LongType()).add("data", BinaryType())
 
 
@@ -39,7 +43,7 @@ Statistic = Callable[[Block], Sums]
 
 
 class Shards:
-    """A cached table with one row per partition of ``rows``, which the caller keeps small enough.
+    """A cached table with one shard per partition of ``rows``, stored in pieces of limited size.
 
     A pass is a fresh map over this table, so lineage doesn't grow with the number of passes, and
     a lost shard is rebuilt from its rows.
@@ -47,8 +51,7 @@ class Shards:
 
     def __init__(self, rows: DataFrame, count: int):
         def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if batches := list(batches):
-                table = pa.Table.from_batches(batches)
+            for table in _pieces(batches):
                 labels = to_matrix(table["labels"]).astype(np.int8)
                 shard = to_matrix(table["features"]), labels, table["key"].to_numpy()
                 yield _pack(TaskContext.get().partitionId(), shard)
@@ -72,10 +75,13 @@ class Shards:
             blocks = [Block(*(part[y != LEFT_OUT] for part in (x, y, keys))) for y in labels.T]
             return [statistic(blocks[labelling]) for labelling, statistic in requests]
 
+        def sum_blocks(arrays: Sequence[np.ndarray]) -> Iterator[list[Sums]]:
+            cuts = range(rows_at_once, len(arrays[0]), rows_at_once)
+            return map(sum_block, *(np.split(values, cuts) for values in arrays))
+
         def sum_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard, arrays in _unpack(batches):
-                cuts = range(rows_at_once, len(arrays[0]), rows_at_once)
-                blocks = map(sum_block, *(np.split(values, cuts) for values in arrays))
+            for shard, pieces in groupby(_unpack(batches), lambda piece: piece[0]):
+                blocks = (sums for _, arrays in pieces for sums in sum_blocks(arrays))
                 yield _pack(shard, reduce(_add, blocks))
 
         def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,6 +103,19 @@ class Shards:
         self._packed.unpersist()
 
 
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows, cut at places that don't depend on the size of the batches."""
+    held = []
+    for batch in batches:
+        table = pa.Table.from_batches([*held, batch])
+        while len(table) > _PIECE_ROWS:
+            yield table.slice(0, _PIECE_ROWS)
+            table = table.slice(_PIECE_ROWS)
+        held = table.to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _pack(shard: int, arrays: Sequence) -> pa.RecordBatch:
     return pa.record_batch({"shard": [shard], "data": [pickle.dumps(arrays, protocol=5)]})
 

@@ -348,3 +348,11 @@ def test_large_shard_sums_are_collected_as_one_total(spark, monkeypatch):
             ((total,),) = train.shards.sum([request])
             assert (total == 600).all()
     assert list(map(len, collected)) == [1, 1]
+
+
+def test_a_large_shard_is_unpacked_in_pieces(spark):
+    x, y = blobs(30_000)
+    request = 0, lambda block: [len(block.y), block.x.sum(), int(len(block.y) > 10_000)]
+    with TrainingSet(examples(spark, x, y), shards=1) as train:
+        (sums,) = train.shards.sum([request], rows_at_once=len(y))
+    assert sums == [len(y), pytest.approx(x.sum()), 0]
