@@ -51,12 +51,15 @@ def sample_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[HotKeys, int]:
 
 
 def cluster_unless_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition a large table by ``keys`` if none of them is hot.
+    """Partition a large table by ``keys``, into tasks of limited size, if none of them is hot.
 
     Groupings and windows that include those keys then share that one shuffle. Otherwise the rows
     are left as they are, and each grouping combines them on the map side before it shuffles.
     """
-    return rows.repartition(*keys) if worth_sampling(rows) and not hot_keys(rows, keys) else rows
+    if not worth_sampling(rows):
+        return rows
+    hot, tasks = sample_keys(rows, keys)
+    return rows if hot else rows.repartition(tasks, *keys)
 
 
 def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from epitally.operators import skew
 from epitally.operators.layout import Layout
 from epitally.sources.tables import MASK_ANSWERS
-from epitally.study import pairing, shares, summaries
+from epitally.study import pairing, shares, summaries, trends
 from tests.support import assert_same_rows, settings, shuffled_rows
 
 STATES, COUNTIES, DAYS = 4, 100, 200
@@ -75,3 +75,11 @@ def test_share_quartiles_shuffle_each_report_once(sources):
 
 def test_the_county_summary_shuffles_each_report_once(sources):
     assert shuffled_rows(summaries.county_summary(*sources)) < 1.5 * REPORTS
+
+
+def test_longer_series_get_more_tasks_instead_of_larger_ones(sources, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", REPORTS // 100)
+    metric = trends.death_metric(sources[0], ["fips"])
+    per_task = dict(metric.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(per_task.values()) == COUNTIES
+    assert max(per_task.values()) < COUNTIES / 12
