@@ -23,7 +23,13 @@ from epitally.operators.series import mean_of_increments, with_increments
 from epitally.session import cached
 from epitally.sources.storage import materialize
 from epitally.sources.tables import COUNTS, MASK_ANSWERS
-from epitally.study.pairing import STATE_DAY, per_county_code, per_state_day
+from epitally.study.pairing import (
+    STATE_DAY,
+    beside_state_days,
+    pairable_reports,
+    per_county_code,
+    per_state_day,
+)
 from epitally.study.trends import STATE
 
 # For each measure, the names of the features that hold its mean and its standard deviation.
@@ -94,9 +100,8 @@ def _state_days(states: DataFrame) -> DataFrame:
 
 
 def _county_moments(counties: DataFrame, masks: DataFrame, days: DataFrame) -> DataFrame:
-    reports = counties.select(*STATE_DAY, "fips", *COUNTS)
     per_county = (
-        lookup(reports, days, STATE_DAY)
+        beside_state_days(pairable_reports(counties, *COUNTS), days)
         .select(
             "state",
             "fips",

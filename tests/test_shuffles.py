@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from epitally.operators import skew
 from epitally.operators.layout import Layout
 from epitally.sources.tables import MASK_ANSWERS
-from epitally.study import pairing, shares, summaries, trends
+from epitally.study import features, pairing, shares, summaries, trends
 from tests.support import assert_same_rows, settings, shuffled_rows
 
 STATES, COUNTIES, DAYS = 4, 100, 200
@@ -83,3 +83,9 @@ def test_longer_series_get_more_tasks_instead_of_larger_ones(sources, monkeypatc
     per_task = dict(metric.groupBy(F.spark_partition_id()).count().collect())
     assert sum(per_task.values()) == COUNTIES
     assert max(per_task.values()) < COUNTIES / 12
+
+
+def test_county_moments_are_complete_before_they_are_shuffled(sources, monkeypatch):
+    monkeypatch.setattr(skew, "SLICE_ROWS", REPORTS)
+    moments = features.county_moments(*sources)
+    assert shuffled_rows(moments, "ENSURE_REQUIREMENTS") < 4 * COUNTIES
