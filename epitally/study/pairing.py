@@ -14,7 +14,7 @@ from epitally.functions.arithmetic import finite_or_null, guarded_ratio, ratio
 from epitally.functions.expressions import named
 from epitally.operators.joins import IN_MEMORY_GROWTH, join_many, lookup
 from epitally.operators.layout import Layout
-from epitally.operators.skew import fits_broadcast
+from epitally.operators.skew import cluster_unless_hot, fits_broadcast
 from epitally.sources.tables import COUNTS, MASK_ANSWERS, prefix_counts
 
 STATE_DAY = ["state", "date"]
@@ -41,8 +41,10 @@ def per_state_day(states: DataFrame, *aggregates: Column) -> DataFrame:
 
     Unless it is tiny, this table asks for a merge join. It is some ten times larger in memory than
     the compressed files from which Spark estimates it, and so are the reports joined to it.
+    The rows are shuffled before they are summarised, since they are narrower than the summaries.
     """
-    days = states.groupBy(*STATE_DAY).agg(*named(state_rows="count(*)"), *aggregates)
+    by_day = cluster_unless_hot(states, STATE_DAY).groupBy(*STATE_DAY)
+    days = by_day.agg(*named(state_rows="count(*)"), *aggregates)
     return days if fits_broadcast(states, IN_MEMORY_GROWTH) else days.hint("merge")
 
 

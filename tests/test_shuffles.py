@@ -7,7 +7,7 @@ from epitally.operators import skew
 from epitally.operators.layout import Layout
 from epitally.sources.tables import MASK_ANSWERS
 from epitally.study import features, pairing, shares, summaries, trends
-from tests.support import assert_same_rows, settings, shuffled_rows
+from tests.support import assert_same_rows, final_plan, settings, shuffled_rows
 
 STATES, COUNTIES, DAYS = 4, 100, 200
 REPORTS = COUNTIES * DAYS
@@ -89,3 +89,8 @@ def test_county_moments_are_complete_before_they_are_shuffled(sources, monkeypat
     monkeypatch.setattr(skew, "SLICE_ROWS", REPORTS)
     moments = features.county_moments(*sources)
     assert shuffled_rows(moments, "ENSURE_REQUIREMENTS") < 4 * COUNTIES
+
+
+def test_state_rows_are_shuffled_before_they_are_widened_to_moments(sources):
+    plan = final_plan(pairing.per_state_day(sources[2], F.var_pop("cases")))
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
