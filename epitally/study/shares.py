@@ -17,6 +17,7 @@ from epitally.study.pairing import (
     COUNTY_CODE,
     SHARES,
     STATE_DAY,
+    beside_state_days,
     masks_by_code,
     pairable_reports,
     per_county_code,
@@ -62,6 +63,6 @@ def _weighted_shares(counties: DataFrame, masks: DataFrame, states: DataFrame) -
 
 def _weighted_answers(counties: DataFrame, masks: DataFrame, states: DataFrame) -> DataFrame:
     """Each survey row once, weighted by its county's pairs of a report and a state row."""
-    pairs = lookup(counties, per_state_day(states), STATE_DAY)
+    pairs = beside_state_days(pairable_reports(counties), per_state_day(states))
     weights = pairs.groupBy(*COUNTY_CODE).agg(*named(weight="sum(state_rows)"))
     return lookup(masks_by_code(masks), weights, COUNTY_CODE)

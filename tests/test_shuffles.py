@@ -94,3 +94,9 @@ def test_county_moments_are_complete_before_they_are_shuffled(sources, monkeypat
 def test_state_rows_are_shuffled_before_they_are_widened_to_moments(sources):
     plan = final_plan(pairing.per_state_day(sources[2], F.var_pop("cases")))
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+
+
+def test_answer_weights_are_complete_before_they_are_shuffled(sources):
+    weighted = shares._weighted_answers(*sources)
+    assert shuffled_rows(weighted, "ENSURE_REQUIREMENTS") < 4 * COUNTIES
+    assert weighted.agg(F.sum("weight")).first()[0] == pairing.county_shares(*sources).count()
