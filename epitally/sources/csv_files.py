@@ -108,15 +108,18 @@ def require_regular(checked: DataFrame) -> None:
 def infer_kinds(text: DataFrame) -> dict[str, str]:
     """For each text column, the first kind that fits all its values; ``text`` without values.
 
-    A look at a few rows rules out most kinds, so the pass over all rows tests only the rest.
+    A look at a few rows rules out most kinds, and a pass over all rows tests only each column's
+    first remaining one. A further pass is needed only if some value refutes that.
     """
     claims = list(itertools.product(text.columns, _KIND_TESTS))
-    plausible = _unrefuted(text.limit(_PREVIEW_ROWS), claims)
-    values = _unrefuted(text, list(plausible))
-    return {
-        name: next((kind for kind in _KIND_TESTS if values.get((name, kind))), "text")
-        for name in text.columns
-    }
+    claims = list(_unrefuted(text.limit(_PREVIEW_ROWS), claims))
+    kinds = {}
+    while claims:
+        firsts = [next(own) for _, own in itertools.groupby(claims, lambda claim: claim[0])]
+        for (name, kind), values in _unrefuted(text, firsts).items():
+            kinds[name] = kind if values else "text"
+        claims = [claim for claim in claims if claim not in firsts and claim[0] not in kinds]
+    return {name: kinds.get(name, "text") for name in text.columns}
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:

@@ -80,12 +80,16 @@ def _parsed(lines: DataFrame) -> DataFrame:
 
 
 def _describe_files(records: DataFrame) -> list[CsvFile]:
-    """One entry per file, like the listing that Spark itself holds."""
+    """One entry per file, like the listing that Spark itself holds.
+
+    With ``collect_set`` among the aggregates Spark groups by hashing. For ``min_by`` of a struct
+    alone it would sort all records by the path of their file.
+    """
     width = "if(fields IS NULL, -1, size(fields))"
     files = records.groupBy("file").agg(
         *named(
             first="min_by(struct(line, fields), struct(block, line))",
-            is_regular=f"min({width}) = max({width}) AND min({width}) > 0",
+            is_regular=f"size(collect_set({width})) = 1 AND min({width}) > 0",
             has_open_lines=f"bool_or(fields IS NULL AND {_ends_open('text')})",
         )
     )

@@ -14,6 +14,7 @@ from epitally.plans import statistics
 from epitally.plans.from_csv import convert_sources
 from epitally.plans.ingest import county_csv_ingest
 from epitally.session import small_table
+from epitally.sources import csv_files
 from epitally.sources.county_lines import CountyDeliveries, parse_lines
 from epitally.sources.csv_files import conform, read_checked, read_csv, read_csv_as_text, write_csv
 from epitally.sources.tables import read_table
@@ -242,3 +243,30 @@ def test_quarantine_keeps_the_text_and_a_rerun_adds_nothing(spark, awkward_dir,
     quarantine = CountyDeliveries(spark, str(tmp_path)).quarantine.read()
     kept = quarantine.where("file_name = 'mixed.csv'").select("line_text", "problem").collect()
     assert dict(kept) == {line: problem for line, problem in LINES.items() if problem}
+
+
+def test_a_later_kind_is_tested_only_where_a_late_value_refutes_the_first(spark, monkeypatch):
+    passes, unrefuted = [], csv_files._unrefuted
+    monkeypatch.setattr(
+        csv_files, "_unrefuted", lambda *given: passes.append(given[1]) or unrefuted(*given)
+    )
+    text = spark.range(500, numPartitions=1).selectExpr(
+        "string(id) AS a",
+        "if(id = 400, '0.5', string(id)) AS b",
+        "if(id = 400, 'x', string(id)) AS c",
+        "if(id = 400, '7', NULL) AS d",
+        "string(NULL) AS e",
+    )
+    kinds = csv_files.infer_kinds(text)
+    assert kinds == {"a": "integer", "b": "float", "c": "text", "d": "integer", "e": "text"}
+    assert passes[2:] == [[("b", "float"), ("c", "float"), ("d", "integer")]]
+
+
+def test_files_are_described_without_sorting_their_records(spark, tmp_path, monkeypatch):
+    (tmp_path / "rows.csv").write_text("a,b\n1,2\n")
+    table, asked = type(spark.range(0)), []
+    with monkeypatch.context() as patch:
+        collect = table.collect
+        patch.setattr(table, "collect", lambda rows: asked.append(rows) or collect(rows))
+        read_csv_as_text(spark, str(tmp_path / "rows.csv"))
+    assert "Sort" not in support.final_plan(*asked)
