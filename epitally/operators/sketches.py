@@ -1,112 +1,203 @@
 """Weighted values thinned to evenly ranked ones, each with the weight since the one before it.
 
-Thinning to ``points`` values moves no rank by more than ``1 / points`` of the total weight, and
-neither does appending the thinned parts of a group. Tasks thin their rows before the shuffle and
-send them as arrays, so a key is shuffled once per sketch instead of once per value.
+A group's values are dealt into slices by hash, and thinning each slice to ``points`` values moves
+no rank by more than ``1 / points`` of the group's weight. Values are shuffled in packs of arrays,
+so a key travels once per pack instead of once per value. A small group is thinned in one piece.
+A large one is divided: each slice arrives with its total first and then bin by bin in ascending
+order, so a task holds one bin at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from epitally.functions.expressions import named, quoted
 from epitally.operators.skew import HotKeys
 
-_GROUP = ("overall", "member", "column_name")
-_SLICES = 64
-_ROWS_AT_ONCE = 2**18
-_SKETCHES_AT_ONCE = 128
+# ``part`` is the slice in a divided group, and null in any other.
+_GROUP = ("overall", "member", "column_name", "part")
+_ARRAYS = ("slice", "value", "weight")
+_VALUES_AT_ONCE = 2**18
 
 
 def sketch(
     rows: DataFrame, columns: Sequence[str], hot: HotKeys, points: int, quantiles: int
 ) -> DataFrame:
-    """Thin the ``columns`` of rows with a ``member`` and a ``weight``, per member and overall.
+    """Thin the ``columns`` of rows with a ``member`` and a ``weight``, per member and then overall.
 
-    Returns ``overall``, ``member``, ``column_name``, ``value`` and ``weight``. Values are thinned
-    to ``points`` at most twice. The overall sketches and those of ``hot`` members are merged in
-    slices; any other member's meet in one task, which keeps only their ``quantiles``.
+    Returns ``overall``, ``member``, ``column_name``, ``value`` and ``weight``. Of a member that
+    isn't ``hot``, only the ``quantiles`` of its thinned values are kept.
     """
-    group = f"overall BOOLEAN, member {dict(rows.dtypes)['member']}, column_name STRING"
-    schema = f"{group}, values ARRAY<DOUBLE>, weights ARRAY<BIGINT>"
-    numbered = {f"column_{place}": f"double({quoted(name)})" for place, name in enumerate(columns)}
-    sliced = F.col("overall") | F.xxhash64("member").isin(list(hot))
-    return (
-        rows.select("member", *named(weight="bigint(weight)", **numbered))
-        .mapInArrow(partial(_sketch_rows, columns, points), schema)
-        .withColumn("slice", F.when(sliced, F.spark_partition_id() % _SLICES))
-        .groupBy(*_GROUP, "slice")
-        .agg(*named(pieces="collect_list(struct(values, weights))"))
-        .select(
-            *_GROUP,
-            *named(values="flatten(pieces.values)", weights="flatten(pieces.weights)"),
-            *named(points=f"if(slice IS NULL, {quantiles}, {points})"),
-        )
-        .mapInArrow(_thin_sketches, schema)
-        .selectExpr(*_GROUP, "inline(arrays_zip(values, weights)) AS (value, weight)")
+    slices = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    schema = (
+        f"overall BOOLEAN, member {dict(rows.dtypes)['member']}, column_name STRING, part INT, "
+        "bin DOUBLE, total BIGINT, slice ARRAY<INT>, value ARRAY<DOUBLE>, weight ARRAY<BIGINT>"
     )
+    packs = to_arrow_schema(StructType.fromDDL(schema))
+    cells = {"weight": "bigint(weight)"}
+    for place, name in enumerate(map(quoted, columns)):
+        cells[f"slice_{place}"] = f"int(pmod(xxhash64({name}), {slices}))"
+        cells[f"value_{place}"] = f"double({name})"
 
+    def gathered(packed: DataFrame) -> DataFrame:
+        return packed.repartition(*_GROUP).sortWithinPartitions(*_GROUP, "bin")
 
-def _sketch_rows(
-    columns: Sequence[str], points: int, batches: Iterator[pa.RecordBatch]
+    is_hot = F.xxhash64("member").isin(list(hot))
+    values = rows.select("member", is_hot.alias("hot"), *named(**cells))
+    packed = values.mapInArrow(partial(_pack_rows, packs, columns), schema)
+    packed = gathered(packed).mapInArrow(partial(_thin_members, packs, points, quantiles), schema)
+    packed = gathered(packed).mapInArrow(partial(_thin_overall, points), schema)
+    return packed.selectExpr(*_GROUP[:-1], "inline(arrays_zip(value, weight))")
+
+
+def _pack_rows(
+    schema: pa.Schema, columns: Sequence[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for chunk in _chunks(batches):
+    for held in _chunks((batch, len(batch)) for batch in batches):
+        chunk = pa.Table.from_batches(held)
         for place, name in enumerate(columns):
-            present = chunk.select(["member", f"column_{place}", "weight"]).drop_null()
-            if not len(present):
-                continue
-            members, values, weights = (column.combine_chunks() for column in present.columns)
-            for overall, keys in ((False, members), (True, pa.nulls(len(members), members.type))):
-                keys = keys.dictionary_encode(null_encoding="encode")
-                count = len(keys.dictionary)
-                group = [overall] * count, keys.dictionary, [name] * count
-                thinned = _thinned(keys.indices, values, weights, np.full(count, points))
-                yield pa.record_batch(dict(zip(_GROUP, group)) | thinned)
+            cells = chunk.select(["member", "hot", f"slice_{place}", f"value_{place}", "weight"])
+            cells = cells.rename_columns(["member", "divided", *_ARRAYS])
+            yield from _packed(schema, False, name, cells.filter(cells["value"].is_valid()))
 
 
-def _thin_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _thin_members(
+    schema: pa.Schema, points: int, quantiles: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each member's finished sketch, and the thinned values packed again for the overall one."""
+    for held in _chunks((each, len(each[1][0])) for each in _thinned_groups(points, batches)):
+        finished, by_column = [], {}
+        for (overall, member, name, part), arrays in held:
+            by_column.setdefault(name, []).append(arrays)
+            slices, values, weights = arrays
+            if part is None:
+                _, values, through = _thinned(np.zeros_like(slices), values, weights, quantiles)
+                weights = np.diff(through, prepend=0)
+            finished.append(_pack((overall, member, name, part), values, weights))
+        yield pa.RecordBatch.from_pylist(finished, schema)
+        for name, sketches in by_column.items():
+            cells = dict(zip(_ARRAYS, map(np.concatenate, zip(*sketches))))
+            size = len(cells["value"])
+            cells["member"] = pa.nulls(size, schema.field("member").type)
+            cells["divided"] = np.ones(size, bool)
+            yield from _packed(schema, True, name, pa.table(cells))
+
+
+def _thin_overall(points: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass on the members' sketches, which are sorted first, and thin the overall ones."""
     for batch in batches:
-        for first in range(0, len(batch), _SKETCHES_AT_ONCE):
-            some = batch.slice(first, _SKETCHES_AT_ONCE)
-            groups = np.repeat(np.arange(len(some)), some["values"].value_lengths())
-            values, weights = some["values"].flatten(), some["weights"].flatten()
-            thinned = _thinned(pa.array(groups), values, weights, some["points"].to_numpy())
-            yield pa.record_batch({name: some[name] for name in _GROUP} | thinned)
+        members = batch["overall"].false_count
+        if members:
+            yield batch.slice(0, members)
+        if members < len(batch):
+            rest = chain([batch.slice(members)], batches)
+            for group, (_, values, weights) in _thinned_groups(points, rest):
+                yield pa.RecordBatch.from_pylist([_pack(group, values, weights)], batch.schema)
+
+
+def _pack(group: tuple, values: np.ndarray, weights: np.ndarray) -> dict:
+    return dict(zip(_GROUP, group), value=values, weight=weights)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held, size = [], 0
+def _packed(
+    schema: pa.Schema, overall: bool, name: str, cells: pa.Table
+) -> Iterator[pa.RecordBatch]:
+    """A pack per group and bin, and for a divided group one without a bin that holds its total."""
+    if not len(cells):
+        return
+    # A bin is its values cut to their two leading bits, which keeps their order.
+    fractions, exponents = np.frexp(np.fmin(cells["value"].to_numpy(), np.inf))
+    bins = np.ldexp(np.trunc(4 * fractions) / 4, exponents)
+    cells = cells.append_column("part", pc.if_else(cells["divided"], cells["slice"], None))
+    cells = cells.append_column("bin", pc.if_else(cells["divided"], bins, 0.0))
+    by_part = cells.filter(cells["divided"]).group_by(["member", "part"], use_threads=False)
+    totals = by_part.aggregate([("weight", "sum")]).rename_columns({"weight_sum": "total"})
+    lists = (
+        cells.group_by(["member", "part", "bin"], use_threads=False)
+        .aggregate([(each, "list") for each in _ARRAYS])
+        .rename_columns({f"{each}_list": each for each in _ARRAYS})
+    )
+    for table in (totals, lists):
+        columns = {field.name: pa.nulls(len(table), field.type) for field in schema}
+        columns |= dict(zip(table.column_names, table.columns))
+        columns["overall"] = pa.repeat(overall, len(table))
+        columns["column_name"] = pa.repeat(name, len(table))
+        yield from filter(len, pa.table(columns).cast(schema).to_batches())
+
+
+def _thinned_groups(
+    points: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[tuple[tuple, tuple[np.ndarray, ...]]]:
+    """Each group of the sorted packs with its kept slices, values and weights."""
+    for group, runs in groupby(_runs(batches), lambda run: run[0][:-1]):
+        total, earlier, kept = None, 0, []
+        for value_bin, alike in groupby(runs, lambda run: run[0][-1]):
+            packs = [run for _, run in alike]
+            if value_bin is None:
+                total = sum(sum(run["total"].to_pylist()) for run in packs)
+                continue
+            arrays = [np.concatenate([run[each].flatten() for run in packs]) for each in _ARRAYS]
+            kept.append(_thinned(*arrays, points, earlier, total))
+            earlier += int(arrays[-1].sum())
+        slices, values, through = map(np.concatenate, zip(*kept))
+        yield group, (slices, values, np.diff(through, prepend=0))
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """The successive packs of each batch that share a group and a bin."""
     for batch in batches:
-        held.append(batch)
-        size += len(batch)
-        if size >= _ROWS_AT_ONCE:
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
+        first = 0
+        for key, alike in groupby(zip(*(batch[name].to_pylist() for name in (*_GROUP, "bin")))):
+            size = len(list(alike))
+            yield key, batch.slice(first, size)
+            first += size
+
+
+def _chunks(sized: Iterable[tuple[object, int]]) -> Iterator[list]:
+    held, values = [], 0
+    for item, size in sized:
+        held.append(item)
+        values += size
+        if values >= _VALUES_AT_ONCE:
+            yield held
+            held, values = [], 0
     if held:
-        yield pa.Table.from_batches(held)
+        yield held
 
 
 def _thinned(
-    groups: pa.Array, values: pa.Array, weights: pa.Array, points: np.ndarray
-) -> dict[str, pa.Array]:
-    """For each group, numbered from 0, at most its ``points`` of the values, and their weights."""
-    groups, values = groups.to_numpy(), values.to_numpy()
-    order = np.lexsort((values, groups))
-    groups, values, weights = groups[order], values[order], weights.to_numpy()[order]
-    running = pc.cumulative_sum_checked(weights).to_numpy()
-    numbers = np.arange(len(points) + 1)
-    earlier = np.append(0, running)[groups.searchsorted(numbers)]
-    through, total = running - earlier[groups], np.diff(earlier)[groups]
-    scale = points[groups].astype(float)
-    crosses = np.floor(through * scale / total) > np.floor((through - weights) * scale / total)
-    kept = crosses | (through == total)
-    lists = partial(pa.ListArray.from_arrays, groups[kept].searchsorted(numbers))
+    slices: np.ndarray,
+    values: np.ndarray,
+    weights: np.ndarray,
+    points: int,
+    earlier: int = 0,
+    total: int | None = None,
+) -> tuple[np.ndarray, ...]:
+    """The kept slices and values, and the running weight through each.
+
+    The slices are whole, unless this is the piece after ``earlier`` of one that weighs ``total``.
+    """
+    order = np.lexsort((values, slices))
+    slices, values = slices[order], values[order]
+    through = pc.cumulative_sum_checked(weights[order], start=earlier).to_numpy()
+    repeats = (slices[1:] == slices[:-1]) & ((values[1:] == values[:-1]) | np.isnan(values[:-1]))
+    last = np.append(~repeats, True)
+    slices, values, through = slices[last], values[last], through[last]
+    before, start = np.append(earlier, through[:-1]), 0
+    if total is None:
+        start = before[slices.searchsorted(slices)]
+        total = through[slices.searchsorted(slices, "right") - 1] - start
+    marks = [np.floor((rank - start) / total * points) for rank in (through, before)]
+    kept = (marks[0] > marks[1]) | (through - start == total)
     # Adding 0 turns a negative zero into the plain one.
-    return {"values": lists(values[kept] + 0), "weights": lists(np.diff(running[kept], prepend=0))}
+    return slices[kept], values[kept] + 0, through[kept]

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epitally.operators import skew
+from epitally.operators.describe import approximate_quartiles
 from epitally.operators.layout import Layout
 from epitally.sources.tables import MASK_ANSWERS
 from epitally.study import features, pairing, shares, summaries, trends
@@ -100,3 +101,12 @@ def test_answer_weights_are_complete_before_they_are_shuffled(sources):
     weighted = shares._weighted_answers(*sources)
     assert shuffled_rows(weighted, "ENSURE_REQUIREMENTS") < 4 * COUNTIES
     assert weighted.agg(F.sum("weight")).first()[0] == pairing.county_shares(*sources).count()
+
+
+def test_sketched_quartiles_depend_on_neither_layout_nor_hot_keys(spark, monkeypatch):
+    rows = spark.range(30_000).selectExpr(
+        "nullif(id % 3, 0) AS key", "sin(id % 20000) AS x", "1 + id % 7 AS times"
+    )
+    divided = approximate_quartiles(rows, "key", ["x"], "times", 0.01)
+    monkeypatch.setattr(skew, "SLICE_ROWS", 10**6)
+    assert_same_rows(divided, approximate_quartiles(rows.coalesce(1), "key", ["x"], "times", 0.01))
