@@ -7,11 +7,12 @@ per calendar day for an entity, however many input rows that entity has.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epitally.operators.skew import cluster_unless_hot
+from epitally.operators.skew import cluster_merging_hot
 
 
 def merge_reports(
@@ -38,8 +39,9 @@ def increments(
     rows: DataFrame, entity: Sequence[str], counts: Sequence[str], date: str = "date"
 ) -> DataFrame:
     """Merge raw rows into reports and add their increments."""
-    rows = cluster_unless_hot(rows.dropna(subset=[*entity, date]), entity)
-    return with_increments(merge_reports(rows, entity, counts, date), entity, counts, date)
+    merge = partial(merge_reports, entity=entity, counts=counts, date=date)
+    rows = rows.select(*entity, date, *counts).dropna(subset=[*entity, date])
+    return with_increments(merge(cluster_merging_hot(rows, entity, merge)), entity, counts, date)
 
 
 def mean_increments(

@@ -6,7 +6,7 @@ The answer steers only the plan. Every row is processed either way, with the sam
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +62,23 @@ def cluster_unless_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows if hot else rows.repartition(tasks, *keys)
 
 
+def cluster_merging_hot(
+    rows: DataFrame, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Partition a large table by ``keys``, into tasks of limited size, even if some are hot.
+
+    The rows of hot keys first go through ``merge``: an aggregation that keeps the columns and
+    leaves few rows per key, and that the caller is going to apply to all rows anyway.
+    """
+    if not worth_sampling(rows):
+        return rows
+    hot, tasks = sample_keys(rows, keys)
+    if hot:
+        is_hot = F.xxhash64(*keys).isin(list(hot))
+        rows = rows.where(~is_hot).unionByName(merge(rows.where(is_hot)))
+    return rows.repartition(tasks, *keys)
+
+
 def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
     """Whether ``growth`` times the table's estimated size fits the session's broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -7,7 +7,7 @@ from epitally.operators import skew
 from epitally.operators.describe import approximate_quartiles
 from epitally.operators.layout import Layout
 from epitally.sources.tables import MASK_ANSWERS
-from epitally.study import features, pairing, shares, summaries, trends
+from epitally.study import features, labelling, models, pairing, shares, summaries, trends
 from tests.support import assert_same_rows, final_plan, settings, shuffled_rows
 
 STATES, COUNTIES, DAYS = 4, 100, 200
@@ -86,6 +86,19 @@ def test_longer_series_get_more_tasks_instead_of_larger_ones(sources, monkeypatc
     assert max(per_task.values()) < COUNTIES / 12
 
 
+def with_hot_county(counties):
+    """County 0 gives each of its reports 50 times, with differing deaths."""
+    copies = counties.selectExpr("*", "explode(sequence(0, if(fips = 0, 49, 0))) AS copy")
+    return copies.withColumn("deaths", F.expr("deaths + copy * (cases % 3)")).drop("copy")
+
+
+def test_the_county_tree_is_the_same_when_a_hot_county_is_merged_first(sources, monkeypatch):
+    counties, masks = with_hot_county(sources[0]), sources[1]
+    tree = models.county_tree(labelling.labelled_counties(counties, masks))
+    monkeypatch.setattr(skew, "SMALL_TABLE_BYTES", 2**62)
+    assert_same_rows(tree, models.county_tree(labelling.labelled_counties(counties, masks)))
+
+
 def test_county_moments_are_complete_before_they_are_shuffled(sources, monkeypatch):
     monkeypatch.setattr(skew, "SLICE_ROWS", REPORTS)
     moments = features.county_moments(*sources)
