@@ -92,6 +92,16 @@ def with_hot_county(counties):
     return copies.withColumn("deaths", F.expr("deaths + copy * (cases % 3)")).drop("copy")
 
 
+def test_a_hot_county_leaves_the_tasks_of_the_labels_small(sources, monkeypatch):
+    counties, masks = with_hot_county(sources[0]), sources[1]
+    monkeypatch.setattr(skew, "TASK_ROWS", REPORTS // 100)
+    labelled = labelling.labelled_counties(counties, masks)
+    per_task = dict(labelled.groupBy(F.spark_partition_id()).count().collect())
+    assert max(per_task.values()) < COUNTIES / 12
+    monkeypatch.setattr(skew, "SMALL_TABLE_BYTES", 2**62)
+    assert_same_rows(labelled, labelling.labelled_counties(counties, masks))
+
+
 def test_the_county_tree_is_the_same_when_a_hot_county_is_merged_first(sources, monkeypatch):
     counties, masks = with_hot_county(sources[0]), sources[1]
     tree = models.county_tree(labelling.labelled_counties(counties, masks))
